@@ -8,15 +8,30 @@ from pyspark.sql import functions as F
 from permitlake.session import materialize
 
 
+# Largest row count scanned by one ordered window in a single task (about 16 MB of keys and sums).
+SINGLE_TASK_SCAN_ROWS = 1_000_000
+
+
 def exclusive_running_sum(df: DataFrame, order_cols: list[str], value_col: str,
                           out_col: str, partitions: int | None = None) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over all rows that sort before this row.
 
-    A two-level scan: rows are range-partitioned by ``order_cols``, each partition's total is
-    computed, the (few) totals are scanned in partition order, and each row adds the running sum
-    inside its own partition. The range assignment is checkpointed once so both levels see the same
-    partitions. ``order_cols`` must identify rows uniquely.
+    ``df`` should be cheap to count (saved rows). Up to ``SINGLE_TASK_SCAN_ROWS`` rows one ordered
+    window does the scan. Beyond that a two-level scan runs: rows are range-partitioned by
+    ``order_cols``, each partition's total is computed, the (few) totals are scanned in partition
+    order, and each row adds the running sum inside its own partition. The range assignment is
+    saved once so both levels see the same partitions. ``order_cols`` must identify rows uniquely.
     """
+    if df.count() <= SINGLE_TASK_SCAN_ROWS:
+        before = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0))
+                             .cast("long"))
+    return two_level_running_sum(df, order_cols, value_col, out_col, partitions)
+
+
+def two_level_running_sum(df: DataFrame, order_cols: list[str], value_col: str,
+                          out_col: str, partitions: int | None = None) -> DataFrame:
+    """The distributed form of ``exclusive_running_sum`` (see there)."""
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = materialize(df.repartitionByRange(n, *order_cols)
                          .withColumn("_part", F.spark_partition_id()))

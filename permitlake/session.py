@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "permitlake.warehouse.dir"
@@ -32,7 +34,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df):
-    """Cuts the lineage of ``df`` with a reliable checkpoint, so later reuse reads the saved rows
-    (and survives lost executors) instead of recomputing the plan."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Saves ``df`` once as Parquet under the session's checkpoint folder and returns a reader of
+    the saved rows.
+
+    Cuts the lineage: later uses read the saved files (which survive lost executors) instead of
+    recomputing the plan, and get column pruning and filter push-down on them. Unlike
+    ``checkpoint()``, the plan is computed only once.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -31,21 +31,21 @@ def classify(parsed: DataFrame) -> DataFrame:
     'corrupt': NULL body or not one complete JSON object; 'failed': top-level success is not the
     JSON value true; 'no_records': result absent or not an object, or records absent, null or not
     an array; 'empty': records is []; 'ok' otherwise. The HTTP status is not consulted.
+    All columns come from one projection, so the body is parsed once per row.
     """
-    success = get_path("doc", "$.success")
+    doc = F.col("doc")
+    success = get_path(doc, "$.success")
     success_true = F.coalesce((F.schema_of_variant(success) == "BOOLEAN")
                               & success.try_cast("boolean"), F.lit(False))
-    records = get_path("doc", _RECORDS_PATH, "array<variant>")
-    staged = parsed.withColumn("records", records).withColumn("_success", success_true)
-    status = (F.when(F.col("doc").isNull(), F.lit("corrupt"))
-              .when(~F.col("_success"), F.lit("failed"))
-              .when(F.col("records").isNull(), F.lit("no_records"))
-              .when(F.size("records") == 0, F.lit("empty"))
+    records = get_path(doc, _RECORDS_PATH, "array<variant>")
+    status = (F.when(doc.isNull(), F.lit("corrupt"))
+              .when(~success_true, F.lit("failed"))
+              .when(records.isNull(), F.lit("no_records"))
+              .when(F.size(records) == 0, F.lit("empty"))
               .otherwise(F.lit(OK)))
-    return (staged.withColumn("status", status)
-            .withColumn("record_count", F.when(F.col("status") == OK, F.size("records"))
-                        .otherwise(F.lit(0)).cast("int"))
-            .drop("_success"))
+    return parsed.select("*", records.alias("records"), status.alias("status"),
+                         F.when(status == OK, F.size(records)).otherwise(F.lit(0)).cast("int")
+                         .alias("record_count"))
 
 
 def response_status(responses: DataFrame) -> DataFrame:
@@ -61,10 +61,12 @@ def explode_records(classified: DataFrame, require_ok: bool = True) -> DataFrame
     Columns: response_id, record_pos (1-based), record_id, the seven bid fields, remarks,
     source_office, source_batch.
     """
-    source = classified.filter(F.col("status") == OK) if require_ok \
-        else classified.filter(F.col("records").isNotNull())
+    # A conditional array instead of a filter: a filter would be pushed below the parse and
+    # repeat it.
+    usable = (F.when(F.col("status") == OK, F.col("records")) if require_ok
+              else F.col("records"))
     rec = F.try_variant_get(F.col("rec"), "$", FEED_RECORD.simpleString())
-    return (source.select("response_id", F.posexplode("records").alias("pos", "rec"))
+    return (classified.select("response_id", F.posexplode(usable).alias("pos", "rec"))
             .select("response_id", (F.col("pos") + F.lit(1)).cast("int").alias("record_pos"),
                     rec.alias("r"))
             .select("response_id", "record_pos",
@@ -106,7 +108,7 @@ def key_inventory(responses: DataFrame) -> DataFrame:
     envelope: top-level keys, counted per response; result: keys of an object result, counted per
     response; record: keys of the objects in a result.records array, counted per record object.
     """
-    parsed = parse_bodies(responses).filter(F.col("doc").isNotNull())
+    parsed = parse_bodies(responses)
     envelope = parsed.select(F.lit("envelope").alias("level"),
                              F.explode(F.map_keys(get_path("doc", "$", _OBJECT))).alias("key"))
     result = parsed.select(F.lit("result").alias("level"),
@@ -120,7 +122,7 @@ def key_inventory(responses: DataFrame) -> DataFrame:
 
 def record_field_types(responses: DataFrame) -> DataFrame:
     """(field, json_type, occurrences): how often each record field arrives with each JSON type."""
-    parsed = parse_bodies(responses).filter(F.col("doc").isNotNull())
+    parsed = parse_bodies(responses)
     fields = (parsed.select(F.explode(get_path("doc", _RECORDS_PATH, "array<variant>")).alias("rec"))
               .select(F.explode(get_path("rec", "$", _OBJECT)).alias("field", "value")))
     return (fields.groupBy("field", json_type("value").alias("json_type"))

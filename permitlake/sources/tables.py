@@ -9,9 +9,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores (one large file
+    stored as a single row group) across all cores; a scan over many files is left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed Parquet table of ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """One landed Parquet table of ``folder``, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
