@@ -27,8 +27,9 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table read as a stream: files named like the table in ``folder`` are picked up as
     they arrive, with the schema of the files already landed."""
-    reader = (spark.readStream.schema(read_table(spark, folder, name).schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    pattern = f"{name}*.parquet"
+    landed = spark.read.option("pathGlobFilter", pattern).parquet(folder)
+    reader = spark.readStream.schema(landed.schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
