@@ -172,16 +172,17 @@ def car_reference(entries: DataFrame) -> DataFrame:
 def page_sequence_check(pages: DataFrame, doc_col: str = "doc_id") -> DataFrame:
     """Per document: rows, distinct pages, largest page, gaps, repeats, NULL and blank pages.
 
-    Pages are first reduced to one row per (doc, page) with two flags, so texts never cross the
-    shuffle; both aggregations share the document partitioning.
+    Flags are computed before any shuffle, so texts never cross it. Both levels aggregate
+    partially before shuffling, so a document with a large share of all pages still spreads
+    its rows over many tasks.
     """
-    per_page = (pages.repartition(doc_col)
-                .groupBy(doc_col, "page_no")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.max(F.col("text").isNull().cast("int")).alias("is_null"),
-                     F.max((F.col("text").isNotNull()
-                            & (F.regexp_replace("text", SPACE_RUN, "") == "")).cast("int"))
-                     .alias("is_blank")))
+    flags = pages.select(
+        doc_col, "page_no", F.col("text").isNull().cast("int").alias("is_null"),
+        (F.col("text").isNotNull() & (F.regexp_replace("text", SPACE_RUN, "") == ""))
+        .cast("int").alias("is_blank"))
+    per_page = (flags.groupBy(doc_col, "page_no")
+                .agg(F.count(F.lit(1)).alias("n"), F.max("is_null").alias("is_null"),
+                     F.max("is_blank").alias("is_blank")))
     agg = per_page.groupBy(doc_col).agg(
         F.sum("n").alias("page_rows"),
         F.count(F.lit(1)).alias("pages"),

@@ -16,11 +16,11 @@ def bids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "doc_pages")
+    return read_table(spark, folder, "doc_pages", spread_scan=True)
 
 
 def responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "api_responses")
+    return read_table(spark, folder, "api_responses", spread_scan=True)
 
 
 def files(spark: SparkSession, folder: str) -> DataFrame:

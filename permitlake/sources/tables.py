@@ -18,9 +18,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One landed Parquet table of ``folder``, spread over the cluster's cores."""
-    return spread(spark.read.parquet(table_path(folder, name)))
+def read_table(spark: SparkSession, folder: str, name: str, spread_scan: bool = False) -> DataFrame:
+    """One landed Parquet table of ``folder``; with ``spread_scan`` a coarse scan is spread over
+    the cores (worth it before heavy per-row work such as JSON parsing)."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_scan else df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
