@@ -10,6 +10,7 @@ from permitlake.functions.measures import SUM_TYPE
 from permitlake.operators.bids import NOTEBOOK, PIPELINE, check_profile, clean_rounds
 from permitlake.operators.sequence import surrogate_key
 from permitlake.schemas import CATEGORY_DIM, CATEGORY_ROWS
+from permitlake.session import materialize
 
 FACT_COLUMNS = ["fact_id", "date_id", "category_id", "monthly_quota", "bids_success_monthly",
                 "bids_received_monthly", "average_premium_monthly"]
@@ -69,15 +70,18 @@ def date_dim_from_months(months: DataFrame, month_col: str = "month") -> DataFra
                     quarter_of(month_of("m")).alias("quarter"))
 
 
-def build_bid_star(bids: DataFrame, profile: str = PIPELINE,
-                   thousands: bool = False) -> dict[str, DataFrame]:
+def build_bid_star(bids: DataFrame, profile: str = PIPELINE, thousands: bool = False,
+                   stage: bool = False) -> dict[str, DataFrame]:
     """Fact (exact), date dimension and category dimension from raw rounds.
 
     The date dimension is taken from the fact's own months, which are exactly the months of the
-    rounds the profile keeps, so the raw rounds are scanned once.
+    rounds the profile keeps. With ``stage`` the (small) fact is saved once, so using both the
+    fact and the date dimension scans the raw rounds once instead of once per table.
     """
     check_profile(profile)
     fact = monthly_fact_exact(clean_rounds(bids, profile, thousands))
+    if stage:
+        fact = materialize(fact)
     return {"fact": fact,
             "date_dim": date_dim_from_months(fact, "month_text"),
             "category_dim": category_dim(bids.sparkSession)}

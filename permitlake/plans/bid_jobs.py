@@ -15,7 +15,6 @@ from permitlake.operators.star import (FACT_COLUMNS, build_bid_star as build_sta
                                        fact_for_load, fact_output)
 from permitlake.plans.common import bids, job_warehouse
 from permitlake.schemas import BID_RECORDS, CATEGORY_TABLE, DATE_TABLE, FACT_TABLE, MEASURES
-from permitlake.session import materialize
 
 ROUND_KEY = ["month", "bidding_no", "vehicle_class"]
 
@@ -126,14 +125,14 @@ def bid_row_counts(spark: SparkSession, folder: str) -> DataFrame:
         .cast("long").alias("fact_rows"))
 
 
-def _star(spark, folder, profile="pipeline", thousands=False):
-    return build_star_tables(bids(spark, folder), profile, thousands)
+def _star(spark, folder, profile="pipeline", thousands=False, stage=False):
+    return build_star_tables(bids(spark, folder), profile, thousands, stage)
 
 
 def build_bid_star(spark: SparkSession, folder: str) -> DataFrame:
     """Pipeline-rules fact; replaces the fact, date and category tables of the job's warehouse."""
-    star = _star(spark, folder)
-    fact = materialize(star["fact"])
+    star = _star(spark, folder, stage=True)
+    fact = star["fact"]
     wh = job_warehouse(spark, "build_bid_star", folder)
     wh.replace(CATEGORY_TABLE, star["category_dim"])
     wh.replace(DATE_TABLE, star["date_dim"])
@@ -143,8 +142,8 @@ def build_bid_star(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_bid_star_notebook(spark: SparkSession, folder: str) -> DataFrame:
     """Notebook-rules fact (exact sums); the written fact rounds the sums to whole numbers."""
-    star = _star(spark, folder, "notebook")
-    fact = materialize(star["fact"])
+    star = _star(spark, folder, "notebook", stage=True)
+    fact = star["fact"]
     wh = job_warehouse(spark, "build_bid_star_notebook", folder)
     wh.replace(CATEGORY_TABLE, star["category_dim"])
     wh.replace(DATE_TABLE, star["date_dim"])

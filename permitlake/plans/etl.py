@@ -22,7 +22,7 @@ def build_star(bids: DataFrame, pages: DataFrame, profile: str = PIPELINE,
                doc_col: str = "doc_id") -> dict[str, DataFrame]:
     """The four warehouse tables from raw rounds and document pages, typed for loading."""
     check_profile(profile)
-    bid_star = build_bid_star(bids, profile)
+    bid_star = build_bid_star(bids, profile, stage=True)
     cars = docs.car_reference(docs.car_entries(pages, profile, doc_col))
     return {DATE_TABLE: bid_star["date_dim"], CATEGORY_TABLE: bid_star["category_dim"],
             CAR_TABLE: cars, FACT_TABLE: fact_for_load(bid_star["fact"], profile)}

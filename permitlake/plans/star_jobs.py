@@ -70,14 +70,16 @@ def etl_full_refresh_notebook(spark: SparkSession, folder: str) -> DataFrame:
     return etl.full_refresh(responses(spark, folder), files(spark, folder), wh, None, "notebook")
 
 
-def _report_inputs(spark, folder):
-    star = build_bid_star(bids(spark, folder))
+def _report_inputs(spark, folder, with_dates=True):
+    """Fact, date and category dimension; the fact is saved first when the dates are needed too,
+    so the raw rounds are scanned once."""
+    star = build_bid_star(bids(spark, folder), stage=with_dates)
     return star["fact"], star["date_dim"], star["category_dim"]
 
 
 def premium_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Average monthly premium per category, cheapest first."""
-    fact, _, cats = _report_inputs(spark, folder)
+    fact, _, cats = _report_inputs(spark, folder, with_dates=False)
     return reports.premium_by_category(fact, cats)
 
 
@@ -129,7 +131,7 @@ def premium_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def premium_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve-month premium forecast per category from the monthly series (trend + season)."""
-    fact, _, cats = _report_inputs(spark, folder)
+    fact, _, cats = _report_inputs(spark, folder, with_dates=False)
     series = (fact.join(F.broadcast(cats.select("category_id", "category_code")), "category_id")
               .select("category_code", "date_id",
                       F.col("average_premium_monthly").cast("double").alias("y")))
