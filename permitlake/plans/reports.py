@@ -117,3 +117,36 @@ def recommend_models_by_id(cars: DataFrame, category_dim: DataFrame, category_id
     return (cars.filter((F.col("category_id") == category_id) & F.col("band").isin(list(bands)))
             .join(F.broadcast(category_dim.select("category_id", "category_code")), "category_id")
             .select("band", "car_model", "category_code"))
+
+
+def subscription_by_month(fact: DataFrame, category_dim: DataFrame) -> DataFrame:
+    """(category_code, date_id, monthly_quota, bids_received_monthly, bids_success_monthly,
+    subscription_ratio, success_share): bids received per permit offered and the share of offered
+    permits taken, per category and month; NULL ratios when nothing was offered."""
+    quota = F.col("monthly_quota")
+    return (_with_dims(fact, None, category_dim)
+            .select("category_code", "date_id", quota.cast("long").alias("monthly_quota"),
+                    F.col("bids_received_monthly").cast("long").alias("bids_received_monthly"),
+                    F.col("bids_success_monthly").cast("long").alias("bids_success_monthly"),
+                    F.when(quota != 0, F.col("bids_received_monthly") / quota).cast("double")
+                    .alias("subscription_ratio"),
+                    F.when(quota != 0, F.col("bids_success_monthly") / quota).cast("double")
+                    .alias("success_share")))
+
+
+def premium_month_over_month(fact: DataFrame, category_dim: DataFrame) -> DataFrame:
+    """(category_code, date_id, average_premium, previous_date_id, previous_premium, change,
+    change_pct): each month's mean premium against the category's previous month with a fact row.
+    The window is partitioned by category and holds one row per month."""
+    w = Window.partitionBy("category_code").orderBy("date_id")
+    base = (_with_dims(fact, None, category_dim)
+            .select("category_code", "date_id",
+                    F.col("average_premium_monthly").cast("double").alias("average_premium")))
+    prev_date = F.lag("date_id").over(w)
+    prev = F.lag("average_premium").over(w)
+    staged = base.select("*", prev_date.alias("previous_date_id"), prev.alias("previous_premium"))
+    change = F.col("average_premium") - F.col("previous_premium")
+    return staged.select("category_code", "date_id", "average_premium", "previous_date_id",
+                         "previous_premium", change.alias("change"),
+                         F.when(F.col("previous_premium") != 0,
+                                change / F.col("previous_premium") * 100).alias("change_pct"))

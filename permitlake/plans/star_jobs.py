@@ -137,3 +137,15 @@ def premium_forecast(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("average_premium_monthly").cast("double").alias("y")))
     return forecast.forecast_premiums(series, 12)
 
+
+
+def subscription_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Bids received per permit offered and the share of permits taken, per category and month."""
+    fact, _, cats = _report_inputs(spark, folder, with_dates=False)
+    return reports.subscription_by_month(fact_for_load(fact), cats)
+
+
+def premium_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's mean premium against the category's previous month."""
+    fact, _, cats = _report_inputs(spark, folder, with_dates=False)
+    return reports.premium_month_over_month(fact, cats)

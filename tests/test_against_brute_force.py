@@ -103,3 +103,24 @@ def test_fact_from_feed_paths_agree(spark, sf):
         assert_rows_equal(sorted(tuple(r) for r in job(spark, data_dir(sf)).collect()), expected)
     streamed = sorted(tuple(r) for r in feed_jobs.stream_monthly_fact(spark, data_dir(sf)).collect())
     assert_rows_equal(streamed, [e[1:] for e in expected])
+
+
+def test_added_reports(spark, sf):
+    from permitlake.plans import star_jobs
+    rows = [tuple(r.values()) for r in table(sf, "bid_records")]
+    fact = brute.fact(rows)
+    codes = {1: "Category A", 2: "Category B", 3: "Category E"}
+    got = {(r.category_code, r.date_id): r for r in star_jobs.subscription_by_month(spark, data_dir(sf)).collect()}
+    assert len(got) == len(fact)
+    for _, d, c, q, s_, rcv, _ in fact:
+        r = got[(codes[c], d)]
+        assert (r.monthly_quota, r.bids_received_monthly, r.bids_success_monthly) == (q, rcv, s_)
+        assert same(r.subscription_ratio, rcv / q if q else None)
+    mom = {(r.category_code, r.date_id): r for r in star_jobs.premium_month_over_month(spark, data_dir(sf)).collect()}
+    last = {}
+    for _, d, c, *_, mean in fact:
+        r = mom[(codes[c], d)]
+        prev = last.get(c)
+        assert r.previous_date_id == (prev[0] if prev else None)
+        assert same(r.change, mean - prev[1] if prev else None)
+        last[c] = (d, mean)
