@@ -59,16 +59,16 @@ def extract_pages(files: DataFrame,
     """
     if decoder is not None:
         return _extract_with_decoder(files, decoder)
-    staged = files.select("path", "content", file_status().alias("status"))
-    good = (staged.filter(F.col("status") == "ok")
-            .select("path", F.posexplode(F.split(F.col("content").cast("string"), PAGE_BREAK, -1))
-                    .alias("pos", "text"))
-            .select("path", (F.col("pos") + F.lit(1)).cast("int").alias("page_no"), "text",
-                    F.lit(None).cast("string").alias("error")))
-    bad = (staged.filter(F.col("status") != "ok")
-           .select("path", F.lit(None).cast("int").alias("page_no"),
-                   F.lit(None).cast("string").alias("text"), F.col("status").alias("error")))
-    return good.unionByName(bad)
+    status = file_status()
+    pages = F.transform(F.split(F.col("content").cast("string"), PAGE_BREAK, -1),
+                        lambda text, i: F.struct((i + 1).alias("page_no"), text.alias("text"),
+                                                 F.lit(None).cast("string").alias("error")))
+    failed = F.array(F.struct(F.lit(None).cast("int").alias("page_no"),
+                              F.lit(None).cast("string").alias("text"), status.alias("error")))
+    # One array per file (its pages, or one error row), so each file's bytes are read once.
+    rows = F.when(status == "ok", pages).otherwise(failed)
+    return (files.select("path", F.inline(rows))
+            .select("path", F.col("page_no").cast("int"), "text", "error"))
 
 
 def _extract_with_decoder(files: DataFrame, decoder: Callable[[bytes], list[str]]) -> DataFrame:

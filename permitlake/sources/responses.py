@@ -107,16 +107,21 @@ def key_inventory(responses: DataFrame) -> DataFrame:
 
     envelope: top-level keys, counted per response; result: keys of an object result, counted per
     response; record: keys of the objects in a result.records array, counted per record object.
+    Each body is parsed once and all its keys leave in one array.
     """
-    parsed = parse_bodies(responses)
-    envelope = parsed.select(F.lit("envelope").alias("level"),
-                             F.explode(F.map_keys(get_path("doc", "$", _OBJECT))).alias("key"))
-    result = parsed.select(F.lit("result").alias("level"),
-                           F.explode(F.map_keys(get_path("doc", "$.result", _OBJECT))).alias("key"))
-    records = (parsed.select(F.explode(get_path("doc", _RECORDS_PATH, "array<variant>")).alias("rec"))
-               .select(F.lit("record").alias("level"),
-                       F.explode(F.map_keys(get_path("rec", "$", _OBJECT))).alias("key")))
-    return (envelope.unionByName(result).unionByName(records)
+    def tagged(level, keys):
+        return F.transform(F.coalesce(keys, F.array().cast("array<string>")),
+                           lambda k: F.struct(F.lit(level).alias("level"), k.alias("key")))
+
+    doc = F.col("doc")
+    records = F.coalesce(get_path(doc, _RECORDS_PATH, "array<variant>"),
+                         F.array().cast("array<variant>"))
+    record_keys = F.flatten(F.transform(
+        records, lambda r: tagged("record", F.map_keys(F.try_variant_get(r, "$", _OBJECT)))))
+    keys = F.concat(tagged("envelope", F.map_keys(get_path(doc, "$", _OBJECT))),
+                    tagged("result", F.map_keys(get_path(doc, "$.result", _OBJECT))),
+                    record_keys)
+    return (parse_bodies(responses).select(F.inline(keys))
             .groupBy("level", "key").agg(F.count(F.lit(1)).alias("occurrences")))
 
 

@@ -170,3 +170,47 @@ def flatten(responses):
                            "bids_received", "premium", "remarks")],
                         render(src.get("office")), render(src.get("batch"))))
     return out
+
+
+def json_type(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, dict):
+        return "object"
+    if isinstance(v, list):
+        return "array"
+    return "number"
+
+
+def key_profiles(bodies):
+    """bodies -> ({(level, key): occurrences}, {(field, json_type): occurrences})."""
+    keys, types = {}, {}
+
+    def bump(d, k):
+        d[k] = d.get(k, 0) + 1
+
+    for body in bodies:
+        try:
+            doc = json.loads(body) if body is not None else None
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        for k in doc:
+            bump(keys, ("envelope", k))
+        res = doc.get("result")
+        if isinstance(res, dict):
+            for k in res:
+                bump(keys, ("result", k))
+            recs = res.get("records")
+            if isinstance(recs, list):
+                for rec in recs:
+                    if isinstance(rec, dict):
+                        for k, v in rec.items():
+                            bump(keys, ("record", k))
+                            bump(types, (k, json_type(v)))
+    return keys, types

@@ -124,3 +124,12 @@ def test_added_reports(spark, sf):
         assert r.previous_date_id == (prev[0] if prev else None)
         assert same(r.change, mean - prev[1] if prev else None)
         last[c] = (d, mean)
+
+
+def test_key_and_type_profiles(spark, sf):
+    bodies = [r["body"] for r in table(sf, "api_responses")]
+    keys, types = brute.key_profiles(bodies)
+    got = {(r.level, r.key): r.occurrences for r in feed_jobs.response_key_inventory(spark, data_dir(sf)).collect()}
+    assert got == keys
+    got = {(r.field, r.json_type): r.occurrences for r in feed_jobs.record_field_types(spark, data_dir(sf)).collect()}
+    assert got == types
