@@ -107,3 +107,18 @@ def star_constraint_report(star: dict[str, DataFrame], profile: str = PIPELINE)
     for table in (DATE_TABLE, CATEGORY_TABLE, CAR_TABLE, FACT_TABLE):
         add(table, "not_null", not_null_violations(star[table], required[table]))
     return reduce(DataFrame.unionByName, parts)
+
+
+def column_types(df: DataFrame) -> DataFrame:
+    """(column_name, data_type) of a frame's schema, nested fields as dotted names."""
+    rows = []
+
+    def walk(prefix, struct):
+        for field in struct.fields:
+            name = f"{prefix}{field.name}"
+            rows.append((name, field.dataType.simpleString()))
+            if hasattr(field.dataType, "fields"):
+                walk(name + ".", field.dataType)
+
+    walk("", df.schema)
+    return df.sparkSession.createDataFrame(rows, "column_name string, data_type string")

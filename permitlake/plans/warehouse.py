@@ -34,12 +34,39 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
+    def append(self, table: str, df: DataFrame) -> None:
+        """Appends rows; Parquet keeps columns by name."""
+        df.write.mode("append").parquet(self.path(table))
+
     def row_count(self, table: str) -> DataFrame:
         """(table_name, row_count) counted back from the stored table."""
         return self.read(table).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"), F.col("row_count").cast("long"))
 
 
+class CatalogWarehouse(Warehouse):
+    """Tables in a database of the session catalog (``USING parquet``), created when absent."""
+
+    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
+        super().__init__(spark, database)
+        self.database = database
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+
+    def path(self, table: str) -> str:
+        return f"{self.database}.{table}"
+
+    def replace(self, table: str, df: DataFrame) -> None:
+        df.write.mode("overwrite").format("parquet").saveAsTable(self.path(table))
+
+    def append(self, table: str, df: DataFrame) -> None:
+        """Appends rows, matching columns by name."""
+        df.write.mode("append").format("parquet").saveAsTable(self.path(table))
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.table(self.path(table))
+
+
 class JdbcWarehouse(Warehouse):
     """Tables in a relational database reached over JDBC."""
 

@@ -145,3 +145,23 @@ def record_repeats(records: DataFrame) -> DataFrame:
             .select("record_id", F.col("occurrences").cast("long"),
                     F.col("responses").cast("long"),
                     (F.col("_versions") == 1).alias("identical")))
+
+
+def read_response_files(spark, path: str, glob: str | None = None) -> DataFrame:
+    """Landed response files (one JSON body per file) as rows of the landed-responses layout.
+
+    Each file is read whole; source_path and landed_at come from the file's metadata and
+    response_id is a stable 64-bit hash of the path. fetched_at and http_status are not known from
+    a file alone and are NULL.
+    """
+    reader = spark.read
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.text(path, wholetext=True)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        F.col("_metadata.file_path").alias("source_path"),
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.lit(None).cast("int").alias("http_status"),
+        F.col("value").alias("body"))
