@@ -122,3 +122,16 @@ def column_types(df: DataFrame) -> DataFrame:
 
     walk("", df.schema)
     return df.sparkSession.createDataFrame(rows, "column_name string, data_type string")
+
+
+def rows_with_repeated_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose key (NULLs equal) occurs more than once.
+
+    The repeated keys are found with a partially aggregated count, so a hot key costs one row per
+    task, and only the rows of those keys go on to the (more expensive) distinct counts. The join
+    side is decided at run time: adaptive execution broadcasts it when the repeated keys are few.
+    """
+    repeated = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+                .select(*[F.col(k).alias(f"_repeated_{k}") for k in keys]))
+    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(repeated[f"_repeated_{k}"]) for k in keys])
+    return df.join(repeated, cond, "left_semi")

@@ -36,11 +36,10 @@ def bid_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_bid_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Round keys found in more than one raw row, with how many ids and measure variants."""
-    return (bids(spark, folder).groupBy(*ROUND_KEY)
+    return (quality.rows_with_repeated_key(bids(spark, folder), ROUND_KEY).groupBy(*ROUND_KEY)
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct("record_id").alias("record_ids"),
                  F.count_distinct(F.struct(*MEASURES)).alias("variants"))
-            .filter(F.col("row_count") > 1)
             .select(*ROUND_KEY, *[F.col(c).cast("long") for c in
                                   ("row_count", "record_ids", "variants")]))
 
@@ -71,11 +70,10 @@ def vehicle_class_values(spark: SparkSession, folder: str) -> DataFrame:
 def bid_record_id_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Record ids in more than one row and whether their copies are identical."""
     raw = bids(spark, folder)
-    return (raw.groupBy("record_id")
+    return (quality.rows_with_repeated_key(raw, ["record_id"]).groupBy("record_id")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.count_distinct(F.struct(*[c for c in raw.columns if c != "record_id"]))
                  .alias("_versions"))
-            .filter(F.col("row_count") > 1)
             .select("record_id", F.col("row_count").cast("long"),
                     (F.col("_versions") == 1).alias("identical")))
 

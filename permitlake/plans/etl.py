@@ -20,10 +20,14 @@ class EmptySourceError(RuntimeError):
 
 def build_star(bids: DataFrame, pages: DataFrame, profile: str = PIPELINE,
                doc_col: str = "doc_id") -> dict[str, DataFrame]:
-    """The four warehouse tables from raw rounds and document pages, typed for loading."""
+    """The four warehouse tables from raw rounds and document pages, typed for loading.
+
+    The fact and the car table are saved once; the dimensions derive from saved or literal rows,
+    so checking and loading the star never re-reads the raw inputs.
+    """
     check_profile(profile)
     bid_star = build_bid_star(bids, profile, stage=True)
-    cars = docs.car_reference(docs.car_entries(pages, profile, doc_col))
+    cars = materialize(docs.car_reference(docs.car_entries(pages, profile, doc_col)))
     return {DATE_TABLE: bid_star["date_dim"], CATEGORY_TABLE: bid_star["category_dim"],
             CAR_TABLE: cars, FACT_TABLE: fact_for_load(bid_star["fact"], profile)}
 
@@ -59,7 +63,7 @@ def full_refresh(responses: DataFrame, files: DataFrame, warehouse: Warehouse,
     classified, bids, pages = staged_sources(responses, files, profile)
     star = build_star(feed.as_bid_records(bids), file_src.readable_pages(pages), profile,
                       doc_col="path")
-    counts = load_star(star, warehouse, profile)
+    counts = load_star(star, warehouse, profile, stage=False)
     if rejects is not None:
         rejects.replace("rejected_responses", feed.rejected_responses(classified))
         rejects.replace("unreadable_files", pages.filter("error IS NOT NULL").select("path", "error"))

@@ -28,13 +28,13 @@ def star_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
     """Gated full refresh of the four warehouse tables (pipeline rules)."""
-    return gated_load(_star(spark, folder), job_warehouse(spark, "load_star", folder))
+    return gated_load(_star(spark, folder), job_warehouse(spark, "load_star", folder), stage=False)
 
 
 def load_star_notebook(spark: SparkSession, folder: str) -> DataFrame:
     """Gated full refresh under the notebook rules and its stricter NOT NULL columns."""
     return gated_load(_star(spark, folder, "notebook"),
-                      job_warehouse(spark, "load_star_notebook", folder), "notebook")
+                      job_warehouse(spark, "load_star_notebook", folder), "notebook", stage=False)
 
 
 def sample_reports(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +52,7 @@ def sample_reports(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 def run_sample_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Loads the star, then runs both sample reports against the loaded tables; returns the first."""
     wh = job_warehouse(spark, "run_sample_reports", folder)
-    gated_load(_star(spark, folder), wh).collect()
+    gated_load(_star(spark, folder), wh, stage=False).collect()
     first, _ = sample_reports(wh)
     return first
 

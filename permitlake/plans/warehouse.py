@@ -103,15 +103,17 @@ def check_star(star: dict[str, DataFrame], profile: str = PIPELINE) -> list[tupl
     return [tuple(r) for r in report if r["violations"] != 0]
 
 
-def load_star(star: dict[str, DataFrame], warehouse: Warehouse,
-              profile: str = PIPELINE) -> DataFrame:
+def load_star(star: dict[str, DataFrame], warehouse: Warehouse, profile: str = PIPELINE,
+              stage: bool = True) -> DataFrame:
     """Checks the star, then replaces the four tables, dimensions before the fact.
 
-    Each table is checkpointed first so the checks and the write read the same saved rows. When a
-    check fails nothing is written and ``StarCheckError`` is raised. Loading twice leaves the same
-    tables as loading once. Returns (table_name, row_count) counted back from the warehouse.
+    With ``stage`` each table is saved first so the checks and the write read the same rows
+    without recomputing them; pass ``stage=False`` when the tables are already saved or cheap and
+    deterministic (as ``etl.build_star`` makes them). When a check fails nothing is written and
+    ``StarCheckError`` is raised. Loading twice leaves the same tables as loading once.
+    Returns (table_name, row_count) counted back from the warehouse.
     """
-    saved = {name: materialize(star[name]) for name in STAR_TABLES}
+    saved = {name: materialize(star[name]) if stage else star[name] for name in STAR_TABLES}
     failures = check_star(saved, profile)
     if failures:
         raise StarCheckError(f"star checks failed, nothing written: {failures}")
