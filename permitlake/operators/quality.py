@@ -86,26 +86,50 @@ def required_columns(profile: str = PIPELINE) -> dict[str, list[str]]:
     return required
 
 
+def key_and_null_violations(df: DataFrame, keys: list[str], required: list[str]) -> DataFrame:
+    """Both per-table counts in one grouped pass: (primary_key, not_null) violations.
+
+    primary_key: key values occurring more than once plus rows with a NULL key part; not_null: rows
+    with a NULL in any of ``required``.
+    """
+    key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    row_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
+    grouped = (df.groupBy(*keys)
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(row_null).alias("nulls"))
+               .withColumn("_null_key", key_null))
+    pk = F.sum(F.when(F.col("_null_key"), F.col("n")).when(F.col("n") > 1, F.lit(1))
+               .otherwise(F.lit(0)))
+    return grouped.agg(F.coalesce(pk, F.lit(0)).cast("long").alias("primary_key"),
+                       F.coalesce(F.sum("nulls"), F.lit(0)).cast("long").alias("not_null"))
+
+
 def star_constraint_report(star: dict[str, DataFrame], profile: str = PIPELINE) -> DataFrame:
     """(table_name, check, violations): primary_key and not_null for each table, plus
-    foreign_key_date (fact) and foreign_key_category (fact, car_reference) - eleven rows."""
+    foreign_key_date (fact) and foreign_key_category (fact, car_reference) - eleven rows.
+
+    Each table's key and NOT NULL checks share one grouped pass; parent checks are anti joins
+    against the (small) dimension keys.
+    """
     required = required_columns(profile)
     parts = []
-
-    def add(table, check, counted):
+    for table in (DATE_TABLE, CATEGORY_TABLE, CAR_TABLE, FACT_TABLE):
+        counts = key_and_null_violations(star[table], PRIMARY_KEYS[table], required[table])
+        parts.append(counts.select(F.inline(F.array(
+            F.struct(F.lit(table).alias("table_name"), F.lit("primary_key").alias("check"),
+                     F.col("primary_key").alias("violations")),
+            F.struct(F.lit(table).alias("table_name"), F.lit("not_null").alias("check"),
+                     F.col("not_null").alias("violations"))))))
+
+    def parent(table, check, counted):
         parts.append(counted.select(F.lit(table).alias("table_name"), F.lit(check).alias("check"),
                                     "violations"))
 
-    for table in (DATE_TABLE, CATEGORY_TABLE, CAR_TABLE, FACT_TABLE):
-        add(table, "primary_key", primary_key_violations(star[table], PRIMARY_KEYS[table]))
-    add(FACT_TABLE, "foreign_key_date",
-        foreign_key_violations(star[FACT_TABLE], star[DATE_TABLE], "date_id"))
-    add(FACT_TABLE, "foreign_key_category",
-        foreign_key_violations(star[FACT_TABLE], star[CATEGORY_TABLE], "category_id"))
-    add(CAR_TABLE, "foreign_key_category",
-        foreign_key_violations(star[CAR_TABLE], star[CATEGORY_TABLE], "category_id"))
-    for table in (DATE_TABLE, CATEGORY_TABLE, CAR_TABLE, FACT_TABLE):
-        add(table, "not_null", not_null_violations(star[table], required[table]))
+    parent(FACT_TABLE, "foreign_key_date",
+           foreign_key_violations(star[FACT_TABLE], star[DATE_TABLE], "date_id"))
+    parent(FACT_TABLE, "foreign_key_category",
+           foreign_key_violations(star[FACT_TABLE], star[CATEGORY_TABLE], "category_id"))
+    parent(CAR_TABLE, "foreign_key_category",
+           foreign_key_violations(star[CAR_TABLE], star[CATEGORY_TABLE], "category_id"))
     return reduce(DataFrame.unionByName, parts)
 
 
