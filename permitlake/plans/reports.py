@@ -150,3 +150,30 @@ def premium_month_over_month(fact: DataFrame, category_dim: DataFrame) -> DataFr
                          "previous_premium", change.alias("change"),
                          F.when(F.col("previous_premium") != 0,
                                 change / F.col("previous_premium") * 100).alias("change_pct"))
+
+
+def premium_gap_by_month(fact: DataFrame, category_dim: DataFrame) -> DataFrame:
+    """(date_id, premium_a, premium_b, premium_e, gap_b_minus_a): each month's mean premiums side by
+    side (a pivot over the fixed category list, one row per month) and how much more Category B
+    cost than Category A; NULL where a category has no fact row that month."""
+    codes = {"Category A": "premium_a", "Category B": "premium_b", "Category E": "premium_e"}
+    wide = (_with_dims(fact, None, category_dim)
+            .withColumn("average_premium_monthly", F.col("average_premium_monthly").cast("double"))
+            .groupBy("date_id").pivot("category_code", list(codes))
+            .agg(F.first("average_premium_monthly")))
+    return wide.select("date_id", *[F.col(f"`{c}`").alias(n) for c, n in codes.items()],
+                       (F.col("`Category B`") - F.col("`Category A`")).alias("gap_b_minus_a"))
+
+
+def quota_by_year(fact: DataFrame, date_dim: DataFrame, category_dim: DataFrame) -> DataFrame:
+    """(category_code, year, months, quota, bids_received, bids_success, subscription_ratio):
+    permits offered and bids per category and year, with bids received per permit offered."""
+    totals = (_with_dims(fact, date_dim, category_dim).groupBy("category_code", "year")
+              .agg(F.count(F.lit(1)).cast("long").alias("months"),
+                   F.sum("monthly_quota").cast("long").alias("quota"),
+                   F.sum("bids_received_monthly").cast("long").alias("bids_received"),
+                   F.sum("bids_success_monthly").cast("long").alias("bids_success")))
+    return totals.select("category_code", F.col("year").cast("int"), "months", "quota",
+                         "bids_received", "bids_success",
+                         F.when(F.col("quota") != 0, F.col("bids_received") / F.col("quota"))
+                         .cast("double").alias("subscription_ratio"))

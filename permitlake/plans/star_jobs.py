@@ -149,3 +149,15 @@ def premium_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's mean premium against the category's previous month."""
     fact, _, cats = _report_inputs(spark, folder, with_dates=False)
     return reports.premium_month_over_month(fact, cats)
+
+
+def premium_gap_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's category premiums side by side and the gap between Categories B and A."""
+    fact, _, cats = _report_inputs(spark, folder, with_dates=False)
+    return reports.premium_gap_by_month(fact, cats)
+
+
+def quota_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Permits offered and bids per category and year."""
+    fact, dates, cats = _report_inputs(spark, folder)
+    return reports.quota_by_year(fact_for_load(fact), dates, cats)

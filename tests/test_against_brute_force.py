@@ -133,3 +133,29 @@ def test_key_and_type_profiles(spark, sf):
     assert got == keys
     got = {(r.field, r.json_type): r.occurrences for r in feed_jobs.record_field_types(spark, data_dir(sf)).collect()}
     assert got == types
+
+
+def test_gap_and_yearly_quota(spark, sf):
+    from permitlake.plans import star_jobs
+    rows = [tuple(r.values()) for r in table(sf, "bid_records")]
+    fact = brute.fact(rows)
+    by_month = {}
+    yearly = {}
+    for _, d, c, q, s_, rcv, mean in fact:
+        by_month.setdefault(d, {})[c] = mean
+        y = yearly.setdefault((c, d // 100), [0, 0, 0, 0])
+        y[0] += 1
+        y[1] += q
+        y[2] += rcv
+        y[3] += s_
+    got = {r.date_id: r for r in star_jobs.premium_gap_by_month(spark, data_dir(sf)).collect()}
+    assert set(got) == set(by_month)
+    for d, m in by_month.items():
+        r = got[d]
+        assert same(r.premium_a, m.get(1)) and same(r.premium_b, m.get(2)) and same(r.premium_e, m.get(3))
+        gap = m[2] - m[1] if 1 in m and 2 in m else None
+        assert same(r.gap_b_minus_a, gap)
+    codes = {1: "Category A", 2: "Category B", 3: "Category E"}
+    got = {(r.category_code, r.year): (r.months, r.quota, r.bids_received, r.bids_success)
+           for r in star_jobs.quota_by_year(spark, data_dir(sf)).collect()}
+    assert got == {(codes[c], y): tuple(v) for (c, y), v in yearly.items()}
