@@ -82,7 +82,9 @@ class JdbcWarehouse(Warehouse):
         return table
 
     def replace(self, table: str, df: DataFrame) -> None:
-        (df.coalesce(self.write_partitions).write.mode("overwrite")
+        # repartition, not coalesce: only the number of database connections is limited, not the
+        # parallelism of the work that produces the rows.
+        (df.repartition(self.write_partitions).write.mode("overwrite")
          .option("batchsize", self.batch_size)
          .jdbc(self.url, table, properties=self.properties))
 
