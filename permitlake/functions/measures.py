@@ -32,11 +32,16 @@ def parse_measure(c: str | Column, thousands: bool = False) -> Column:
     thousands comma all give NULL. With ``thousands=True`` commas that group the integer part in
     threes are accepted and dropped. Values beyond the decimal range also give NULL.
     """
+    raw = _col(c)
     pattern = GROUPED_MEASURE if thousands else PLAIN_MEASURE
-    number = F.regexp_extract(_col(c), pattern, 1)
+    number = F.regexp_extract(raw, pattern, 1)
     if thousands:
         number = F.replace(number, F.lit(","), F.lit(""))
-    return F.when(number != "", number.try_cast(MEASURE_TYPE))
+    # Fast path for the common case, bare digits: a translate instead of a regular expression.
+    # Up to 18 digits always fit the decimal type, so the cast cannot fail.
+    digits_only = F.length(raw).between(1, 18) & (F.translate(raw, "0123456789", "") == "")
+    return (F.when(digits_only, raw.cast(MEASURE_TYPE))
+            .when(number != "", number.try_cast(MEASURE_TYPE)))
 
 
 def measure_outcome(c: str | Column, thousands: bool = False) -> Column:

@@ -46,7 +46,7 @@ def repeated_bid_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def measure_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Per measure: NULL, unparsable and parsed counts among the wanted rounds."""
-    wanted = bid_ops.wanted_class_rows(bids(spark, folder))
+    wanted = bid_ops.wanted_class_rows(bids(spark, folder, parse=True))
     aggs = []
     for m in MEASURES:
         outcome = measure_outcome(m)
@@ -93,21 +93,21 @@ def bid_key_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_bid_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw round with its four measures parsed (NULL when not a number)."""
-    parsed = bid_ops.coerce_measures(bids(spark, folder))
+    parsed = bid_ops.coerce_measures(bids(spark, folder, parse=True))
     return parsed.select("record_id", *[F.col(m).cast("double").alias(m) for m in MEASURES])
 
 
 def clean_bid_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Kept rounds with parsed measures and resolved keys; written as the cleaned-rounds table."""
     wh = job_warehouse(spark, "clean_bid_rounds", folder)
-    wh.replace("clean_rounds", bid_ops.clean_round_output(bid_ops.clean_rounds(bids(spark, folder))))
+    wh.replace("clean_rounds", bid_ops.clean_round_output(bid_ops.clean_rounds(bids(spark, folder, parse=True))))
     return wh.read("clean_rounds")
 
 
 def bid_reject_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rounds the fact build drops, with the reason; written as a quarantine table."""
     wh = job_warehouse(spark, "bid_reject_rows", folder)
-    wh.replace("quarantine", bid_ops.reject_rows(bids(spark, folder)))
+    wh.replace("quarantine", bid_ops.reject_rows(bids(spark, folder, parse=True)))
     return wh.read("quarantine")
 
 
@@ -115,7 +115,7 @@ def bid_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, wanted, kept with a valid premium, and fact rows produced - in one pass."""
     wanted = bid_ops.is_wanted_class(F.col("vehicle_class"))
     kept = wanted & parse_measure("premium").isNotNull()
-    return bids(spark, folder).agg(
+    return bids(spark, folder, parse=True).agg(
         F.count(F.lit(1)).cast("long").alias("rows_read"),
         F.count_if(wanted).cast("long").alias("rows_wanted"),
         F.count_if(kept).cast("long").alias("rows_kept"),
@@ -124,7 +124,7 @@ def bid_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _star(spark, folder, profile="pipeline", thousands=False, stage=False):
-    return build_star_tables(bids(spark, folder), profile, thousands, stage)
+    return build_star_tables(bids(spark, folder, parse=True), profile, thousands, stage)
 
 
 def build_bid_star(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,9 @@ from permitlake.session import warehouse_root
 from permitlake.sources.tables import read_table
 
 
-def bids(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "bid_records")
+def bids(spark: SparkSession, folder: str, parse: bool = False) -> DataFrame:
+    """Raw rounds; with ``parse`` (the job parses measures) a coarse scan is spread over the cores."""
+    return read_table(spark, folder, "bid_records", spread_scan=parse)
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from permitlake.schemas import CAR_TABLE, CATEGORY_TABLE, FACT_TABLE
 
 
 def _star(spark, folder, profile="pipeline"):
-    return etl.build_star(bids(spark, folder), pages(spark, folder), profile)
+    return etl.build_star(bids(spark, folder, parse=True), pages(spark, folder), profile)
 
 
 def star_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def etl_full_refresh_notebook(spark: SparkSession, folder: str) -> DataFrame:
 def _report_inputs(spark, folder, with_dates=True):
     """Fact, date and category dimension; the fact is saved first when the dates are needed too,
     so the raw rounds are scanned once."""
-    star = build_bid_star(bids(spark, folder), stage=with_dates)
+    star = build_bid_star(bids(spark, folder, parse=True), stage=with_dates)
     return star["fact"], star["date_dim"], star["category_dim"]
 
 
@@ -119,7 +119,7 @@ def missing_fact_months(spark: SparkSession, folder: str) -> DataFrame:
 def premium_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of round premiums per category (rank error at most
     0.01% of the rows)."""
-    clean = bid_ops.clean_rounds(bids(spark, folder))
+    clean = bid_ops.clean_rounds(bids(spark, folder, parse=True))
     cats = category_dim(spark)
     q = F.percentile_approx(F.col("premium").cast("double"), [0.5, 0.9], 10000)
     return (clean.join(F.broadcast(cats.select("category_id", "category_code")), "category_id")
