@@ -15,7 +15,7 @@ from permitlake.functions import (BANDS, band_label, category_of, collapse_space
                                   strip_space)
 from permitlake.functions.text import BAND_CODE, SPACE_RUN
 from permitlake.operators.bids import NOTEBOOK, PIPELINE, check_profile
-from permitlake.operators.sequence import SINGLE_TASK_SCAN_ROWS, exclusive_running_sum
+from permitlake.operators.sequence import BROADCAST_ROWS, exclusive_running_sum
 from permitlake.schemas import CAR_CATEGORY_IDS
 from permitlake.session import materialize
 
@@ -107,14 +107,15 @@ def extract_models(docs: DataFrame, doc_col: str = "doc_id", strip_band: bool =
     Columns: car_id, ``doc_col``, band, car_model, category, plus the entry position.
     The parsed arrays are saved once; per-document counts become starting offsets through a
     size-checked running sum (one window up to a million documents, a two-level scan beyond), so
-    numbering never gathers an unbounded number of rows into one task.
+    numbering never gathers an unbounded number of rows into one task; the offsets are broadcast
+    only up to ``BROADCAST_ROWS`` documents.
     """
     parsed = materialize(docs.select(
         doc_col, models_of(entries_of(sections_of(F.col("text"))), strip_band).alias("models")))
     counts = parsed.select(doc_col, F.size("models").alias("n"))
     offsets = exclusive_running_sum(counts, [doc_col], "n", "offset").select(doc_col, "offset")
-    if counts.count() <= SINGLE_TASK_SCAN_ROWS:
-        # One row per document, at most SINGLE_TASK_SCAN_ROWS of them: small enough to broadcast.
+    if counts.count() <= BROADCAST_ROWS:
+        # One row per document, at most BROADCAST_ROWS of them: small enough to broadcast.
         offsets = F.broadcast(offsets)
     numbered = parsed.join(offsets, doc_col)
     return (numbered.select(doc_col, "offset", F.posexplode("models").alias("pos", "m"))

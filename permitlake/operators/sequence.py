@@ -10,6 +10,10 @@ from permitlake.session import materialize
 
 # Largest row count scanned by one ordered window in a single task (about 16 MB of keys and sums).
 SINGLE_TASK_SCAN_ROWS = 1_000_000
+# Largest row count of a per-key table that is broadcast by request (keys may be long paths, so
+# this stays well below the window bound); above it the join shuffles, or adaptive execution
+# broadcasts it when its measured size allows.
+BROADCAST_ROWS = 100_000
 
 
 def exclusive_running_sum(df: DataFrame, order_cols: list[str], value_col: str,
