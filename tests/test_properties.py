@@ -66,3 +66,41 @@ def test_parser_matches_plain_python(spark, pages, strip_band):
                  .select("car_id", "doc_id", "band", "car_model", "category").collect())
     expected = brute.models({d: t for d, (t, _) in brute.assemble(rows).items()}, strip_band)
     assert got == expected
+
+
+scalar = st.one_of(st.none(), st.booleans(), st.integers(-5, 10 ** 6), st.text(max_size=6))
+record = st.one_of(
+    st.fixed_dictionaries({"_id": st.integers(1, 10 ** 9)},
+                          optional={"month": st.sampled_from(["2023-01", "2024-12"]),
+                                    "quota": st.one_of(st.integers(0, 500), st.text(max_size=4)),
+                                    "premium": st.one_of(st.none(), st.text(max_size=6)),
+                                    "remarks": scalar,
+                                    "source": st.one_of(scalar, st.fixed_dictionaries(
+                                        {"office": scalar, "batch": st.integers(0, 9)}))}),
+    scalar)
+envelope = st.fixed_dictionaries(
+    {}, optional={"success": st.one_of(st.just(True), scalar),
+                  "result": st.one_of(scalar, st.fixed_dictionaries(
+                      {}, optional={"records": st.one_of(scalar, st.lists(record, max_size=4)),
+                                    "total": st.integers(0, 9)}))})
+
+
+def render_body(doc, cut, pretty):
+    import json
+    text = json.dumps(doc, indent=2 if pretty else None, ensure_ascii=not pretty)
+    return text[:cut] if cut is not None else text
+
+
+@SETTINGS
+@given(bodies=st.lists(st.tuples(envelope, st.one_of(st.none(), st.integers(0, 30)), st.booleans()),
+                       min_size=1, max_size=12))
+def test_envelopes_match_plain_python(spark, bodies):
+    from permitlake.schemas import API_RESPONSES
+    from permitlake.sources import responses as feed
+    rows = [(i, "p", None, None, None, render_body(doc, cut, pretty))
+            for i, (doc, cut, pretty) in enumerate(bodies)]
+    df = spark.createDataFrame(rows, API_RESPONSES)
+    got = {r.response_id: r.status for r in feed.response_status(df).collect()}
+    assert got == {i: brute.status(body)[0] for i, *_, body in rows}
+    flat = sorted(tuple(r) for r in feed.flatten_records(df).collect())
+    assert flat == sorted(brute.flatten([(i, body) for i, *_, body in rows]))
