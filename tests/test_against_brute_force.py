@@ -159,3 +159,19 @@ def test_gap_and_yearly_quota(spark, sf):
     got = {(r.category_code, r.year): (r.months, r.quota, r.bids_received, r.bids_success)
            for r in star_jobs.quota_by_year(spark, data_dir(sf)).collect()}
     assert got == {(codes[c], y): tuple(v) for (c, y), v in yearly.items()}
+
+
+@pytest.mark.parametrize("cutoff", ["2000-01-01", "2024-09-01", "2030-01-01"])
+def test_incremental_refresh_equals_rebuild(spark, sf, cutoff, scratch_dir):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from permitlake.plans.warehouse import Warehouse
+    at = datetime.fromisoformat(cutoff)
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    landed = spark.read.parquet(f"{data_dir(sf)}/api_responses.parquet")
+    feed_jobs.start_fact(landed.filter(F.col("landed_at") < F.lit(at)), wh)
+    got = sorted(tuple(r) for r in feed_jobs.refresh_fact(
+        landed.filter(F.col("landed_at") >= F.lit(at)), wh).collect())
+    assert_rows_equal(got, sorted(tuple(r) for r in feed_jobs.fact_from_responses(spark, data_dir(sf)).collect()))

@@ -104,3 +104,21 @@ def test_envelopes_match_plain_python(spark, bodies):
     assert got == {i: brute.status(body)[0] for i, *_, body in rows}
     flat = sorted(tuple(r) for r in feed.flatten_records(df).collect())
     assert flat == sorted(brute.flatten([(i, body) for i, *_, body in rows]))
+
+
+measure_text = st.text(alphabet="0123456789+-.,eE \t\n\xa0a/", max_size=12)
+
+
+@SETTINGS
+@given(values=st.lists(st.one_of(st.none(), measure_text), min_size=1, max_size=60))
+def test_measure_parsing_matches_plain_python(spark, values):
+    from permitlake.functions import parse_measure
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = df.select(parse_measure("v").alias("p"), parse_measure("v", True).alias("t")).collect()
+    for v, r in zip(values, got):
+        for parsed, thousands in ((r.p, False), (r.t, True)):
+            e = brute.parse_measure(v, thousands)
+            if e is not None and (abs(e) >= 10 ** 20 or e.as_tuple().exponent < -8):
+                continue  # beyond the decimal type: the parser gives NULL or rounds to 8 places
+            assert (parsed is None and e is None) or (parsed is not None and e is not None
+                                                      and parsed == e), (v, thousands, parsed, e)
