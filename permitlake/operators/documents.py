@@ -25,15 +25,19 @@ def assemble_documents(pages: DataFrame, doc_col: str = "doc_id", separator: str
     """One row per document: its pages in page order joined by ``separator``.
 
     Copies of a page are identical, so a set of (page_no, text) keeps one per page; partial
-    aggregation drops copies before the shuffle. NULL text counts as ''. With ``collapse`` every
-    run of white space becomes one space and the ends are stripped.
+    aggregation drops copies before the shuffle. Should two copies still differ, the sorted set
+    keeps the first per page number. NULL text counts as ''. With ``collapse`` every run of white
+    space becomes one space and the ends are stripped.
     Columns: ``doc_col``, text, pages.
     """
-    grouped = (pages.filter(F.col("page_no").isNotNull())
-               .groupBy(doc_col)
-               .agg(F.array_sort(F.collect_set(F.struct(
-                   F.col("page_no"), F.coalesce(F.col("text"), F.lit("")).alias("text"))))
-                   .alias("_pages")))
+    collected = (pages.filter(F.col("page_no").isNotNull())
+                 .groupBy(doc_col)
+                 .agg(F.array_sort(F.collect_set(F.struct(
+                     F.col("page_no"), F.coalesce(F.col("text"), F.lit("")).alias("text"))))
+                     .alias("_sorted")))
+    one_per_page = F.filter(
+        "_sorted", lambda p, i: (i == 0) | (p["page_no"] != F.col("_sorted")[i - 1]["page_no"]))
+    grouped = collected.select(doc_col, one_per_page.alias("_pages"))
     text = F.array_join(F.transform("_pages", lambda p: p["text"]), separator)
     if collapse:
         text = collapse_space(text)

@@ -86,3 +86,13 @@ def test_decoder_path_matches_native_pages(spark):
     inventory = {r.path: (r.status, r.pages) for r in file_src.document_inventory(df).collect()}
     assert inventory == {"a": ("ok", 3), "b": ("empty", None), "c": ("not_utf8", None),
                          "d": ("ok", 1)}
+
+
+def test_assembly_keeps_one_text_per_page(spark):
+    from permitlake.operators.documents import assemble_documents
+    from permitlake.schemas import DOC_PAGES
+    # Made-up pages: a repeated page, a page whose copies disagree, a NULL text and a gap.
+    rows = [(1, 2, "two"), (1, 1, "one"), (1, 2, "two"), (1, 4, None), (2, 1, "b"), (2, 1, "a")]
+    got = {r.doc_id: (r.text, r.pages) for r in assemble_documents(
+        spark.createDataFrame(rows, DOC_PAGES)).collect()}
+    assert got == {1: ("one\ntwo\n", 3), 2: ("a", 1)}
