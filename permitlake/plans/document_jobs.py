@@ -19,7 +19,7 @@ from permitlake.plans.common import files, job_warehouse, pages
 from permitlake.schemas import CAR_TABLE
 from permitlake.session import warehouse_root
 from permitlake.sources import files as file_src
-from permitlake.sources.tables import stream_table, table_path
+from permitlake.sources.tables import read_table, stream_table, table_path
 from permitlake.streaming import feed as streams
 
 _MODEL_COLUMNS = ["car_id", "doc_id", "band", "car_model", "category"]
@@ -147,8 +147,9 @@ def distinct_models_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_sequence_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: page gaps, repeats, NULL and blank pages."""
-    return docs.page_sequence_check(pages(spark, folder))
+    """Per document: page gaps, repeats, NULL and blank pages (the scan is not spread: the flags
+    are cheap and computed before any shuffle)."""
+    return docs.page_sequence_check(read_table(spark, folder, "doc_pages"))
 
 
 def documents_without_models(spark: SparkSession, folder: str) -> DataFrame:
