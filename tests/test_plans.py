@@ -51,3 +51,12 @@ def test_page_checks_do_not_shuffle_text(spark, capsys):
 def test_no_python_on_rows(spark, capsys, job):
     text = plan_text(job(spark, data_dir("sf0.01")), capsys)
     assert not any(node in text for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("job", [feed_jobs.response_status, feed_jobs.flatten_response_records,
+                                 feed_jobs.response_key_inventory, feed_jobs.record_field_types],
+                         ids=lambda f: f.__name__)
+def test_each_body_parsed_once(spark, capsys, job):
+    capsys.readouterr()
+    job(spark, data_dir("sf0.01")).explain()
+    assert capsys.readouterr().out.count("parseJson") == 1
