@@ -47,11 +47,12 @@ def repeated_bid_keys(spark: SparkSession, folder: str) -> DataFrame:
 def measure_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Per measure: NULL, unparsable and parsed counts among the wanted rounds."""
     wanted = bid_ops.wanted_class_rows(bids(spark, folder, parse=True))
+    # One projection computes each outcome once; the counts then compare plain columns.
+    outcomes = wanted.select(*[measure_outcome(m).alias(m) for m in MEASURES])
     aggs = []
     for m in MEASURES:
-        outcome = measure_outcome(m)
-        aggs += [F.count_if(outcome == o).alias(f"{m}__{o}") for o in ("null", "failed", "parsed")]
-    counts = wanted.agg(*aggs)
+        aggs += [F.count_if(F.col(m) == o).alias(f"{m}__{o}") for o in ("null", "failed", "parsed")]
+    counts = outcomes.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(m).alias("column_name"),
                               F.col(f"{m}__null").cast("long").alias("null_count"),
                               F.col(f"{m}__failed").cast("long").alias("failed_count"),
