@@ -1,0 +1,2 @@
+"""DataFrame -> DataFrame operators: bid cleaning, the star build, document parsing, dense
+numbering and quality checks."""
