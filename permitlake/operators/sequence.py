@@ -36,7 +36,7 @@ def exclusive_running_sum(df: DataFrame, order_cols: list[str], value_col: str,
 def two_level_running_sum(df: DataFrame, order_cols: list[str], value_col: str,
                           out_col: str, partitions: int | None = None) -> DataFrame:
     """The distributed form of ``exclusive_running_sum`` (see there)."""
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = materialize(df.repartitionByRange(n, *order_cols)
                          .withColumn("_part", F.spark_partition_id()))
     starts = (ranged.groupBy("_part").agg(F.sum(value_col).alias("_part_total"))

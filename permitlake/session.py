@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "permitlake.warehouse.dir"
@@ -19,18 +20,19 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder.
+    """The folder where saved intermediate results go.
 
-    Uses the folder the cluster names (``spark.checkpoint.dir`` or one already set on the
-    context); only when none is set, a folder under the warehouse root is used.
+    The folder the cluster names (``spark.checkpoint.dir``, or one already set on the context);
+    only when none is named, a folder under the warehouse root.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     named = spark.conf.get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(named or warehouse_root(spark) + "/_checkpoints")
-    return sc.getCheckpointDir()
+    if named:
+        return named
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except PySparkNotImplementedError:  # a session without a local context (Spark Connect)
+        current = None
+    return current or warehouse_root(spark) + "/_checkpoints"
 
 
 def materialize(df):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,10 +13,12 @@ def table_path(folder: str, name: str) -> str:
 def spread(df: DataFrame) -> DataFrame:
     """Spreads a scan that yields fewer partitions than the cluster has cores (one large file
     stored as a single row group) across all cores; a scan over many files is left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:  # a session without a local context (Spark Connect)
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread_scan: bool = False) -> DataFrame:
