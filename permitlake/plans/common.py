@@ -11,9 +11,10 @@ from permitlake.session import warehouse_root
 from permitlake.sources.tables import read_table
 
 
-def bids(spark: SparkSession, folder: str, parse: bool = False) -> DataFrame:
-    """Raw rounds; with ``parse`` (the job parses measures) a coarse scan is spread over the cores."""
-    return read_table(spark, folder, "bid_records", spread_scan=parse)
+def bids(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rounds. Measure parsing is cheap enough (mostly a character translate) that a coarse
+    scan is not worth a round-robin shuffle."""
+    return read_table(spark, folder, "bid_records")
 
 
 def pages(spark: SparkSession, folder: str) -> DataFrame:
