@@ -15,6 +15,7 @@ from permitlake.operators.star import (FACT_COLUMNS, build_bid_star as build_sta
                                        fact_for_load, fact_output)
 from permitlake.plans.common import bids, job_warehouse
 from permitlake.schemas import BID_RECORDS, CATEGORY_TABLE, DATE_TABLE, FACT_TABLE, MEASURES
+from permitlake.session import concurrently
 
 ROUND_KEY = ["month", "bidding_no", "vehicle_class"]
 
@@ -133,9 +134,9 @@ def build_bid_star(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder, stage=True)
     fact = star["fact"]
     wh = job_warehouse(spark, "build_bid_star", folder)
-    wh.replace(CATEGORY_TABLE, star["category_dim"])
-    wh.replace(DATE_TABLE, star["date_dim"])
-    wh.replace(FACT_TABLE, fact_for_load(fact, "pipeline"))
+    concurrently(lambda: wh.replace(CATEGORY_TABLE, star["category_dim"]),
+                 lambda: wh.replace(DATE_TABLE, star["date_dim"]),
+                 lambda: wh.replace(FACT_TABLE, fact_for_load(fact, "pipeline")))
     return fact_output(fact, "pipeline")
 
 
@@ -144,9 +145,9 @@ def build_bid_star_notebook(spark: SparkSession, folder: str) -> DataFrame:
     star = _star(spark, folder, "notebook", stage=True)
     fact = star["fact"]
     wh = job_warehouse(spark, "build_bid_star_notebook", folder)
-    wh.replace(CATEGORY_TABLE, star["category_dim"])
-    wh.replace(DATE_TABLE, star["date_dim"])
-    wh.replace(FACT_TABLE, fact_for_load(fact, "notebook"))
+    concurrently(lambda: wh.replace(CATEGORY_TABLE, star["category_dim"]),
+                 lambda: wh.replace(DATE_TABLE, star["date_dim"]),
+                 lambda: wh.replace(FACT_TABLE, fact_for_load(fact, "notebook")))
     return fact_output(fact, "notebook")
 
 

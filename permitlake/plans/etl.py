@@ -9,7 +9,7 @@ from permitlake.operators.bids import PIPELINE, check_profile
 from permitlake.operators.star import build_bid_star, fact_for_load
 from permitlake.plans.warehouse import Warehouse, load_star
 from permitlake.schemas import CAR_TABLE, CATEGORY_TABLE, DATE_TABLE, FACT_TABLE
-from permitlake.session import materialize
+from permitlake.session import concurrently, materialize
 from permitlake.sources import files as file_src
 from permitlake.sources import responses as feed
 
@@ -26,26 +26,31 @@ def build_star(bids: DataFrame, pages: DataFrame, profile: str = PIPELINE,
     so checking and loading the star never re-reads the raw inputs.
     """
     check_profile(profile)
-    bid_star = build_bid_star(bids, profile, stage=True)
-    cars = materialize(docs.car_reference(docs.car_entries(pages, profile, doc_col)))
+    bid_star, cars = concurrently(
+        lambda: build_bid_star(bids, profile, stage=True),
+        lambda: materialize(docs.car_reference(docs.car_entries(pages, profile, doc_col))))
     return {DATE_TABLE: bid_star["date_dim"], CATEGORY_TABLE: bid_star["category_dim"],
             CAR_TABLE: cars, FACT_TABLE: fact_for_load(bid_star["fact"], profile)}
 
 
 def staged_sources(responses: DataFrame, files: DataFrame, profile: str = PIPELINE):
-    """Parses both sources once and saves them with a reliable checkpoint.
+    """Parses both sources once and saves them as Parquet under the checkpoint folder.
 
     Returns (classified responses, raw bids, extracted pages). Raises ``EmptySourceError`` when no
     response gives a record or no file gives a page.
     """
-    classified = materialize(feed.classify(feed.parse_bodies(responses)).select(
-        "response_id", "source_path", "fetched_at", "landed_at", "http_status", "status",
-        "records"))
-    bids = materialize(feed.raw_bids(feed.explode_records(
-        classified, require_ok=(profile == PIPELINE))))
+    def stage_feed():
+        classified = materialize(feed.classify(feed.parse_bodies(responses)).select(
+            "response_id", "source_path", "fetched_at", "landed_at", "http_status", "status",
+            "records"))
+        return classified, materialize(feed.raw_bids(feed.explode_records(
+            classified, require_ok=(profile == PIPELINE))))
+
+    # The two sources are independent: they are parsed and saved side by side.
+    (classified, bids), pages = concurrently(
+        stage_feed, lambda: materialize(file_src.extract_pages(files)))
     if bids.isEmpty():
         raise EmptySourceError("no usable response with records; nothing written")
-    pages = materialize(file_src.extract_pages(files))
     if file_src.readable_pages(pages).isEmpty():
         raise EmptySourceError("no document file yielded a page; nothing written")
     return classified, bids, pages

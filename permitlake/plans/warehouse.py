@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from permitlake.operators.bids import PIPELINE
 from permitlake.operators.quality import star_constraint_report
-from permitlake.schemas import STAR_TABLES
-from permitlake.session import materialize
+from permitlake.schemas import FACT_TABLE, STAR_TABLES
+from permitlake.session import concurrently, materialize
 
 
 class StarCheckError(RuntimeError):
@@ -107,7 +107,7 @@ def check_star(star: dict[str, DataFrame], profile: str = PIPELINE) -> list[tupl
 
 def load_star(star: dict[str, DataFrame], warehouse: Warehouse, profile: str = PIPELINE,
               stage: bool = True) -> DataFrame:
-    """Checks the star, then replaces the four tables, dimensions before the fact.
+    """Checks the star, then replaces the four tables: the dimensions (side by side), then the fact.
 
     With ``stage`` each table is saved first so the checks and the write read the same rows
     without recomputing them; pass ``stage=False`` when the tables are already saved or cheap and
@@ -115,10 +115,15 @@ def load_star(star: dict[str, DataFrame], warehouse: Warehouse, profile: str = P
     ``StarCheckError`` is raised. Loading twice leaves the same tables as loading once.
     Returns (table_name, row_count) counted back from the warehouse.
     """
-    saved = {name: materialize(star[name]) if stage else star[name] for name in STAR_TABLES}
+    if stage:
+        saved = dict(zip(STAR_TABLES, concurrently(
+            *[lambda name=name: materialize(star[name]) for name in STAR_TABLES])))
+    else:
+        saved = {name: star[name] for name in STAR_TABLES}
     failures = check_star(saved, profile)
     if failures:
         raise StarCheckError(f"star checks failed, nothing written: {failures}")
-    for name in STAR_TABLES:
-        warehouse.replace(name, saved[name])
+    dimensions = [name for name in STAR_TABLES if name != FACT_TABLE]
+    concurrently(*[lambda name=name: warehouse.replace(name, saved[name]) for name in dimensions])
+    warehouse.replace(FACT_TABLE, saved[FACT_TABLE])
     return reduce(DataFrame.unionByName, [warehouse.row_count(name) for name in STAR_TABLES])

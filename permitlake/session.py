@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
@@ -47,3 +48,16 @@ def materialize(df):
     path = f"{checkpoint_dir(spark).rstrip('/')}/stage-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def concurrently(*steps):
+    """Runs independent Spark actions from separate threads and returns their results in order.
+
+    Spark schedules jobs from different threads side by side, so small jobs that each leave cores
+    idle finish together instead of one after another. An exception in any step is raised here.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
