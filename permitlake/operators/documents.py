@@ -117,8 +117,10 @@ def extract_models(docs: DataFrame, doc_col: str = "doc_id", strip_band: bool =
     parsed = materialize(docs.select(
         doc_col, models_of(entries_of(sections_of(F.col("text"))), strip_band).alias("models")))
     counts = parsed.select(doc_col, F.size("models").alias("n"))
-    offsets = exclusive_running_sum(counts, [doc_col], "n", "offset").select(doc_col, "offset")
-    if counts.count() <= BROADCAST_ROWS:
+    documents = counts.count()
+    offsets = exclusive_running_sum(counts, [doc_col], "n", "offset",
+                                    rows=documents).select(doc_col, "offset")
+    if documents <= BROADCAST_ROWS:
         # One row per document, at most BROADCAST_ROWS of them: small enough to broadcast.
         offsets = F.broadcast(offsets)
     numbered = parsed.join(offsets, doc_col)

@@ -17,7 +17,8 @@ BROADCAST_ROWS = 100_000
 
 
 def exclusive_running_sum(df: DataFrame, order_cols: list[str], value_col: str,
-                          out_col: str, partitions: int | None = None) -> DataFrame:
+                          out_col: str, partitions: int | None = None,
+                          rows: int | None = None) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over all rows that sort before this row.
 
     ``df`` should be cheap to count (saved rows). Up to ``SINGLE_TASK_SCAN_ROWS`` rows one ordered
@@ -25,8 +26,9 @@ def exclusive_running_sum(df: DataFrame, order_cols: list[str], value_col: str,
     ``order_cols``, each partition's total is computed, the (few) totals are scanned in partition
     order, and each row adds the running sum inside its own partition. The range assignment is
     saved once so both levels see the same partitions. ``order_cols`` must identify rows uniquely.
+    ``rows`` is the row count of ``df`` when the caller already knows it.
     """
-    if df.count() <= SINGLE_TASK_SCAN_ROWS:
+    if (df.count() if rows is None else rows) <= SINGLE_TASK_SCAN_ROWS:
         before = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0))
                              .cast("long"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from permitlake.operators import documents as docs
 from permitlake.operators.bids import PIPELINE, check_profile
@@ -70,6 +71,8 @@ def full_refresh(responses: DataFrame, files: DataFrame, warehouse: Warehouse,
                       doc_col="path")
     counts = load_star(star, warehouse, profile, stage=False)
     if rejects is not None:
-        rejects.replace("rejected_responses", feed.rejected_responses(classified))
-        rejects.replace("unreadable_files", pages.filter("error IS NOT NULL").select("path", "error"))
+        concurrently(
+            lambda: rejects.replace("rejected_responses", feed.rejected_responses(classified)),
+            lambda: rejects.replace("unreadable_files",
+                                    pages.filter(F.col("error").isNotNull()).select("path", "error")))
     return counts
