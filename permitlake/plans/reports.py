@@ -2,7 +2,9 @@
 
 Every report averages the monthly means, so each month weighs the same however many rounds it
 had. Ranks use the unrounded mean; outputs are rounded to two decimals, halves away from zero.
-The dimensions are small and fixed in size, so they are broadcast.
+The dimensions are small (one row per category, one per month), so they are broadcast. A report
+given no date dimension takes year, month and quarter from the fact itself (see
+``with_calendar``), which saves a join and lets the fact be built in the same scan.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from permitlake.functions import month_of, quarter_of, year_of
 from permitlake.schemas import WANTED_CLASSES
 
 _MEAN = "_mean"
@@ -28,6 +31,13 @@ def _with_dims(fact: DataFrame, date_dim: DataFrame | None, category_dim: DataFr
     return joined
 
 
+def with_calendar(fact: DataFrame, month_col: str = "month_text") -> DataFrame:
+    """The fact with the year, month and quarter of its 'YYYY-MM' month text, exactly the values
+    the date dimension derives from the same months."""
+    return fact.select("*", year_of(month_col).alias("year"), month_of(month_col).alias("month"),
+                       quarter_of(month_of(month_col)).alias("quarter"))
+
+
 def premium_by_category(fact: DataFrame, category_dim: DataFrame) -> DataFrame:
     """(category_code, average_monthly_premium, sort_position), cheapest first."""
     means = (_with_dims(fact, None, category_dim).groupBy("category_code")
@@ -38,7 +48,8 @@ def premium_by_category(fact: DataFrame, category_dim: DataFrame) -> DataFrame:
                         F.row_number().over(order).cast("int").alias("sort_position"))
 
 
-def premium_by_quarter(fact: DataFrame, date_dim: DataFrame, category_dim: DataFrame) -> DataFrame:
+def premium_by_quarter(fact: DataFrame, date_dim: DataFrame | None,
+                       category_dim: DataFrame) -> DataFrame:
     """(category_code, quarter, average_premium), years pooled."""
     return (_with_dims(fact, date_dim, category_dim).groupBy("category_code", "quarter")
             .agg(F.avg("average_premium_monthly").alias(_MEAN))
@@ -46,7 +57,8 @@ def premium_by_quarter(fact: DataFrame, date_dim: DataFrame, category_dim: DataF
                     _rounded().alias("average_premium")))
 
 
-def premium_by_year(fact: DataFrame, date_dim: DataFrame, category_dim: DataFrame) -> DataFrame:
+def premium_by_year(fact: DataFrame, date_dim: DataFrame | None,
+                    category_dim: DataFrame) -> DataFrame:
     """(category_code, year, months, average_premium)."""
     return (_with_dims(fact, date_dim, category_dim).groupBy("category_code", "year")
             .agg(F.count(F.lit(1)).alias("months"),
@@ -55,7 +67,7 @@ def premium_by_year(fact: DataFrame, date_dim: DataFrame, category_dim: DataFram
                     _rounded().alias("average_premium")))
 
 
-def top_category_by_year(fact: DataFrame, date_dim: DataFrame,
+def top_category_by_year(fact: DataFrame, date_dim: DataFrame | None,
                          category_dim: DataFrame) -> DataFrame:
     """(year, category_code, average_premium) of the highest mean per year; ties kept."""
     means = (_with_dims(fact, date_dim, category_dim).groupBy("year", "category_code")
@@ -66,7 +78,8 @@ def top_category_by_year(fact: DataFrame, date_dim: DataFrame,
             .select(F.col("year").cast("int"), "category_code", _rounded().alias("average_premium")))
 
 
-def cheapest_month(fact: DataFrame, date_dim: DataFrame, category_dim: DataFrame) -> DataFrame:
+def cheapest_month(fact: DataFrame, date_dim: DataFrame | None,
+                   category_dim: DataFrame) -> DataFrame:
     """(category_code, month, average_premium) of the lowest calendar-month mean; ties kept."""
     means = (_with_dims(fact, date_dim, category_dim).groupBy("category_code", "month")
              .agg(F.avg("average_premium_monthly").alias(_MEAN)))
@@ -76,7 +89,7 @@ def cheapest_month(fact: DataFrame, date_dim: DataFrame, category_dim: DataFrame
             .select("category_code", F.col("month").cast("int"), _rounded().alias("average_premium")))
 
 
-def monthly_premium_series(fact: DataFrame, date_dim: DataFrame,
+def monthly_premium_series(fact: DataFrame, date_dim: DataFrame | None,
                            category_dim: DataFrame) -> DataFrame:
     """Each fact row with its calendar parts and category code."""
     return _with_dims(fact, date_dim, category_dim).select(
@@ -84,11 +97,12 @@ def monthly_premium_series(fact: DataFrame, date_dim: DataFrame,
         "bids_success_monthly", "bids_received_monthly", "average_premium_monthly")
 
 
-def missing_fact_months(fact: DataFrame, date_dim: DataFrame, category_dim: DataFrame,
+def missing_fact_months(fact: DataFrame, date_dim: DataFrame | None, category_dim: DataFrame,
                         codes: list[str] | None = None) -> DataFrame:
     """(category_code, date_id) for every calendar month between the first and last date_id
     without a fact row for that category."""
-    bounds = date_dim.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
+    months = date_dim if date_dim is not None else fact
+    bounds = months.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
 
     def first_day(c):
         return F.make_date(F.floor(F.col(c) / 100).cast("int"), F.pmod(F.col(c), F.lit(100)), F.lit(1))
@@ -165,7 +179,8 @@ def premium_gap_by_month(fact: DataFrame, category_dim: DataFrame) -> DataFrame:
                        (F.col("`Category B`") - F.col("`Category A`")).alias("gap_b_minus_a"))
 
 
-def quota_by_year(fact: DataFrame, date_dim: DataFrame, category_dim: DataFrame) -> DataFrame:
+def quota_by_year(fact: DataFrame, date_dim: DataFrame | None,
+                  category_dim: DataFrame) -> DataFrame:
     """(category_code, year, months, quota, bids_received, bids_success, subscription_ratio):
     permits offered and bids per category and year, with bids received per permit offered."""
     totals = (_with_dims(fact, date_dim, category_dim).groupBy("category_code", "year")

@@ -71,10 +71,21 @@ def etl_full_refresh_notebook(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report_inputs(spark, folder, with_dates=True):
-    """Fact, date and category dimension; the fact is saved first when the dates are needed too,
-    so the raw rounds are scanned once."""
-    star = build_bid_star(bids(spark, folder), stage=with_dates)
-    return star["fact"], star["date_dim"], star["category_dim"]
+    """Fact and category dimension for the reports. With ``with_dates`` the fact carries its own
+    year, month and quarter (the values the date dimension holds), so the raw rounds are scanned
+    once and no date join is needed; the date dimension slot is then None."""
+    star = build_bid_star(bids(spark, folder))
+    fact = reports.with_calendar(star["fact"]) if with_dates else star["fact"]
+    return fact, None, star["category_dim"]
+
+
+def _loaded_with_calendar(fact: DataFrame) -> DataFrame:
+    """A calendar-carrying fact with its sums truncated to whole numbers (as loaded under the
+    pipeline rules) and the premium mean as DOUBLE, in one projection."""
+    sums = ["monthly_quota", "bids_success_monthly", "bids_received_monthly"]
+    return fact.select("fact_id", "date_id", "category_id",
+                       *[F.col(c).cast("bigint").alias(c) for c in sums],
+                       F.col("average_premium_monthly").cast("double"), "year", "month", "quarter")
 
 
 def premium_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,9 +117,7 @@ def cheapest_month(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_premium_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each monthly fact row with its calendar parts and category code."""
     fact, dates, cats = _report_inputs(spark, folder)
-    loaded = fact_for_load(fact).withColumn(
-        "average_premium_monthly", F.col("average_premium_monthly").cast("double"))
-    return reports.monthly_premium_series(loaded, dates, cats)
+    return reports.monthly_premium_series(_loaded_with_calendar(fact), dates, cats)
 
 
 def missing_fact_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,4 +169,4 @@ def premium_gap_by_month(spark: SparkSession, folder: str) -> DataFrame:
 def quota_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Permits offered and bids per category and year."""
     fact, dates, cats = _report_inputs(spark, folder)
-    return reports.quota_by_year(fact_for_load(fact), dates, cats)
+    return reports.quota_by_year(_loaded_with_calendar(fact), dates, cats)
