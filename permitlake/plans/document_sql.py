@@ -16,3 +16,11 @@ PAGE_SEQUENCE_CHECK_SQL = (
     "greatest(max(page_no) - count(*) FILTER (WHERE page_no >= 1), 0) AS missing_pages, "
     "sum(n) - count(*) AS repeated_rows, count(*) FILTER (WHERE is_null) AS null_pages, "
     "count(*) FILTER (WHERE is_blank) AS blank_pages FROM per_page GROUP BY doc_id")
+
+DOCUMENT_INVENTORY_SQL = (
+    "SELECT path, length, modification_time, "
+    "CASE WHEN octet_length(content) = 0 THEN 'empty' "
+    "WHEN try(decode(content)) IS NULL THEN 'not_utf8' ELSE 'ok' END AS status, "
+    "CASE WHEN octet_length(content) > 0 AND try(decode(content)) IS NOT NULL "
+    "THEN CAST(length(try(decode(content))) - length(replace(try(decode(content)), chr(12), '')) + 1 "
+    "AS INTEGER) END AS pages FROM doc_files")
