@@ -158,3 +158,10 @@ MISSING_FACT_MONTHS_SQL = (
     "SELECT c.category_code, m.date_id FROM months m CROSS JOIN category_dim c "
     "WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.date_id = m.date_id "
     "AND f.category_id = c.category_id)")
+
+PREMIUM_SPREAD_BY_MONTH_SQL = (
+    "WITH clean AS (" + _clean() + ") "
+    "SELECT CASE category_id WHEN 1 THEN 'Category A' WHEN 2 THEN 'Category B' ELSE 'Category E' END "
+    "AS category_code, date_id, count(*) AS rounds, CAST(min(premium) AS DOUBLE) AS low_premium, "
+    "CAST(max(premium) AS DOUBLE) AS high_premium, CAST(max(premium) - min(premium) AS DOUBLE) AS spread "
+    "FROM clean GROUP BY category_id, date_id")

@@ -192,3 +192,17 @@ def quota_by_year(fact: DataFrame, date_dim: DataFrame | None,
                          "bids_received", "bids_success",
                          F.when(F.col("quota") != 0, F.col("bids_received") / F.col("quota"))
                          .cast("double").alias("subscription_ratio"))
+
+
+def premium_spread_by_month(clean: DataFrame, category_dim: DataFrame) -> DataFrame:
+    """(category_code, date_id, rounds, low_premium, high_premium, spread): how far round premiums
+    ranged within each category and month, from the cleaned rounds (repeats included). Partial
+    aggregation keeps a busy month to one row per task before the shuffle."""
+    return (clean.groupBy("category_id", "date_id")
+            .agg(F.count(F.lit(1)).cast("long").alias("rounds"),
+                 F.min("premium").alias("low"), F.max("premium").alias("high"))
+            .join(F.broadcast(category_dim.select("category_id", "category_code")), "category_id")
+            .select("category_code", "date_id", "rounds",
+                    F.col("low").cast("double").alias("low_premium"),
+                    F.col("high").cast("double").alias("high_premium"),
+                    (F.col("high") - F.col("low")).cast("double").alias("spread")))

@@ -170,3 +170,9 @@ def quota_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Permits offered and bids per category and year."""
     fact, dates, cats = _report_inputs(spark, folder)
     return reports.quota_by_year(_loaded_with_calendar(fact), dates, cats)
+
+
+def premium_spread_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest, highest and spread of round premiums per category and month."""
+    return reports.premium_spread_by_month(bid_ops.clean_rounds(bids(spark, folder)),
+                                           category_dim(spark))
