@@ -122,3 +122,15 @@ def test_measure_parsing_matches_plain_python(spark, values):
                 continue  # beyond the decimal type: the parser gives NULL or rounds to 8 places
             assert (parsed is None and e is None) or (parsed is not None and e is not None
                                                       and parsed == e), (v, thousands, parsed, e)
+
+
+@SETTINGS
+@given(texts=st.lists(st.text(alphabet="ab,() \n\u0001\u0002\u0003", max_size=20), min_size=1,
+                      max_size=40))
+def test_entry_splitting_matches_plain_python(spark, texts):
+    from pyspark.sql import functions as F
+
+    from permitlake.functions import split_entries
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.p for r in df.select(split_entries(F.col("t")).alias("p")).collect()]
+    assert got == [brute.split_entries(t) for t in texts]
