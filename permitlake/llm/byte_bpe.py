@@ -21,7 +21,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_START = re.compile(r" (?=\S)")
 #: Most words whose encodings a worker keeps.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 300_000
 
 
 class Ranks:
@@ -64,7 +64,7 @@ class Ranks:
         else:
             stable = not any(self.of.get(a + b, math.inf) < taken_a and self.of[a + b] <= taken_b
                              for a, taken_a in self.edge(before, 1) for b, taken_b in self.edge(token, 0))
-        if len(self.known) > 4 * KEPT_PIECES:
+        if len(self.known) > 2 * KEPT_PIECES:
             self.known.clear()
         self.known[before, token] = stable
         return stable

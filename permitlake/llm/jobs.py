@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from permitlake.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from permitlake.llm.exact_dedup import mark_exact_duplicates
 
+from permitlake.llm.toxicity import train_toxicity, with_toxicity
+
+#: Documents of this score or more are rejected as toxic.
+TOXIC = 0.7
+
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the copy that stands for it, white space aside."""
@@ -21,3 +26,12 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return decode_ids(encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a model that never sees the held-out third of the labels."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
+    return with_toxicity(docs.select("doc_id", "text"), model, "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
