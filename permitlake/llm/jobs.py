@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from permitlake.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from permitlake.llm.exact_dedup import mark_exact_duplicates
 
+from permitlake.llm.mixing import taken_words
+from permitlake.llm.neighbours import nearest
+from permitlake.llm.suffix_tree import score_texts
 from permitlake.llm.toxicity import train_toxicity, with_toxicity
+from permitlake.llm.url_filter import judge_pages
 
 #: Documents of this score or more are rejected as toxic.
 TOXIC = 0.7
@@ -35,3 +39,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
     return with_toxicity(docs.select("doc_id", "text"), model, "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each crawled page may be used, by its URL and its aliases."""
+    return judge_pages(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document enter a mix of all sources."""
+    return taken_words(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is for a language model that has not seen a held-out seventh."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Numbers the rows of a table scan. A second scan of the same table gives the same numbers, so the
-#: frame must be read straight from storage (or saved first), not computed by a shuffle.
-ROW_NO = F.monotonically_increasing_id().alias("row_no")
+def row_no() -> Column:
+    """Numbers the rows of a table scan. A second scan of the same table gives the same numbers, so
+    the frame must be read straight from storage (or saved first), not computed by a shuffle."""
+    return F.monotonically_increasing_id().alias("row_no")
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose numbers ``dropped`` lists in its column row_no. The columns of
     ``docs`` stay as they are, whatever their names."""
-    whole = docs.select(ROW_NO, F.struct("*").alias("doc"))
+    whole = docs.select(row_no(), F.struct("*").alias("doc"))
     return whole.join(dropped.select("row_no"), "row_no", "left_anti").select("doc.*")
