@@ -10,6 +10,7 @@ from permitlake.llm.exact_dedup import mark_exact_duplicates
 
 from permitlake.llm.mixing import taken_words
 from permitlake.llm.neighbours import nearest
+from permitlake.llm.shingle_join import near_duplicates
 from permitlake.llm.suffix_tree import score_texts
 from permitlake.llm.toxicity import train_toxicity, with_toxicity
 from permitlake.llm.url_filter import judge_pages
@@ -62,3 +63,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the group of near copies it belongs to."""
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).select(
+        "doc_id", "n_shingles", "component_id")

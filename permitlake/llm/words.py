@@ -51,8 +51,8 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text",
-                limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cuts a batch into runs of whole rows of about ``limit`` bytes of text.
+                limit: int = SLICE_BYTES, rows: int = 20_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cuts a batch into runs of at most ``rows`` whole rows with about ``limit`` bytes of text.
 
     Yields first row, row after the last, the UTF-8 bytes and each row's offset in them. NULL texts
     count as empty; a row longer than the limit makes a slice of its own.
@@ -66,6 +66,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        last = min(last, first + rows)
         yield first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
 
