@@ -10,6 +10,8 @@ from permitlake.llm.exact_dedup import mark_exact_duplicates
 
 from permitlake.llm.mixing import taken_words
 from permitlake.llm.neighbours import nearest
+from permitlake.llm.personal_data import KINDS, find_identifiers
+from permitlake.llm.repeats import without_repeats
 from permitlake.llm.shingle_join import near_duplicates
 from permitlake.llm.suffix_tree import score_texts
 from permitlake.llm.toxicity import train_toxicity, with_toxicity
@@ -69,3 +71,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the group of near copies it belongs to."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet")).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal identifiers in each document: counts of the known forms, and where all of them are."""
+    found = find_identifiers(spark.read.parquet(f"{folder}/documents.parquet"))
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as long) n_{kind}") for kind in KINDS]
+    listed = [F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",") for c in ("base", "spans")]
+    return found.select("doc_id", *counts, F.sha2(listed[0], 256).alias("base_sha256"), listed[1].alias("spans"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's word count, words in passages that occur elsewhere, and a digest of the rest."""
+    return without_repeats(spark.read.parquet(f"{folder}/documents.parquet")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
