@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitlake.llm.components import connected_components
@@ -17,8 +19,8 @@ from permitlake.session import materialize
 WORDS = 5
 #: Documents link when PART * intersection >= SHARE * union.
 SHARE, PART = 75, 100
-#: A segment that more documents than this have in common is left out wherever the others suffice.
-LIGHT = 16
+#: Times that documents are compared with pivots before all remaining pairs are.
+TURNS = 4
 SINGLES = 63
 
 
@@ -140,15 +142,29 @@ def _hashes(batches):
         yield pa.RecordBatch.from_arrays([ids, pa.array([hashes[a:b].tobytes() for a, b in zip(rows, rows[1:])], pa.binary())], ["row_no", "hashes"])
 
 
-def _linked(batches):
-    """Keeps the pairs whose sets really overlap enough."""
-    for batch in batches:
-        keep = []
-        for a, b in zip(batch.column(2), batch.column(3)):
-            a, b = np.frombuffer(a.as_py(), "<u8"), np.frombuffer(b.as_py(), "<u8")
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(PART * both >= SHARE * (len(a) + len(b) - both))
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+def _linked(table: pa.Table) -> pa.Table:
+    """Keeps the pairs of one block whose sets really overlap enough."""
+    is_set = table["b"].is_null()
+    sets = table.filter(is_set)
+    hashes = {row: np.frombuffer(x.as_py(), "<u8") for row, x in zip(sets["a"].to_pylist(), sets["hashes"])}
+    pairs, keep = table.filter(pa.compute.invert(is_set)).select(["a", "b"]), []
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+        a, b = hashes[a], hashes[b]
+        both = len(np.intersect1d(a, b, assume_unique=True))
+        keep.append(PART * both >= SHARE * (len(a) + len(b) - both))
+    return pairs.filter(pa.array(keep, pa.bool_()))
+
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that link. Pairs are dealt into blocks by both their ends, and a set goes once
+    to each block that needs it, not once for each of its pairs."""
+    side = math.isqrt(4 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
+    spots = [F.pmod(F.xxhash64(end), F.lit(side)) for end in ("a", "b")]
+    dealt = materialize(pairs.withColumn("block", (spots[0] * side + spots[1]).cast("int")))
+    needed = dealt.select("block", F.explode(F.array("a", "b")).alias("row_no")).distinct()
+    rows = dealt.select("block", "a", "b", F.lit(None).cast("binary").alias("hashes")).union(
+        needed.join(sets, "row_no").select("block", "row_no", F.lit(None).cast("long"), "hashes"))
+    return materialize(rows.groupBy("block").applyInArrow(_linked, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -156,9 +172,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     First every segment signature of every document is compared by hash alone, packed; documents that
     share too few segments for any partner are done. Of the others, equal sets stand for each other.
-    The rest are checked exactly: each against the document it shares most segments with, and then,
-    across the groups so found, all pairs that share enough segments. Segments that many documents
-    have (a common passage) only make pairs of documents that have too few other ones.
+    The rest are checked exactly: first each against few pivots, so that large groups come together in
+    steps that grow with their size and not its square, then all pairs across the groups so found
+    that may still link.
 
     Returns one row for each row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id of
     the group, the row's own included) and row_no. A text without words links with nothing.
@@ -179,15 +195,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     cut = materialize(texts.mapInArrow(_signatures, "row_no long, level int, signature long, need int"))
     sets = materialize(texts.mapInArrow(_hashes, "row_no long, hashes binary"))
 
-    def linked(pairs):
-        return materialize(pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b").select(
-            "a", "b", "one", "other").mapInArrow(_linked, "a long, b long"))
-
-    least = cut.groupBy("signature").agg(F.min("row_no").alias("b"), F.count("*").alias("k")).where("k > 1")
-    nearest = (cut.join(least, "signature").where("row_no <> b").groupBy("row_no", "b").count()
-               .groupBy("row_no").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-    links = linked(nearest.select(F.col("row_no").alias("a"), "b"))
-    links = links.union(linked(_across(cut, connected_components(links))))
+    sizes = cut.groupBy("signature").agg(F.count("*").alias("k")).where("k > 1")
+    common = materialize(cut.join(sizes, "signature"))
+    central = common.groupBy("row_no").agg(F.sum("k").alias("weight"))
+    links, groups = None, None
+    for turn in range(TURNS):
+        found = linked_pairs(_to_pivots(_grouped(common, groups), central, turn), sets)
+        if turn and found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+    links = links.union(linked_pairs(_across(cut, _grouped(common, groups)), sets))
     groups = connected_components(links)
     member = about.join(copies, "row_no", "left").join(groups.toDF("same", "component"), "same", "left").select(
         "row_no", "n", F.coalesce("component", "same", "row_no").alias("component"))
@@ -197,19 +215,46 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("n").alias("n_shingles"), "component_id", "row_no", (F.col("row_no") == F.col("first_row")).alias("kept"))
 
 
-def _across(cut: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of documents of different groups that share enough segments to link."""
-    cut = cut.join(groups.toDF("row_no", "component"), "row_no", "left").withColumn(
+def _grouped(common: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The segments that documents of different groups share, each with its document's group."""
+    if groups is None:
+        return common.withColumn("component", F.col("row_no"))
+    named = common.join(groups.toDF("row_no", "component"), "row_no", "left").withColumn(
         "component", F.coalesce("component", "row_no"))
-    mixed = cut.groupBy("signature").agg(F.count("*").alias("k"), F.min("component").alias("low"), F.max("component").alias("high"))
-    mixed = materialize(cut.join(mixed.where("low < high").select("signature", "k"), "signature"))
-    heavy = mixed.groupBy("row_no", "level").agg(F.count_if(F.col("k") > LIGHT).alias("heavy"))
-    sides = materialize(mixed.join(heavy, ["row_no", "level"]).where((F.col("k") <= LIGHT) | (F.col("heavy") >= F.col("need")))
-                        .select("signature", "level", "row_no", "component", (F.col("need") - F.col("heavy")).alias("light_need")))
-    other = sides.select("signature", F.col("row_no").alias("b"), F.col("component").alias("c"), F.col("light_need").alias("d"))
-    return (sides.join(other, "signature").where("component < c").groupBy(F.col("row_no").alias("a"), "b", "level")
-            .agg(F.count("*").alias("n"), F.max("light_need").alias("x"), F.max("d").alias("y"))
-            .where("n >= x and n >= y").select("a", "b").distinct())
+    mixed = named.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return materialize(named.join(mixed.where("low < high").select("signature"), "signature"))
+
+
+def _to_pivots(mixed: DataFrame, central: DataFrame, turn: int) -> DataFrame:
+    """One pair for each document at most: with the pivot of another group that it shares most with.
+
+    A segment's pivot is first the document that shares most with all others (the origin of many
+    copies, as a rule), in later turns one by chance.
+    """
+    order = F.col("weight") if turn == 0 else F.xxhash64("row_no", F.lit(turn))
+    pivots = mixed.join(central, "row_no").groupBy("signature").agg(
+        F.max(F.struct(order.alias("order"), F.col("row_no").alias("b"), F.col("component").alias("c"))).alias("pivot"))
+    return (mixed.join(pivots, "signature").where("component <> pivot.c").groupBy("row_no", "pivot.b").count()
+            .groupBy("row_no").agg(F.max_by("b", F.struct("count", "b")).alias("b")).withColumnRenamed("row_no", "a"))
+
+
+def _across(cut: DataFrame, mixed: DataFrame) -> DataFrame:
+    """All pairs of documents of different groups that may link.
+
+    A document may differ from a partner in so many segments; one more than that are allotted to it,
+    and any two that link have one of them in common. Those that cost least come first: segments that
+    no other group has, then those that the fewest documents have. A passage that many documents
+    share is so left out unless a document has little else.
+    """
+    costly = mixed.groupBy("row_no", "level").agg(F.count("*").alias("costly"))
+    needs = cut.select("row_no", "level", "need").distinct()
+    left = needs.join(costly, ["row_no", "level"]).select(
+        "row_no", "level", (F.col("costly") - F.col("need") + 1).alias("left")).where("left > 0")
+    rank = F.row_number().over(Window.partitionBy("row_no", "level").orderBy("k", "signature"))
+    sides = materialize(mixed.join(left, ["row_no", "level"]).withColumn("rank", rank).where("rank <= left")
+                        .select("signature", F.col("row_no").alias("a"), F.col("component").alias("c")))
+    other = sides.toDF("signature", "b", "d")
+    return sides.join(other, "signature").where("c < d").select("a", "b").distinct()
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
