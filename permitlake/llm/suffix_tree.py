@@ -22,7 +22,7 @@ COMMON_WORDS = 1 << 19
 CONTEXT_SHARE, NEXT_SHARE, ENTRY_SHARE = 2e-4, 2e-5, 5e-6
 DISCOUNT = 0.75
 _END = np.uint64(0x5EED0FE4D)
-MERGE_AT = 3_000_000
+MERGE_AT = 1_500_000
 
 
 @dataclass
@@ -46,10 +46,10 @@ class SuffixTree:
         score = start.copy()
         for depth, ((contexts, rest), (entries, odds)) in enumerate(zip(self.contexts, self.entries), 1):
             at = grams.deep(depth)
-            place, hit = look_up(contexts, grams.hashes(at - depth, at))
+            place, hit = look_up(contexts, grams.runs(at - depth, depth))
             at = at[hit]
             score[at] += rest[place[hit]]
-            place, hit = look_up(entries, grams.hashes(at - depth, at + 1))
+            place, hit = look_up(entries, grams.runs(at - depth, depth + 1))
             score[at[hit]] = odds[place[hit]]
         return score
 
@@ -67,8 +67,9 @@ class Grams:
         """Tokens with at least ``depth`` words before them in their row."""
         return np.flatnonzero(self.place >= depth)
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return run_hashes(self.tokens, starts, ends)
+    def runs(self, starts: np.ndarray, size: int) -> np.ndarray:
+        """Hashes of the runs of ``size`` words from each start; a single word's is its own."""
+        return self.tokens[starts] if size == 1 else run_hashes(self.tokens, starts, starts + size)
 
 
 def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,11 +141,11 @@ def grow_tree(docs: DataFrame, depth: int = DEPTH) -> tuple[SuffixTree, DataFram
                         grams = Grams(data, offsets)
                         at = grams.deep(level)
                         at = at[look_up(following, grams.tokens[at])[1]]
-                        before = grams.hashes(at - level, at)
+                        before = grams.runs(at - level, level)
                         hit = look_up(contexts, before)[1]
                         at = at[hit]
-                        yield np.stack([grams.hashes(at - level, at + 1), before[hit], grams.hashes(
-                            at - level + 1, at + 1) if level > 1 else grams.tokens[at]], 1)
+                        yield np.stack([grams.runs(at - level, level + 1), before[hit],
+                                        grams.runs(at - level + 1, level)], 1)
             yield from _summed(found())
 
         level_counts = (texts.mapInArrow(count_next, "key long, context long, parent long, n long")
