@@ -52,11 +52,15 @@ def primary_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def foreign_key_violations(child: DataFrame, parent: DataFrame, child_key: str,
                            parent_key: str | None = None) -> DataFrame:
-    """One count: child rows whose non-NULL key has no parent row (an anti join)."""
+    """One count: child rows whose non-NULL key has no parent row (an anti join).
+
+    Parents are the star's dimensions, a few categories and one row for each month, so their keys are
+    broadcast and no child row is shuffled onto the few keys it has.
+    """
     parent_key = parent_key or child_key
     keys = parent.select(F.col(parent_key).alias(child_key)).distinct()
     orphans = child.select(child_key).filter(F.col(child_key).isNotNull()).join(
-        keys, child_key, "left_anti")
+        F.broadcast(keys), child_key, "left_anti")
     return orphans.agg(F.count(F.lit(1)).cast("long").alias("violations"))
 
 

@@ -20,9 +20,17 @@ _OBJECT = "map<string,variant>"
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Adds ``doc``: the body as a VARIANT when it is one complete JSON object, else NULL."""
-    doc = F.when(starts_as_object("body"), parse_json_text("body"))
-    return responses.withColumn("doc", doc)
+    """Adds ``doc``: the body as a VARIANT when it is one complete JSON object, else NULL.
+
+    The parser stops after one value, so the body is parsed as the first of two array elements:
+    whatever follows the object then breaks the array or adds to it. An object that repeats a key is
+    not accepted.
+    """
+    framed = F.when(starts_as_object("body"),
+                    parse_json_text(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]'))))
+    whole = (get_path("_framed", "$[1]", "string") == "end") & get_path("_framed", "$[2]").isNull()
+    return (responses.withColumn("_framed", framed)
+            .withColumn("doc", F.when(whole, get_path("_framed", "$[0]"))).drop("_framed"))
 
 
 def classify(parsed: DataFrame) -> DataFrame:

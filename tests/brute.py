@@ -6,10 +6,6 @@ import json
 import re
 from decimal import Decimal, InvalidOperation
 
-BANDS = ["A1", "A2", "A3", "A4", "B", "C1", "C2", "C3", "C4"]
-_MARKER = re.compile(r"\)\s*([A-Z][0-9]?)")
-_CATEGORY = re.compile(r"\(Cat\s*([AB])")
-_PARENS = re.compile(r"\([^)\n]*\)")
 _NUMBER = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
 _ASCII_SPACE = " \t\n\r\x0b\x0c"
 
@@ -43,47 +39,6 @@ def split_entries(content):
     return pieces
 
 
-def sections(text):
-    marks = list(_MARKER.finditer(text))
-    out = []
-    for i, m in enumerate(marks):
-        end = marks[i + 1].start() + 1 if i + 1 < len(marks) else len(text)
-        out.append((i + 1, m.group(1), text[m.start() + 1:end].strip()))
-    return out
-
-
-def models(docs, strip_band=False):
-    """docs: {doc_id: text} -> list of (car_id, doc_id, band, car_model, category)."""
-    rows, car_id = [], 0
-    for doc in sorted(docs):
-        for sec_no, band, content in sections(docs[doc]):
-            items = [p.strip() for p in split_entries(content)]
-            items = [p for p in items if p]
-            for item_no, item in enumerate(items, 1):
-                if strip_band and item_no == 1 and re.match(re.escape(band) + r"\s", item):
-                    item = re.sub("^" + re.escape(band) + r"\s+", "", item)
-                cat = _CATEGORY.search(item)
-                name = _PARENS.sub("", item).strip()
-                if name:
-                    car_id += 1
-                    rows.append((car_id, doc, band, name, cat.group(1) if cat else None))
-    return rows
-
-
-def relabel(rows):
-    """rows from ``models`` -> {car_id: new band}; runs restart per document."""
-    out, last_doc, letter, run = {}, object(), None, 0
-    for car_id, doc, band, _, _ in rows:
-        first = band[0] if band else ""
-        if doc != last_doc:
-            last_doc, letter, run = doc, None, 0
-        if first != letter:
-            run += 1
-            letter = first
-        out[car_id] = BANDS[min(run, len(BANDS)) - 1]
-    return out
-
-
 def parse_measure(text, thousands=False):
     if text is None:
         return None

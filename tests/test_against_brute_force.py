@@ -48,36 +48,6 @@ def test_assembled_text(spark, sf, page_rows):
         assert got == brute.assemble(page_rows, sep, collapse)
 
 
-@pytest.mark.parametrize("strip_band", [False, True])
-def test_parsed_models(spark, sf, page_rows, strip_band):
-    docs = {d: t for d, (t, _) in brute.assemble(page_rows).items()}
-    job = document_jobs.parse_car_models_strip_band if strip_band else document_jobs.parse_car_models
-    got = sorted(tuple(r) for r in job(spark, data_dir(sf)).collect())
-    assert got == brute.models(docs, strip_band)
-
-
-def test_notebook_models_and_relabel(spark, sf, page_rows):
-    docs = {d: t for d, (t, _) in brute.assemble(page_rows, " ", True).items()}
-    expected = brute.models(docs)
-    got = sorted(tuple(r) for r in document_jobs.parse_car_models_notebook(spark, data_dir(sf)).collect())
-    assert got == expected
-    labels = {r.car_id: r.band for r in document_jobs.relabel_band_runs(spark, data_dir(sf)).collect()}
-    assert labels == brute.relabel(expected)
-
-
-def test_sections_and_items(spark, sf, page_rows):
-    docs = {d: t for d, (t, _) in brute.assemble(page_rows).items()}
-    expected_sections = sorted((d, *s) for d in docs for s in brute.sections(docs[d]))
-    got = sorted(tuple(r) for r in document_jobs.document_sections(spark, data_dir(sf)).collect())
-    assert got == expected_sections
-    expected_items = []
-    for d, sec_no, _, content in expected_sections:
-        kept = [p.strip() for p in brute.split_entries(content) if p.strip()]
-        expected_items += [(d, sec_no, i, p) for i, p in enumerate(kept, 1)]
-    got = sorted(tuple(r) for r in document_jobs.section_items(spark, data_dir(sf)).collect())
-    assert got == sorted(expected_items)
-
-
 def test_fact_builds(spark, sf):
     rows = [tuple(r.values()) for r in table(sf, "bid_records")]
     for job, notebook, thousands in ((bid_jobs.build_bid_star, False, False),

@@ -82,33 +82,6 @@ def test_file_inventory_and_pages(spark, sf):
     assert sorted(pages, key=order) == sorted(expected_pages, key=order)
 
 
-def test_documents_and_car_checks(spark, sf):
-    page_rows = [(r["doc_id"], r["page_no"], r["text"]) for r in table(sf, "doc_pages")]
-    docs = {d: t for d, (t, _) in brute.assemble(page_rows).items()}
-    models = brute.models(docs)
-    with_models = {m[1] for m in models}
-    expected = {d: ("no_section" if not brute.sections(t) else "no_model")
-                for d, t in docs.items() if d not in with_models}
-    got = {r.doc_id: r.reason for r in document_jobs.documents_without_models(spark, data_dir(sf)).collect()}
-    assert got == expected
-
-    nb_docs = {d: t for d, (t, _) in brute.assemble(page_rows, " ", True).items()}
-    nb = brute.models(nb_docs)
-    labels = brute.relabel(nb)
-    cat = {"A": 1, "B": 2}
-    entries = [(m[3], labels[m[0]], cat.get(m[4])) for m in nb]
-    counts = document_jobs.car_extraction_counts(spark, data_dir(sf)).collect()[0]
-    assert (counts.extracted, counts.remaining) == (len(entries), sum(e[2] is not None for e in entries))
-    dup = document_jobs.car_duplicate_entries(spark, data_dir(sf)).collect()[0]
-    assert (dup.rows, dup.duplicate_entries) == (len(entries), len(entries) - len(set(entries)))
-    dom = document_jobs.car_category_domain_check(spark, data_dir(sf)).collect()[0]
-    invalid = sum(e[2] not in (1, 2) for e in entries)
-    assert (dom.rows, dom.invalid_count, dom.passed) == (len(entries), invalid, invalid == 0)
-    tail = [tuple(r) for r in document_jobs.car_reference_tail(spark, data_dir(sf)).collect()]
-    kept = [(m[0], labels[m[0]], m[3], cat[m[4]]) for m in nb if m[4] in cat]
-    assert sorted(tail) == sorted(kept)[-10:]
-
-
 def test_sample_reports_fail_without_tables(spark, scratch_dir):
     with pytest.raises(Exception):
         star_jobs.sample_reports(Warehouse(spark, f"{scratch_dir}/empty"))

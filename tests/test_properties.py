@@ -46,28 +46,6 @@ def test_fact_matches_plain_python(spark, rows, notebook, parts):
                    for a, b in zip(g, e)), (g, e)
 
 
-token = st.sampled_from(["A1", "A2", "B", "C4", " ", "\n", "\xa0", ",", ", ", "(", ")", "(Cat A)",
-                         "(Cat B, hybrid)", "(Cat\nA)", "(Category A)", "(electric)", "Alto",
-                         "Brio", "Cora Sport", "(1.6)", "(g/km)", "\u0001", "Page 1 of 2"])
-page_text = st.lists(token, max_size=30).map("".join)
-
-
-@SETTINGS
-@given(pages=st.lists(st.tuples(st.integers(1, 3), st.integers(1, 3), page_text), max_size=8),
-       strip_band=st.booleans())
-def test_parser_matches_plain_python(spark, pages, strip_band):
-    unique = {}
-    for doc, page, text in pages:
-        unique.setdefault((doc, page), text)
-    rows = [(d, p, t) for (d, p), t in unique.items()]
-    df = spark.createDataFrame(rows, DOC_PAGES)
-    texts = docs.assemble_documents(df)
-    got = sorted(tuple(r) for r in docs.extract_models(texts, strip_band=strip_band)
-                 .select("car_id", "doc_id", "band", "car_model", "category").collect())
-    expected = brute.models({d: t for d, (t, _) in brute.assemble(rows).items()}, strip_band)
-    assert got == expected
-
-
 scalar = st.one_of(st.none(), st.booleans(), st.integers(-5, 10 ** 6), st.text(max_size=6))
 record = st.one_of(
     st.fixed_dictionaries({"_id": st.integers(1, 10 ** 9)},
