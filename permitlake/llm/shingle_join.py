@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitlake.llm.components import connected_components
@@ -20,7 +20,9 @@ WORDS = 5
 #: Documents link when PART * intersection >= SHARE * union.
 SHARE, PART = 75, 100
 #: Times that documents are compared with pivots before all remaining pairs are.
-TURNS = 4
+TURNS = 2
+#: A document is near a pivot that shares this part of their summed sizes (two fifths of their union).
+NEAR = 2 / 7
 SINGLES = 63
 
 
@@ -142,29 +144,55 @@ def _hashes(batches):
         yield pa.RecordBatch.from_arrays([ids, pa.array([hashes[a:b].tobytes() for a, b in zip(rows, rows[1:])], pa.binary())], ["row_no", "hashes"])
 
 
-def _linked(table: pa.Table) -> pa.Table:
-    """Keeps the pairs of one block whose sets really overlap enough."""
+def _compared(table: pa.Table) -> pa.Table:
+    """Compares the sets of each pair of one block: both sizes, the size of the intersection."""
+    pairs, hashes = _block(table)
+    sizes = [(len(hashes[a]), len(hashes[b]), len(np.intersect1d(hashes[a], hashes[b], assume_unique=True))) for a, b in pairs]
+    return pa.table([*_columns(pairs, 2, pa.int64()), *_columns(sizes, 3, pa.int64())], ["a", "b", "n_a", "n_b", "both"])
+
+
+def _differences(table: pa.Table) -> pa.Table:
+    """As :func:`_compared`, with the shingles of a that b lacks, where the two are near."""
+    pairs, hashes = _block(table)
+    own = [np.setdiff1d(hashes[a], hashes[b], assume_unique=True) for a, b in pairs]
+    sizes = [(len(hashes[a]), len(hashes[b]), len(hashes[a]) - len(x)) for (a, b), x in zip(pairs, own)]
+    own = [x.view(np.int64) if both >= NEAR * (n_a + n_b) else None for x, (n_a, n_b, both) in zip(own, sizes)]
+    return pa.table([*_columns(pairs, 2, pa.int64()), *_columns(sizes, 3, pa.int64()), pa.array(own, pa.list_(pa.int64()))],
+                    ["a", "b", "n_a", "n_b", "both", "own"])
+
+
+def _columns(rows: list[tuple], width: int, kind: pa.DataType) -> list[pa.Array]:
+    return [pa.array([row[i] for row in rows], kind) for i in range(width)]
+
+
+def _block(table: pa.Table) -> tuple[list[tuple[int, int]], dict[int, np.ndarray]]:
+    """The pairs of a block and the sets they need."""
     is_set = table["b"].is_null()
-    sets = table.filter(is_set)
-    hashes = {row: np.frombuffer(x.as_py(), "<u8") for row, x in zip(sets["a"].to_pylist(), sets["hashes"])}
-    pairs, keep = table.filter(pa.compute.invert(is_set)).select(["a", "b"]), []
-    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
-        a, b = hashes[a], hashes[b]
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        keep.append(PART * both >= SHARE * (len(a) + len(b) - both))
-    return pairs.filter(pa.array(keep, pa.bool_()))
+    sets, pairs = table.filter(is_set), table.filter(pa.compute.invert(is_set))
+    return list(zip(pairs["a"].to_pylist(), pairs["b"].to_pylist())), {
+        row: np.frombuffer(x.as_py(), "<u8") for row, x in zip(sets["a"].to_pylist(), sets["hashes"])}
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that link. Pairs are dealt into blocks by both their ends, and a set goes once
-    to each block that needs it, not once for each of its pairs."""
+def compare_pairs(pairs: DataFrame, sets: DataFrame, compare=_compared, more: str = "") -> DataFrame:
+    """Sizes and intersection of the sets of all pairs (a, b). Pairs are dealt into blocks by both
+    their ends, and a set goes once to each block that needs it, not once for each of its pairs."""
     side = math.isqrt(4 * int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
     spots = [F.pmod(F.xxhash64(end), F.lit(side)) for end in ("a", "b")]
     dealt = materialize(pairs.withColumn("block", (spots[0] * side + spots[1]).cast("int")))
     needed = dealt.select("block", F.explode(F.array("a", "b")).alias("row_no")).distinct()
     rows = dealt.select("block", "a", "b", F.lit(None).cast("binary").alias("hashes")).union(
         needed.join(sets, "row_no").select("block", "row_no", F.lit(None).cast("long"), "hashes"))
-    return materialize(rows.groupBy("block").applyInArrow(_linked, "a long, b long"))
+    return materialize(rows.groupBy("block").applyInArrow(compare, "a long, b long, n_a long, n_b long, both long" + more))
+
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that link."""
+    return compare_pairs(pairs, sets).where(_enough("both", F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _enough(both, sizes) -> Column:
+    """Whether sets of these summed sizes link when they have ``both`` shingles in common."""
+    return (F.col(both) if isinstance(both, str) else both) * (PART + SHARE) >= sizes * SHARE
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -205,7 +233,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-    links = links.union(linked_pairs(_across(cut, _grouped(common, groups)), sets))
+    links = links.union(linked_pairs(_across(cut, _grouped(common, groups), central, sets), sets))
     groups = connected_components(links)
     member = about.join(copies, "row_no", "left").join(groups.toDF("same", "component"), "same", "left").select(
         "row_no", "n", F.coalesce("component", "same", "row_no").alias("component"))
@@ -238,8 +266,8 @@ def _to_pivots(mixed: DataFrame, central: DataFrame, turn: int) -> DataFrame:
             .groupBy("row_no").agg(F.max_by("b", F.struct("count", "b")).alias("b")).withColumnRenamed("row_no", "a"))
 
 
-def _across(cut: DataFrame, mixed: DataFrame) -> DataFrame:
-    """All pairs of documents of different groups that may link.
+def _across(cut: DataFrame, mixed: DataFrame, central: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of documents of different groups that may link, or that join two that do.
 
     A document may differ from a partner in so many segments; one more than that are allotted to it,
     and any two that link have one of them in common. Those that cost least come first: segments that
@@ -253,8 +281,43 @@ def _across(cut: DataFrame, mixed: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("row_no", "level").orderBy("k", "signature"))
     sides = materialize(mixed.join(left, ["row_no", "level"]).withColumn("rank", rank).where("rank <= left")
                         .select("signature", F.col("row_no").alias("a"), F.col("component").alias("c")))
-    other = sides.toDF("signature", "b", "d")
-    return sides.join(other, "signature").where("c < d").select("a", "b").distinct()
+    pivots = sides.join(central.toDF("a", "weight"), "a").groupBy("signature").agg(
+        F.max_by("a", F.struct("weight", "a")).alias("p"), F.count("*").alias("k")).where("k > 1").drop("k")
+    met = materialize(sides.join(pivots, "signature"))
+    return _by_difference(met, compare_pairs(met.select("a", F.col("p").alias("b")).distinct(), sets, _differences,
+                                             ", own array<long>").withColumnRenamed("b", "p"))
+
+
+def _by_difference(met: DataFrame, compared: DataFrame) -> DataFrame:
+    """The pairs among documents that meet at a segment (``met``), by what sets them apart from its pivot.
+
+    Variants of one text share most segments with each other, link or not, so their segments alone
+    would pair all with all. Two sets have in common at most what the one further from the pivot has
+    in common with it, and what both have beside the pivot. Where that first part is not enough for a
+    link, they must share shingles that the pivot lacks: these are few, and mostly rare. Where it is
+    enough, either both link with the pivot, or one of them is smaller than the pivot.
+    """
+    to_pivot = compared.where(_enough("both", F.col("n_a") + F.col("n_b"))).where("a <> p").select("a", "p")
+    placed = met.select("a", "p", "c").distinct().join(compared, ["a", "p"])
+    far = met.join(placed.where("own is null").select("a", "p"), ["a", "p"], "left_semi").select("signature", "a", "c")
+    by_segment = far.join(met.selectExpr("signature", "a b", "c d"), "signature").where("c <> d").select("a", "b")
+
+    near = placed.where("own is not null")
+    other = near.selectExpr("p", "a b", "c d", "n_a n", "both with_p")
+    smaller = near.where("n_a < n_b").drop("n_b").join(other, "p").where("c <> d").where(
+        _enough(F.least("both", "with_p"), F.col("n_a") + F.col("n"))).select("a", "b")
+
+    own = materialize(near.select("p", "a", "c", "n_a", "both", F.explode("own").alias("shingle")))
+    mixed = own.groupBy("p", "shingle").agg(F.count("*").alias("k"), F.min("c").alias("low"), F.max("c").alias("high")).where(
+        "low < high").select("p", "shingle", "k")
+    # The rarest shingle that two sets share leaves all others they share among the more frequent ones.
+    rest = F.row_number().over(Window.partitionBy("p", "a").orderBy(F.desc("k"), "shingle"))
+    ranked = materialize(own.join(mixed, ["p", "shingle"]).withColumn("rest", rest).drop("k"))
+    partner = ranked.selectExpr("p", "shingle", "a b", "c d", "n_a n", "both with_p", "rest rest_b")
+    by_shingle = ranked.join(partner, ["p", "shingle"]).where("c < d").where(_enough(
+        F.least("both", "with_p") + F.least("rest", "rest_b"), F.col("n_a") + F.col("n"))).select("a", "b")
+    pairs = to_pivot.union(by_segment).union(smaller).union(by_shingle)
+    return pairs.select(F.least("a", pairs.columns[1]).alias("a"), F.greatest("a", pairs.columns[1]).alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
