@@ -25,6 +25,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _number_text(raw: Column, thousands: bool) -> Column:
+    """The number in a measure's text, without padding and thousands commas; '' when there is none."""
+    number = F.regexp_extract(raw, GROUPED_MEASURE if thousands else PLAIN_MEASURE, 1)
+    return F.replace(number, F.lit(","), F.lit("")) if thousands else number
+
+
+def measure_value(c: str | Column, thousands: bool = False) -> Column:
+    """Text measure -> the nearest DOUBLE, whatever its size; NULL when the text is not a number.
+    Accepts what :func:`parse_measure` accepts."""
+    number = _number_text(_col(c), thousands)
+    return F.when(number != "", number.try_cast("double"))
+
+
 def parse_measure(c: str | Column, thousands: bool = False) -> Column:
     """Text measure -> exact decimal, NULL when the text is not a number.
 
@@ -33,10 +46,7 @@ def parse_measure(c: str | Column, thousands: bool = False) -> Column:
     threes are accepted and dropped. Values beyond the decimal range also give NULL.
     """
     raw = _col(c)
-    pattern = GROUPED_MEASURE if thousands else PLAIN_MEASURE
-    number = F.regexp_extract(raw, pattern, 1)
-    if thousands:
-        number = F.replace(number, F.lit(","), F.lit(""))
+    number = _number_text(raw, thousands)
     # Fast path for the common case, bare digits: a translate instead of a regular expression.
     # Up to 18 digits always fit the decimal type, so the cast cannot fail.
     digits_only = F.length(raw).between(1, 18) & (F.translate(raw, "0123456789", "") == "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from permitlake.functions import month_key, parse_measure
+from permitlake.functions import measure_value, month_key, parse_measure
 from permitlake.schemas import CATEGORY_ROWS, MEASURES, WANTED_CLASSES
 
 PIPELINE = "pipeline"
@@ -39,8 +39,8 @@ def category_key(vehicle_class: Column) -> Column:
 
 
 def coerce_measures(bids: DataFrame, thousands: bool = False) -> DataFrame:
-    """record_id plus the four measures parsed to exact decimals (NULL when not a number)."""
-    return bids.select("record_id", *[parse_measure(m, thousands).alias(m) for m in MEASURES])
+    """record_id plus the four measures as DOUBLE, of any size (NULL when not a number)."""
+    return bids.select("record_id", *[measure_value(m, thousands).alias(m) for m in MEASURES])
 
 
 def clean_rounds(bids: DataFrame, profile: str = PIPELINE, thousands: bool = False) -> DataFrame:

@@ -95,8 +95,7 @@ def bid_key_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_bid_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw round with its four measures parsed (NULL when not a number)."""
-    parsed = bid_ops.coerce_measures(bids(spark, folder))
-    return parsed.select("record_id", *[F.col(m).cast("double").alias(m) for m in MEASURES])
+    return bid_ops.coerce_measures(bids(spark, folder))
 
 
 def clean_bid_rounds(spark: SparkSession, folder: str) -> DataFrame:

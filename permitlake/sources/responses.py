@@ -17,17 +17,25 @@ STATUSES = ("ok", "empty", "no_records", "failed", "corrupt")
 
 _RECORDS_PATH = "$.result.records"
 _OBJECT = "map<string,variant>"
+# Each bare number of a JSON text ($2) with the strings and marks before it ($1). What is no JSON
+# number ends the matching, stays bare and so still fails to parse.
+_BARE_NUMBER = (r'\G((?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+\-]?[0-9]++)?)(?=\s*[,}\]])")
 
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
+def parse_bodies(responses: DataFrame, literal_numbers: bool = True) -> DataFrame:
     """Adds ``doc``: the body as a VARIANT when it is one complete JSON object, else NULL.
 
+    With ``literal_numbers`` every number becomes a string of its text in the body, so that 10.50
+    and 1E2 stay as they were sent; without it numbers keep their type.
+
     The parser stops after one value, so the body is parsed as the first of two array elements:
     whatever follows the object then breaks the array or adds to it. An object that repeats a key is
     not accepted.
     """
+    body = F.regexp_replace("body", _BARE_NUMBER, '$1"$2"') if literal_numbers else F.col("body")
     framed = F.when(starts_as_object("body"),
-                    parse_json_text(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]'))))
+                    parse_json_text(F.concat(F.lit("["), body, F.lit(',"end"]'))))
     whole = (get_path("_framed", "$[1]", "string") == "end") & get_path("_framed", "$[2]").isNull()
     return (responses.withColumn("_framed", framed)
             .withColumn("doc", F.when(whole, get_path("_framed", "$[0]"))).drop("_framed"))
@@ -135,7 +143,7 @@ def key_inventory(responses: DataFrame) -> DataFrame:
 
 def record_field_types(responses: DataFrame) -> DataFrame:
     """(field, json_type, occurrences): how often each record field arrives with each JSON type."""
-    parsed = parse_bodies(responses)
+    parsed = parse_bodies(responses, literal_numbers=False)
     fields = (parsed.select(F.explode(get_path("doc", _RECORDS_PATH, "array<variant>")).alias("rec"))
               .select(F.explode(get_path("rec", "$", _OBJECT)).alias("field", "value")))
     return (fields.groupBy("field", json_type("value").alias("json_type"))
