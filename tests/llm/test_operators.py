@@ -62,23 +62,45 @@ def test_exact_duplicates(docs, texts, nothing):
     assert exact_dedup.mark_exact_duplicates(nothing).count() == 0
 
 
-def test_near_duplicates(docs, texts, nothing):
+def near_groups(texts):
+    """Shingle count and smallest linked id of each row, from all pairs."""
     sets = []
-    for i, text in texts:
+    for _, text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        sets.append((i, {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()))
-    label = {n: i for n, (i, _) in enumerate(sets)}
-    for _ in sets:
-        for a, (_, x) in enumerate(sets):
-            for b, (_, y) in enumerate(sets):
-                if x and 100 * len(x & y) >= 75 * len(x | y):
-                    label[a] = label[b] = min(label[a], label[b])
+        sets.append({tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set())
+    label = [i for i, _ in texts]
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if x and 100 * len(x & y) >= 75 * len(x | y)]
+    before = None
+    while label != before:
+        before = label.copy()
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return sorted((i, len(x), group) for (i, _), x, group in zip(texts, sets, label))
+
+
+def test_near_duplicates(docs, texts, nothing):
     found = shingle_join.near_duplicates(docs).collect()
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == sorted(
-        (i, len(s), label[n]) for n, (i, s) in enumerate(sets))
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == near_groups(texts)
     assert shingle_join.near_duplicates(nothing).count() == 0
 
 
+def test_variants_of_one_text(spark, tmp_path):
+    """Made-up variants at all distances from their origin, longer and shorter ones, chains of edits included."""
+    dice = random.Random(8)
+    origin, last, rows = prose(120), prose(120), []
+    for n in range(240):
+        last = words = (last if n % 3 == 0 else origin).copy()
+        for _ in range(dice.randint(1, 9)):
+            words[dice.randrange(len(words))] = dice.choice(WORDS[:6])
+        cut = dice.choice([0, 0, 0, 10, 25, 40])
+        rows.append((n, " ".join(words[cut:] if n % 2 else words + words[:cut][::-1])))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/d")
+    found = shingle_join.near_duplicates(spark.read.parquet(f"{tmp_path}/d")).collect()
+    wanted = near_groups(rows)
+    assert 20 < len({group for _, _, group in wanted}) < 220
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == wanted
+
+
 def test_repeated_passages(docs, texts, nothing):
     words = [(t or "").encode().split() for _, t in texts]
     seen = Counter(tuple(w[k:k + 35]) for w in words for k in range(len(w) - 34))
