@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,48 +11,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from permitlake.llm.rows import row_no
-from permitlake.llm.words import run_hashes, text_slices, word_hashes
+from permitlake.llm.words import mix, text_slices, word_hashes
 from permitlake.session import materialize
 
-DEPTH = 2
-#: Words whose counts every task holds; the counts of all others are joined to their occurrences.
-COMMON_WORDS = 1 << 19
-#: Least share of all tokens for a context, for a word that may follow it, and for the two together.
-#: Each bounds the number of its kind, whatever the size of the corpus.
-CONTEXT_SHARE, NEXT_SHARE, ENTRY_SHARE = 2e-4, 2e-5, 5e-6
+#: Most words of a context. Each further length takes another pass over the texts.
+DEPTH = 5
+#: Least count of a context, and of a context together with a word that follows it.
+CONTEXT_COUNT, ENTRY_COUNT = 8, 4
+#: Runs of words whose values every task holds; the values of all others are joined to their occurrences.
+COMMON = 1 << 19
 DISCOUNT = 0.75
-_END = np.uint64(0x5EED0FE4D)
+#: Most bits of a filter, as a power of two; few keys get fewer. A fuller filter lets more through to the joins, which decide.
+FILTER_BITS = 27
 MERGE_AT = 1_500_000
+_END = np.uint64(0x5EED0FE4D)
+_FIRST = np.uint64(0xD6E8FEB86659FD93)
 
 
 @dataclass
 class SuffixTree:
-    """Retained contexts and the words that follow each, all by hash and sorted by it."""
+    """What was learned. ``values`` has key, n and value of every run of words that changes a score:
+    a text's log10 probability is the sum of the values of all runs in it. ``levels`` has, for each
+    length of context, the words that follow (key, context, n, before, odds) with the context's
+    test (stays) and the share it leaves to the shorter context (left)."""
     tokens: int
     words: int
     unseen: float
-    common: np.ndarray
-    counts: np.ndarray
-    contexts: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    entries: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    values: DataFrame
+    levels: list[DataFrame]
 
     def root(self, counts: np.ndarray) -> np.ndarray:
         """log10 probability without context; all unseen words are one symbol."""
         known = np.maximum(counts, 1) / max(self.tokens, 1) * (1 - self.unseen)
         return np.log10(np.where(counts > 0, known, self.unseen))
 
-    def in_context(self, grams: Grams, start: np.ndarray) -> np.ndarray:
-        """``start`` (log10 probabilities without context) carried to each token's longest context."""
-        score = start.copy()
-        for depth, ((contexts, rest), (entries, odds)) in enumerate(zip(self.contexts, self.entries), 1):
-            at = grams.deep(depth)
-            place, hit = look_up(contexts, grams.runs(at - depth, depth))
-            at = at[hit]
-            score[at] += rest[place[hit]]
-            place, hit = look_up(entries, grams.runs(at - depth, depth + 1))
-            score[at[hit]] = odds[place[hit]]
-        return score
-
 
 class Grams:
     """The words of some rows, one end after each row, and hashes of runs of them."""
@@ -63,13 +55,14 @@ class Grams:
         self.rows = rows + np.arange(len(rows))
         self.place = np.arange(len(self.tokens)) - np.repeat(self.rows[:-1], np.diff(self.rows))
 
-    def deep(self, depth: int) -> np.ndarray:
-        """Tokens with at least ``depth`` words before them in their row."""
-        return np.flatnonzero(self.place >= depth)
+    def starts(self, size: int) -> np.ndarray:
+        """Where runs of ``size`` tokens start that lie in one row."""
+        return np.flatnonzero(self.place[size - 1:] >= size - 1)
+
 
-    def runs(self, starts: np.ndarray, size: int) -> np.ndarray:
-        """Hashes of the runs of ``size`` words from each start; a single word's is its own."""
-        return self.tokens[starts] if size == 1 else run_hashes(self.tokens, starts, starts + size)
+def longer(runs: np.ndarray, later: np.ndarray) -> np.ndarray:
+    """Hashes of runs by those of the run without its last word and of the run without its first."""
+    return mix(runs * _FIRST + later)
 
 
 def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,33 +73,51 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return place, keys[place] == wanted
 
 
-def _summed(parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Counts equal rows of all parts together; a row is one or more hashes."""
-    kept, weights, size = [], [], 0
-
-    def merged():
-        rows, counts = np.concatenate(kept), np.concatenate(weights)
-        _, first, group = np.unique(rows[:, 0], return_index=True, return_inverse=True)
-        return rows[first], np.bincount(group, counts).astype(np.int64)
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Bits by which ``may_have`` rules out most values that are not in the column key."""
+    size = min(FILTER_BITS, max(15, (8 * keys.count()).bit_length()))
+    slot = F.shiftrightunsigned("key", 64 - size) + 1
+    bits = np.zeros(1 << size - 3, dtype=np.uint8)
+    parts = keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
+    for part, some in zip(parts["part"].to_pylist(), parts["bits"]):
+        some = np.frombuffer(some.as_py(), dtype=np.uint8)
+        bits[(part - 1) * 4096:(part - 1) * 4096 + len(some)] = some
+    return bits
+
+
+def may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each value may be among the keys of a filter; never False for one that is."""
+    slot = keys >> np.uint64(64 - (8 * len(bits) - 1).bit_length())
+    return bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def _summed(parts: Iterable[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Counts equal rows of neighbouring parts together; a row is one or two hashes."""
+    def merged(kept):
+        rows = np.concatenate(kept)
+        _, first, counts = np.unique(rows[:, 0] if len(names) == 1 else longer(rows[:, 0], rows[:, 1]),
+                                     return_index=True, return_counts=True)
+        columns = [*rows[first].view(np.int64).T, counts]
+        for at in range(0, len(counts), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c[at:at + 100_000])) for c in columns], [*names, "n"])
 
+    kept, size = [], 0
     for part in parts:
         kept.append(part)
-        weights.append(np.ones(len(part), dtype=np.int64))
         size += len(part)
         if size > MERGE_AT:
-            rows, counts = merged()
-            kept, weights, size = [rows], [counts], len(rows) // 2
-    if size or kept and len(kept[0]):
-        rows, counts = merged()
-        columns = [*rows.view(np.int64).T, counts]
-        for at in range(0, len(counts), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c[at:at + 100_000])) for c in columns],
-                                             ["key", "context", "parent"][:rows.shape[1]] + ["n"])
+            yield from merged(kept)
+            kept, size = [], 0
+    if size:
+        yield from merged(kept)
 
 
-def _arrays(rows: DataFrame) -> dict[str, np.ndarray]:
-    table = rows.toArrow()
-    return {name: table[name].to_numpy() for name in table.column_names}
+def _add_keys(batches):
+    for batch in batches:
+        context, parent = (batch.column(c).to_numpy().view(np.uint64) for c in (0, 1))
+        yield pa.RecordBatch.from_arrays([pa.array(longer(context, parent).view(np.int64)), *batch.columns],
+                                         ["key", "context", "parent", "n"])
 
 
 def grow_tree(docs: DataFrame, depth: int = DEPTH) -> tuple[SuffixTree, DataFrame]:
@@ -115,69 +126,74 @@ def grow_tree(docs: DataFrame, depth: int = DEPTH) -> tuple[SuffixTree, DataFram
     Level by level, frequent contexts get the words that follow them counted. A context stays when
     those counts diverge from what its shorter context predicts by more than chance would (a
     likelihood-ratio test). What discounting takes from the counts goes to the shorter context.
+    Contexts grow by a word, up to ``depth``, as long as any of the last length stays. One that a single
+    word always follows is not made longer: no longer one could diverge from it.
     """
     texts = docs.select("text")
 
     def count_words(batches):
-        yield from _summed(Grams(data, offsets).tokens[:, None] for batch in batches
-                           for _, _, data, offsets in text_slices(batch))
+        yield from _summed((Grams(data, offsets).tokens[:, None] for batch in batches
+                            for _, _, data, offsets in text_slices(batch)), ["key"])
 
     counts = materialize(texts.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     total, words, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
-    top = _arrays(counts.orderBy(F.desc("n"), "key").limit(COMMON_WORDS))
-    order = np.argsort(top["key"].view(np.uint64))
-    tree = SuffixTree(total, words, min(0.5, (once + 1) / (total + 2)), top["key"].view(np.uint64)[order], top["n"][order])
-    parent_odds = tree.common, tree.root(tree.counts)
-    following = tree.common[tree.counts >= max(2, NEXT_SHARE * total)]
-    grams = tree.common, tree.counts
-    for level in range(1, depth + 1):
-        frequent = grams[1] >= max(8, CONTEXT_SHARE * total)
-        contexts, sizes = grams[0][frequent], grams[1][frequent]
-
-        def count_next(batches, level=level, contexts=contexts):
-            def found():
-                for batch in batches:
-                    for _, _, data, offsets in text_slices(batch):
-                        grams = Grams(data, offsets)
-                        at = grams.deep(level)
-                        at = at[look_up(following, grams.tokens[at])[1]]
-                        before = grams.runs(at - level, level)
-                        hit = look_up(contexts, before)[1]
-                        at = at[hit]
-                        yield np.stack([grams.runs(at - level, level + 1), before[hit],
-                                        grams.runs(at - level + 1, level)], 1)
-            yield from _summed(found())
-
-        level_counts = (texts.mapInArrow(count_next, "key long, context long, parent long, n long")
-                        .groupBy("key").agg(F.sum("n").alias("n"), F.max("context").alias("context"),
-                                            F.max("parent").alias("parent"))
-                        .where(F.col("n") >= max(4, ENTRY_SHARE * total)))
-        entry = {k: v.view(np.uint64) if k != "n" else v for k, v in _arrays(level_counts).items()}
-        grams, parent_odds = _add_level(tree, entry, contexts, sizes, parent_odds)
-    return tree, counts
-
-
-def _add_level(tree, entry, contexts, sizes, parent_odds):
-    """Tests the contexts of one level and adds those that stay. Returns the level's counts and odds."""
-    order = np.argsort(entry["key"])
-    key, n, context, parent = (entry[c][order] for c in ("key", "n", "context", "parent"))
-    place = look_up(contexts, context)[0]
-    size, before = sizes[place].astype(float), 10 ** parent_odds[1][look_up(parent_odds[0], parent)[0]]
-
-    def per_context(values):
-        return np.bincount(place, values, len(contexts))
-
-    seen, expected = per_context(n), np.minimum(per_context(before), 1 - 1e-9)
-    rest = np.maximum(sizes - seen, 0)
-    gain = 2 * (per_context(n * np.log(n / (size * before))) + rest * np.log(
-        np.maximum(rest, 1e-9) / (sizes * (1 - expected))))
-    freedom = np.bincount(place, minlength=len(contexts))
-    stays = (freedom > 0) & (gain > freedom + 4 * np.sqrt(2 * freedom))
-    left = 1 - per_context(n - DISCOUNT) / np.maximum(sizes, 1)
-    odds = np.where(stays[place], (n - DISCOUNT) / size + left[place] * before, before)
-    tree.contexts.append((contexts[stays], np.log10(np.maximum(left[stays], 1e-12))))
-    tree.entries.append((key[stays[place]], np.log10(odds[stays[place]])))
-    return (key, n), (key, np.log10(odds))
+    unseen = min(0.5, (once + 1) / (total + 2))
+    known = counts.withColumn("odds", F.col("n") / F.lit(float(max(total, 1))) * (1 - unseen))
+    values, levels = [known.select("key", "n", F.log10("odds").alias("value"))], []
+    runs = known.where(F.col("n") >= ENTRY_COUNT).withColumn("open", F.col("n") >= CONTEXT_COUNT)
+    for size in range(1, depth + 1):
+        level = _next_level(texts, runs, size)
+        stay = level.where("stays")
+        if stay.isEmpty():
+            break
+        levels.append(level)
+        values += [stay.select("key", "n", F.log10(F.col("odds") / F.col("before") / F.col("left")).alias("value")),
+                   stay.groupBy(F.col("context").alias("key")).agg(F.max("size").alias("n"), F.log10(F.max("left")).alias("value"))]
+        runs = level.select("key", "n", "odds", "open")
+    every = values[0]
+    for some in values[1:]:
+        every = every.unionByName(some)
+    every = materialize(every.groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"))) if levels else every
+    return SuffixTree(total, words, unseen, every, levels), counts
+
+
+def _next_level(texts: DataFrame, runs: DataFrame, size: int) -> DataFrame:
+    """The words after each open run of ``size`` words, with the test of that run as a context."""
+    contexts, parents = key_filter(runs.where("open")), key_filter(runs)
+
+    def count_next(batches):
+        def found():
+            for batch in batches:
+                for _, _, data, offsets in text_slices(batch):
+                    grams = Grams(data, offsets)
+                    hashes = grams.tokens
+                    for _ in range(size - 1):
+                        hashes = longer(hashes[:-1], hashes[1:])
+                    at = grams.starts(size + 1)
+                    at = at[may_have(contexts, hashes[at])]
+                    at = at[may_have(parents, hashes[at + 1])]
+                    yield np.stack([hashes[at], hashes[at + 1]], 1)
+        yield from _summed(found(), ["context", "parent"])
+
+    follow = (texts.mapInArrow(count_next, "context long, parent long, n long").groupBy("context", "parent")
+              .agg(F.sum("n").alias("n")).where(F.col("n") >= ENTRY_COUNT)
+              .mapInArrow(_add_keys, "key long, context long, parent long, n long"))
+    follow = materialize(
+        follow.join(runs.where("open").select(F.col("key").alias("context"), F.col("n").alias("size")), "context")
+        .join(runs.select(F.col("key").alias("parent"), F.col("odds").alias("before")), "parent"))
+    n, whole, freedom = F.col("n"), F.col("size"), F.col("freedom")
+    rest = whole - F.col("seen")
+    gain = 2 * (F.col("gain") + F.when(rest > 0, rest * F.log(rest / (whole * (1 - F.least("expected", F.lit(1 - 1e-9)))))).otherwise(0))
+    tested = materialize(follow.groupBy("context").agg(
+        F.max("size").alias("size"), F.count("*").alias("freedom"), F.sum("n").alias("seen"), F.sum("before").alias("expected"),
+        F.sum(n * F.log(n / (whole * F.col("before")))).alias("gain")).select(
+        "context", (gain > freedom + 4 * F.sqrt(2 * freedom)).alias("stays"),
+        (1 - (F.col("seen") - DISCOUNT * freedom) / whole).alias("left"), ((freedom > 1) | (rest > 0)).alias("varies")))
+    varied = tested.where("varies").select(F.col("context").alias("parent"), F.lit(True).alias("varied"))
+    return materialize(follow.join(tested.drop("varies"), "context").join(varied, "parent", "left").select(
+        "key", "context", "n", "size", "before", "stays", "left",
+        F.when(F.col("stays"), (n - DISCOUNT) / whole + F.col("left") * F.col("before")).otherwise(F.col("before")).alias("odds"),
+        (F.col("varied").isNotNull() & (n >= CONTEXT_COUNT)).alias("open")))
 
 
 def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
@@ -187,35 +203,50 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     (tokens seen in learning), train_tokens, base_score (words by themselves, counts raised by one)
     and score (the tree's), one row for each row of ``docs``. A NULL text counts as empty: one end.
     """
-    tree, counts = grow_tree(docs.where(learns))
-    spread = tree.tokens + tree.words + 1
-    names = ["row_no", "doc_id", "key", "n_tokens", "n_known", "base_score", "score"]
+    tree, _ = grow_tree(docs.where(learns))
+    spread, longest = tree.tokens + tree.words + 1, len(tree.levels) + 1
+    top = tree.values.orderBy(F.desc("n"), "key").limit(COMMON).toArrow()
+    order = np.argsort(top["key"].to_numpy().view(np.uint64))
+    keys, counts, values = top["key"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order], top["value"].to_numpy()[order]
+    valued = key_filter(tree.values)
+    names = ["row_no", "doc_id", "key", "word", "n_tokens", "n_known", "base_score", "score"]
 
     def score(batches):
         for batch in batches:
             for first, last, data, offsets in text_slices(batch):
                 grams = Grams(data, offsets)
-                place, common = look_up(tree.common, grams.tokens)
-                known = tree.counts[place] if len(tree.counts) else np.zeros(len(place))
-                scores = tree.in_context(grams, np.where(common, tree.root(known), 0.0))
-                base = np.where(common, np.log10((known + 1) / spread), 0.0)
-                ids, starts = (batch.column(c).slice(first, last - first) for c in (0, 1)), grams.rows[:-1]
-                rows, doc_ids = ids
-                sums = [np.diff(grams.rows), *(np.add.reduceat(x, starts) for x in (common.astype(np.int64), base, scores))]
-                yield pa.RecordBatch.from_arrays([rows, doc_ids, pa.nulls(last - first, pa.int64()), *map(pa.array, sums)], names)
-                rare = np.flatnonzero(~common)
-                of = np.searchsorted(grams.rows, rare, "right") - 1
-                none = [pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays([rows.take(pa.array(of)), none[0], pa.array(grams.tokens[rare].view(np.int64)), *none[1:]], names)
+                hashes, rare = grams.tokens, []
+                known, base, scores = (np.zeros(len(hashes)) for _ in range(3))
+                for size in range(1, longest + 1):
+                    if size > 1:
+                        hashes = longer(hashes[:-1], hashes[1:])
+                    at = grams.starts(size)
+                    if size > 1:
+                        at = at[may_have(valued, hashes[at])]
+                    place, common = look_up(keys, hashes[at])
+                    scores[at[common]] += values[place[common]]
+                    if size == 1:
+                        known[at[common]] = 1
+                        base[at[common]] = np.log10((counts[place[common]] + 1) / spread)
+                    rare.append((at[~common], hashes[at[~common]], np.full(len(at) - common.sum(), size == 1)))
+                rows, doc_ids = (batch.column(c).slice(first, last - first) for c in (0, 1))
+                sums = [np.diff(grams.rows), *(np.add.reduceat(x, grams.rows[:-1]) for x in (known.astype(np.int64), base, scores))]
+                yield pa.RecordBatch.from_arrays([rows, doc_ids, *(pa.nulls(last - first, t) for t in (pa.int64(), pa.bool_())),
+                                                  *map(pa.array, sums)], names)
+                at, rare_keys, word = (np.concatenate(x) for x in zip(*rare))
+                of = np.searchsorted(grams.rows, at, "right") - 1
+                none = [pa.nulls(len(at), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                yield pa.RecordBatch.from_arrays([rows.take(pa.array(of)), none[0], pa.array(rare_keys.view(np.int64)),
+                                                  pa.array(word), *none[1:]], names)
 
     parts = materialize(docs.select(row_no(), F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "row_no long, doc_id long, key long, n_tokens long, n_known long, base_score double, score double"))
-    known = F.col("n").isNotNull()
-    rare = (parts.where("key is not null").select("row_no", "key").join(counts, "key", "left").select(
-        "row_no", F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("n_tokens"), known.cast("long").alias("n_known"),
-        F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(spread))).alias("base_score"),
-        F.when(known, F.log10(F.col("n") / F.lit(float(max(tree.tokens, 1))) * (1 - tree.unseen)))
-        .otherwise(F.log10(F.lit(tree.unseen))).alias("score")))
-    return (parts.where("key is null").drop("key").unionByName(rare).groupBy("row_no").agg(
-        F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in names[3:]))
+        score, "row_no long, doc_id long, key long, word boolean, n_tokens long, n_known long, base_score double, score double"))
+    word = F.col("word")
+    rare = (parts.where("key is not null").select("row_no", "key", "word").join(tree.values, "key", "left").select(
+        "row_no", F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("n_tokens"),
+        (word & F.col("n").isNotNull()).cast("long").alias("n_known"),
+        F.when(word, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(spread)))).otherwise(0.0).alias("base_score"),
+        F.coalesce("value", F.when(word, F.log10(F.lit(tree.unseen))).otherwise(0.0)).alias("score")))
+    return (parts.where("key is null").drop("key", "word").unionByName(rare).groupBy("row_no").agg(
+        F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in names[4:]))
         .select("doc_id", "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -141,11 +141,26 @@ def test_scores_sum_to_one_over_the_vocabulary(spark, docs, nothing):
     assert len(scores) == docs.count() and all(r.score < 0 and r.n_known == r.n_tokens for r in scores)
     assert suffix_tree.score_texts(nothing, F.lit(True)).count() == 0
     follows = spark.createDataFrame([(i, "of the sea " * 40) for i in range(20)], "doc_id long, text string")
-    tree, _ = suffix_tree.grow_tree(follows)
-    assert len(tree.contexts[0][0]) and sum(10 ** tree.root(tree.counts)) + tree.unseen == pytest.approx(1)
+    tree, counts = suffix_tree.grow_tree(follows)
+    seen = np.array([r.n for r in counts.collect()])
+    assert len(tree.levels) and sum(10 ** tree.root(seen)) + tree.unseen == pytest.approx(1)
+    whole = tree.levels[0].where("stays").groupBy("context").agg((F.sum("odds") + F.max("left") * (1 - F.sum("before"))).alias("whole")).collect()
+    assert whole and all(r.whole == pytest.approx(1) for r in whole)
     assert min(r.score - r.base_score for r in suffix_tree.score_texts(follows, F.lit(True)).collect()) > 10
 
 
+def test_rare_phrases_count_in_a_large_corpus(spark, monkeypatch):
+    """A made-up phrase, 30 times among 300,000 words, also when its values are joined and not at hand."""
+    rows = [(i, " ".join(prose(3000))) for i in range(100)] + [(i, "zurgo mulva teppic") for i in range(100, 130)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = []
+    for common in (1 << 19, 50):
+        monkeypatch.setattr(suffix_tree, "COMMON", common)
+        found.append({r.doc_id: r for r in suffix_tree.score_texts(frame, F.lit(True)).collect()})
+    assert found[0][100].score - found[0][100].base_score > 6
+    assert all(found[1][i].score == pytest.approx(r.score) and found[1][i].n_known == r.n_known for i, r in found[0].items())
+
+
 def test_mix_meets_its_targets(spark, nothing):
     rows = spark.createDataFrame([(i, "w " * (i % 7), None if i % 5 == 0 else f"s{i % 5 % 3}") for i in range(900)],
                                  "doc_id long, text string, source string")
