@@ -44,21 +44,27 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_quotas(drawn, left, rng), split_quotas(quotas - drawn, shards - left, rng)])
 
 
-def plan_mix(docs: DataFrame, shards: int = 64, seed: int = 1) -> tuple[DataFrame, DataFrame]:
+def _blocks(sources: int) -> int:
+    """Blocks that each of so many sources is dealt into."""
+    return max(1, min(BLOCKS, ALL_BLOCKS // max(1, sources)))
+
+
+def plan_mix(docs: DataFrame, shards: int = 64, seed: int = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decides how often each document enters the mix, and in which shards.
 
-    Returns the documents (doc_id, source, size, block) and the drawn blocks (source, block, shard,
-    with source_size and target); a document is in the mix once for each draw of its block. Sources
-    are few: one row for each block of each source is worked out on the driver. A block holds about
-    a thousandth of its source (or one document), and a source's words miss its target by about half
-    a block at most. A NULL text has size 0; NULL is a source of its own, ordered last. Draws depend
-    on doc_id, size and ``seed`` alone, so reruns agree.
+    Returns the documents (doc_id, source, size, block), the drawn blocks (source, block, shard) and
+    the sources (source, source_size, target), those of which nothing is drawn as well; a document is
+    in the mix once for each draw of its block. Sources are few: one row for each block of each
+    source is worked out on the driver. A block holds about a thousandth of its source (or one
+    document), and a source's words miss its target by about half a block at most. A NULL text has
+    size 0; NULL is a source of its own, ordered last. Draws depend on doc_id, size and ``seed``
+    alone, so reruns agree.
     """
     sized = docs.select("doc_id", "source", F.coalesce(
         F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     rows = materialize(sized.withColumn("spot", F.xxhash64(F.lit(seed), "doc_id", "size")))
     sources = rows.groupBy("source").agg(F.sum("size").alias("size")).collect()
-    blocks = max(1, min(BLOCKS, ALL_BLOCKS // max(1, len(sources))))
+    blocks = _blocks(len(sources))
     rows = rows.withColumn("block", F.pmod("spot", F.lit(blocks)).cast("int")).drop("spot")
     words: dict[str | None, list[tuple[int, int]]] = {row["source"]: [] for row in sources}
     for row in rows.groupBy("source", "block").agg(F.sum("size").alias("size")).collect():
@@ -68,11 +74,12 @@ def plan_mix(docs: DataFrame, shards: int = 64, seed: int = 1) -> tuple[DataFram
     draws = [_draws(sorted(words[s]), wanted[s], sizes[s]) for s in order]
     rng = np.random.default_rng(seed)
     quotas = split_quotas(np.array([len(d) for d in draws], dtype=np.int64), shards, rng) if draws else []
-    drawn = [(source, block, int(shard), sizes[source], wanted[source])
+    drawn = [(source, block, int(shard))
              for i, source in enumerate(order)
              for block, shard in zip(draws[i], np.repeat(np.arange(shards), quotas[:, i]))]
-    return rows, docs.sparkSession.createDataFrame(
-        drawn, "source string, block int, shard int, source_size long, target double")
+    spark = docs.sparkSession
+    return rows, spark.createDataFrame(drawn, "source string, block int, shard int"), spark.createDataFrame(
+        [(s, sizes[s], wanted[s]) for s in order], "source string, source_size long, target double")
 
 
 def _draws(blocks: list[tuple[int, int]], wanted: float, size: int) -> list[int]:
@@ -95,23 +102,20 @@ def _draws(blocks: list[tuple[int, int]], wanted: float, size: int) -> list[int]
 def taken_words(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs``: doc_id, size, source_size, target and taken, the words that
     the mix takes of it with repeats."""
-    rows, drawn = plan_mix(docs)
-    whole = drawn.groupBy("source").agg(F.max("source_size").alias("source_size"), F.max("target").alias("target"))
+    rows, drawn, whole = plan_mix(docs)
     times = drawn.groupBy("source", "block").agg(F.count("*").alias("times"))
     times, whole = (t.withColumnRenamed("source", "from") for t in (times, whole))
     same = F.col("source").eqNullSafe(F.col("from"))
     return (rows.join(F.broadcast(times), same & (rows["block"] == times["block"]), "left").drop("from")
             .join(F.broadcast(whole), same, "left")
-            .select("doc_id", "size", F.coalesce("source_size", F.lit(0)).alias("source_size"),
-                    F.coalesce("target", F.lit(0.0)).alias("target"),
-                    (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken")))
 
 
 def mix(docs: DataFrame, shards: int = 64, seed: int = 1) -> DataFrame:
     """The mixed corpus: the columns of ``docs``, one row for each time a document is taken, dealt
     into ``shards`` partitions and shuffled within each."""
-    _, drawn = plan_mix(docs, shards, seed)
-    blocks = max(1, min(BLOCKS, ALL_BLOCKS // max(1, drawn.select("source").distinct().count())))
+    _, drawn, sources = plan_mix(docs, shards, seed)
+    blocks = _blocks(sources.count())
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     spot = F.xxhash64(F.lit(seed), "doc_id", size)
     whole = docs.select(F.struct("*").alias("doc"), F.col("source").alias("of"), spot.alias("spot"),

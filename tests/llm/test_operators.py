@@ -177,6 +177,17 @@ def test_mix_meets_its_targets(spark, nothing):
     assert mixing.taken_words(nothing).count() == 0 and mixing.mix(nothing).count() == 0
 
 
+def test_sources_of_which_nothing_is_taken(spark, monkeypatch):
+    """One document far above its source's target; with few blocks, their number depends on the sources."""
+    monkeypatch.setattr(mixing, "ALL_BLOCKS", 36)
+    rows = [(0, "w " * 20_000, "a")] + [(i, "w " * 20, f"b{i % 9}") for i in range(1, 901)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = {r.doc_id: r for r in mixing.taken_words(frame).collect()}
+    assert (taken[0].source_size, taken[0].taken) == (20_000, 0) and 0 < taken[0].target < 10_000
+    mixed = {r.doc_id: r["count"] for r in mixing.mix(frame, 4).groupBy("doc_id").count().collect()}
+    assert mixed == {i: r.taken // r.size for i, r in taken.items() if r.taken}
+
+
 def test_toxicity_finds_new_spellings(spark, nothing):
     """The insult is a made-up word that only toxic rows have, each time with another ending."""
     rows = [(i, " ".join(prose(60) + (["zorguf" + rng.choice(WORDS)] * 2 if i % 3 == 0 else []) + prose(20)), int(i % 3 == 0))
