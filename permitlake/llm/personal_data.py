@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from permitlake.llm.rows import row_no
+from permitlake.llm.suffix_tree import key_filter, may_have
 from permitlake.llm.words import run_hashes, text_slices, word_hashes
 from permitlake.session import materialize
 
@@ -22,8 +24,6 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _OTHER = re.compile(r"[\w.+-]{2,64}\s?[\[(](?:at|@)[\])]\s?[\w-]+(?:\s?(?:\.|[\[(]dot[\])])\s?\w+)+|\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,18}")
 #: A pattern needs so many different instances, and this share of its context's occurrences.
 SUPPORT, CONFIDENCE, ROUNDS = 5, 0.8, 3
-#: Patterns with most instances that are followed up.
-PATTERNS = 20_000
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -88,7 +88,7 @@ def _mentions(batches):
             instances, pa.string()), pa.array(seeds, pa.float64())], ["kind", "pattern", "instance", "score"])
 
 
-def learn_patterns(docs: DataFrame) -> set[tuple[int, int]]:
+def learn_patterns(docs: DataFrame) -> DataFrame:
     """Patterns (kind, context) that almost only identifiers stand in, learned from the known forms.
 
     Patterns and instances form a graph. In each round a pattern's confidence is what its instances
@@ -98,26 +98,22 @@ def learn_patterns(docs: DataFrame) -> set[tuple[int, int]]:
     texts = docs.select(F.col("text").cast("string"))
     mentions = materialize(texts.mapInArrow(_mentions, "kind int, pattern long, instance string, score double")
                            .groupBy("kind", "pattern", "instance").agg(F.count("*").alias("n"), F.max("score").alias("seed")))
-    often = mentions.groupBy("kind", "pattern").agg(F.count("*").alias("instances")).where(F.col("instances") >= SUPPORT)
-    chosen = often.orderBy(F.desc("instances"), "kind", "pattern").limit(PATTERNS).select("kind", "pattern")
-    wanted = np.unique(np.array([row.pattern for row in chosen.collect()], dtype=np.int64))
-    if not len(wanted):
-        return set()
+    chosen = materialize(mentions.groupBy("kind", "pattern").agg(F.count("*").alias("instances"))
+                         .where(F.col("instances") >= SUPPORT).select("kind", "pattern"))
+    wanted = key_filter(chosen.select(F.col("pattern").alias("key")))
 
     def occurrences(batches):
-        total = np.zeros(len(wanted), dtype=np.int64)
         for batch in batches:
             for _, _, data, offsets in text_slices(batch):
-                words, rows = word_hashes(data, offsets)
+                words, _ = word_hashes(data, offsets)
                 for size in (1, 2):
                     at = np.arange(max(0, len(words) - size + 1))
-                    seen = run_hashes(words, at, at + size).view(np.int64)
-                    place = np.minimum(np.searchsorted(wanted, seen), len(wanted) - 1)
-                    total += np.bincount(place[wanted[place] == seen], minlength=len(wanted))
-        yield pa.RecordBatch.from_arrays([pa.array(wanted), pa.array(total)], ["pattern", "places"])
+                    seen = run_hashes(words, at, at + size)
+                    seen, places = np.unique(seen[may_have(wanted, seen)], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(seen.view(np.int64)), pa.array(places)], ["pattern", "places"])
 
     places = texts.mapInArrow(occurrences, "pattern long, places long").groupBy("pattern").agg(F.sum("places").alias("places"))
-    graph = materialize(mentions.join(F.broadcast(chosen), ["kind", "pattern"]).join(F.broadcast(places), "pattern"))
+    graph = materialize(mentions.join(chosen.join(places, "pattern"), ["kind", "pattern"]))
     scored = graph.withColumn("score", F.col("seed"))
     for _ in range(ROUNDS):
         patterns = scored.groupBy("kind", "pattern").agg(
@@ -127,7 +123,7 @@ def learn_patterns(docs: DataFrame) -> set[tuple[int, int]]:
         best = graph.join(good, ["kind", "pattern"]).groupBy("kind", "instance").agg(F.max("confidence").alias("best"))
         scored = materialize(graph.join(best, ["kind", "instance"], "left").withColumn(
             "score", F.greatest("seed", F.when(F.col("best") >= CONFIDENCE / 2, 1.0).otherwise(0.0))))
-    return {(row.kind, row.pattern) for row in good.where(F.col("confidence") >= CONFIDENCE).collect()}
+    return good.where(F.col("confidence") >= CONFIDENCE).select("kind", "pattern")
 
 
 def find_identifiers(docs: DataFrame) -> DataFrame:
@@ -137,20 +133,28 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     ``base`` has the known forms, ``spans`` also what stands in a learned pattern. A NULL text counts
     as empty; rows that repeat are searched each.
     """
-    patterns = learn_patterns(docs)
-
     def search(batches):
         for batch in batches:
-            results = [], []
-            for text in batch.column(1):
+            known, possible = [], []
+            for text in batch.column(2):
                 text = text.as_py() or ""
                 base = base_spans(text)
-                more = [s for s in other_spans(text, base) if any((s[0], p) in patterns for p in contexts(text, *s))] if patterns else []
-                for result, spans in zip(results, (base, sorted(base + more))):
-                    result.append([{"kind": KINDS[k], "start": s, "end": e} for k, s, e in spans])
-            kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(r, kind) for r in results)], ["doc_id", "base", "spans"])
-
-    span = "array<struct<kind:string,start:int,end:int>>"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        search, f"doc_id long, base {span}, spans {span}")
+                known.append([{"kind": k, "start": s, "end": e} for k, s, e in base])
+                possible.append([{"kind": k, "start": s, "end": e, "patterns": contexts(text, k, s, e)} for k, s, e in other_spans(text, base)])
+            span = [("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(known, pa.list_(pa.struct(span))), pa.array(
+                possible, pa.list_(pa.struct([*span, ("patterns", pa.list_(pa.int64()))])))], ["row_no", "doc_id", "base", "possible"])
+
+    span = "kind:int,start:int,end:int"
+    rows = materialize(docs.select(row_no(), F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        search, f"row_no long, doc_id long, base array<struct<{span}>>, possible array<struct<{span},patterns:array<long>>>"))
+    more = (rows.select("row_no", F.explode("possible").alias("span")).select("row_no", "span.*")
+            .withColumn("pattern", F.explode("patterns")).join(learn_patterns(docs), ["kind", "pattern"], "left_semi")
+            .groupBy("row_no").agg(F.collect_set(F.struct("kind", "start", "end")).alias("more")))
+
+    def named(spans):
+        kinds = F.array(*map(F.lit, KINDS))
+        return F.transform(spans, lambda s: F.struct(kinds[s["kind"]].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+
+    return rows.join(more, "row_no", "left").select(
+        "doc_id", named(F.col("base")).alias("base"), named(F.array_sort(F.coalesce(F.concat("base", "more"), "base"))).alias("spans"))

@@ -213,6 +213,14 @@ def test_identifiers(spark, nothing):
     assert not found[100].spans and personal_data.find_identifiers(nothing).count() == 0
 
 
+def test_a_rare_label_among_many_patterns(spark):
+    """Made-up numbers: 10,100 words stand before six each, and one label before five."""
+    rows = [(i, " ".join(f"q w{n % 10_100} +1555{n:07d}" for n in range(i * 101, i * 101 + 101))) for i in range(600)]
+    rows += [(1000 + i, f"x Durchwahl: +49 30 555010{i}") for i in range(5)] + [(2000, "x Durchwahl: 555-010-2000 y")]
+    found = personal_data.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 2000").first()
+    assert [(s.kind, s.start, s.end) for s in found.spans] == [("phone", 13, 25)] and not found.base
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(600, 16)))]
