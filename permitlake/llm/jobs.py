@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitlake.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from permitlake.llm.exact_dedup import mark_exact_duplicates
-
 from permitlake.llm.mixing import taken_words
 from permitlake.llm.neighbours import nearest
 from permitlake.llm.personal_data import KINDS, find_identifiers
@@ -16,6 +17,8 @@ from permitlake.llm.shingle_join import near_duplicates
 from permitlake.llm.suffix_tree import score_texts
 from permitlake.llm.toxicity import train_toxicity, with_toxicity
 from permitlake.llm.url_filter import judge_pages
+from permitlake.llm.vector_codes import compress_vectors
+from permitlake.session import materialize
 
 #: Documents of this score or more are rejected as toxic.
 TOXIC = 0.7
@@ -85,3 +88,14 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word count, words in passages that occur elsewhere, and a digest of the rest."""
     return without_repeats(spark.read.parquet(f"{folder}/documents.parquet")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code with its error, alone and over its label, and a digest of the codebooks."""
+    coded, books = compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), keep=["label"])
+    coded = materialize(coded)
+    labels = coded.groupBy(F.col("label").alias("same")).agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(digest).alias("codebooks_sha256"))
