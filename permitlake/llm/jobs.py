@@ -12,6 +12,7 @@ from permitlake.llm.exact_dedup import mark_exact_duplicates
 from permitlake.llm.mixing import taken_words
 from permitlake.llm.neighbours import nearest
 from permitlake.llm.personal_data import KINDS, find_identifiers
+from permitlake.llm.ranked_search import rank_documents
 from permitlake.llm.repeats import without_repeats
 from permitlake.llm.shingle_join import near_duplicates
 from permitlake.llm.suffix_tree import score_texts
@@ -99,3 +100,9 @@ def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     return coded.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
         F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(digest).alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    found = rank_documents(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.withColumnRenamed("query_id", "item_id")
