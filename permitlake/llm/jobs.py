@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from permitlake.llm.byte_bpe import decode_ids, encode_texts, read_ranks
 from permitlake.llm.exact_dedup import mark_exact_duplicates
+from permitlake.llm.language_id import train_languages, with_language
 from permitlake.llm.mixing import taken_words
 from permitlake.llm.neighbours import nearest
 from permitlake.llm.personal_data import KINDS, find_identifiers
@@ -106,3 +107,11 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     found = rank_documents(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
     return found.withColumnRenamed("query_id", "item_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from a model that never sees the held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return with_language(docs.select("doc_id", "text"), train_languages(docs.where(~held_out)), language="lang_pred", score="score").select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
