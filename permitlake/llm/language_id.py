@@ -50,7 +50,9 @@ class LanguageModel:
     def step(self, data: np.ndarray, at: int, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """Gates, the part of the last state in the new one, and the new state, at byte ``at`` from
         either end of the windows ``data`` (WINDOW, windows)."""
-        seen = np.stack([np.take(reads, data[place], axis=1) for reads, place in zip(self.reads, (at, -1 - at))])
+        seen = np.empty((2, 3 * UNITS, data.shape[1]), dtype=self.reads.dtype)
+        for way, place in enumerate((at, -1 - at)):
+            np.take(self.reads[way], data[place], axis=1, out=seen[way], mode="clip")
         past = self.recalls @ state
         gates = seen[:, :2 * UNITS]
         gates += past[:, :2 * UNITS]
@@ -58,7 +60,10 @@ class LanguageModel:
         new = seen[:, 2 * UNITS:]
         new += gates[:, :UNITS] * past[:, 2 * UNITS:]
         np.tanh(new, out=new)
-        return gates, past[:, 2 * UNITS:], new, new + gates[:, UNITS:] * (state - new)
+        state = state - new
+        state *= gates[:, UNITS:]
+        state += new
+        return gates, past[:, 2 * UNITS:], new, state
 
     def odds(self, states: np.ndarray) -> np.ndarray:
         """Probability of each language at every byte, from the states in reading order."""
