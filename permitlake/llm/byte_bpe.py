@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_START = re.compile(r" (?=\S)")
+#: Longest piece whose entries may ask for one another; longer ones are filled from the front.
+DEEPEST = 400
 #: Most words whose encodings a worker keeps.
 KEPT_PIECES = 300_000
 
@@ -120,8 +122,9 @@ class PrefixTable:
         return last[end]
 
     def tokens(self) -> list[int]:
-        for end in range(64, len(self.data), 64):  # keeps the recursion short
-            self.last_token(end)
+        if len(self.data) > DEEPEST:
+            for end in range(1, len(self.data)):  # each entry then only looks at those before it
+                self.last_token(end)
         found, end = [], len(self.data)
         while end:
             token = self.last_token(end)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import string
 import struct
 from collections import Counter
 
@@ -136,6 +137,16 @@ def test_edits_keep_the_encoding_exact():
         assert table.tokens() == byte_bpe.PrefixTable(ranks, text[:start] + b"thing" + text[end:]).tokens()
 
 
+def test_very_long_words():
+    """Every letter, far more often than the longest token holds it."""
+    ranks = byte_bpe.read_ranks()
+    table = byte_bpe._ranks(ranks)
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=table.of, special_tokens={})
+    for letter in string.ascii_letters + "=é日":
+        expected = known.encode_ordinary(" " + letter * 20_000)
+        assert table.pieces.encode(" " + letter * 20_000) == struct.pack(f"<{len(expected)}I", *expected)
+
+
 def test_scores_sum_to_one_over_the_vocabulary(spark, docs, nothing):
     scores = suffix_tree.score_texts(docs, F.lit(True)).collect()
     assert len(scores) == docs.count() and all(r.score < 0 and r.n_known == r.n_tokens for r in scores)
