@@ -72,3 +72,23 @@ def reject_rows(bids: DataFrame, thousands: bool = False) -> DataFrame:
     return (bids.select("record_id", "month", "bidding_no", "vehicle_class", "premium",
                         reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+ROUND_KEY = ["month", "bidding_no", "vehicle_class"]
+
+
+def latest_reports(bids: DataFrame) -> DataFrame:
+    """The current result of each round and class: its report with the greatest record_id, as stored,
+    and ``reports``, the number of different record_ids. NULL classes are one class.
+
+    Each task keeps one report of a result before rows are shuffled, however often it was revised.
+    """
+    others = [c for c in bids.columns if c not in ROUND_KEY]
+    latest = F.max(F.struct("record_id", *[c for c in others if c != "record_id"]))
+    return (bids.groupBy(*ROUND_KEY).agg(latest.alias("_latest"), F.count_distinct("record_id").alias("reports"))
+            .select(*[c if c in ROUND_KEY else F.col(f"_latest.{c}").alias(c) for c in bids.columns], "reports"))
+
+
+def replaced_reports(bids: DataFrame, latest: DataFrame) -> DataFrame:
+    """Every report that is not in ``latest``, once: later copies of a record_id add nothing."""
+    return bids.join(latest.select("record_id"), "record_id", "left_anti").select(*bids.columns).dropDuplicates(["record_id"])

@@ -15,7 +15,7 @@ from permitlake.functions import (BANDS, band_label, category_of, collapse_space
                                   strip_space)
 from permitlake.functions.text import BAND_CODE, SPACE_RUN
 from permitlake.operators.bids import NOTEBOOK, PIPELINE, check_profile
-from permitlake.operators.sequence import BROADCAST_ROWS, exclusive_running_sum
+from permitlake.operators.sequence import exclusive_running_sum, number_runs
 from permitlake.schemas import CAR_CATEGORY_IDS
 from permitlake.session import materialize
 
@@ -105,26 +105,29 @@ def section_items(docs: DataFrame, doc_col: str = "doc_id") -> DataFrame:
                     F.col("e.item_no").cast("int").alias("item_no"), "e.item"))
 
 
+def listed_models(docs: DataFrame, *columns: str, strip_band: bool = False) -> DataFrame:
+    """Car model records of each document: ``columns`` of the document, band, car_model, category and
+    the entry's position (section_no, item_no)."""
+    models = models_of(entries_of(sections_of(F.col("text"))), strip_band)
+    return (docs.select(*columns, F.explode(models).alias("m"))
+            .select(*columns, "m.band", "m.car_model", "m.category",
+                    F.col("m.section_no").cast("int").alias("section_no"),
+                    F.col("m.item_no").cast("int").alias("item_no")))
+
+
 def extract_models(docs: DataFrame, doc_col: str = "doc_id", strip_band: bool = False) -> DataFrame:
     """Car model records numbered 1..N across documents in (doc, section, entry) order.
 
     Columns: car_id, ``doc_col``, band, car_model, category, plus the entry position.
-    The parsed arrays are saved once; per-document counts become starting offsets through a
-    size-checked running sum (one window up to a million documents, a two-level scan beyond), so
-    numbering never gathers an unbounded number of rows into one task; the offsets are broadcast
-    only up to ``BROADCAST_ROWS`` documents.
+    The parsed arrays are saved once; a running sum over their sizes gives each document its first
+    number. Where no number is needed, use ``listed_models``, which saves nothing.
     """
     parsed = materialize(docs.select(
         doc_col, models_of(entries_of(sections_of(F.col("text"))), strip_band).alias("models")))
-    counts = parsed.select(doc_col, F.size("models").alias("n"))
-    documents = counts.count()
-    offsets = exclusive_running_sum(counts, [doc_col], "n", "offset",
-                                    rows=documents).select(doc_col, "offset")
-    if documents <= BROADCAST_ROWS:
-        # One row per document, at most BROADCAST_ROWS of them: small enough to broadcast.
-        offsets = F.broadcast(offsets)
-    numbered = parsed.join(offsets, doc_col)
-    return (numbered.select(doc_col, "offset", F.posexplode("models").alias("pos", "m"))
+    offsets = exclusive_running_sum(parsed.select(doc_col, F.size("models").alias("n")),
+                                    [doc_col], "n", "offset").select(doc_col, "offset")
+    return (parsed.join(offsets, doc_col)
+            .select(doc_col, "offset", F.posexplode("models").alias("pos", "m"))
             .select((F.col("offset") + F.col("pos") + F.lit(1)).cast("long").alias("car_id"),
                     doc_col, "m.band", "m.car_model", "m.category",
                     F.col("m.section_no").cast("int").alias("section_no"),
@@ -135,10 +138,10 @@ def relabel_band_runs(models: DataFrame, doc_col: str = "doc_id",
                       labels: list[str] | None = None) -> DataFrame:
     """Adds original_band and relabels band by runs of the band's first letter within a document.
 
-    Run k (1-based, restarting per document, in car_id order) gets the k-th label, clamped to the
+    Run k (1-based, restarting per document, in text order) gets the k-th label, clamped to the
     last. Windows are partitioned by document, so each task orders only its documents' rows.
     """
-    w = Window.partitionBy(doc_col).orderBy("car_id")
+    w = Window.partitionBy(doc_col).orderBy("section_no", "item_no")
     letter = first_letter(F.col("band"))
     prev = F.lag(letter).over(w)
     flagged = models.withColumn("_new_run", (prev.isNull() | (letter != prev)).cast("int"))
@@ -157,23 +160,64 @@ def category_id_of(category: Column) -> Column:
     return expr.cast("int")
 
 
-def car_entries(pages: DataFrame, profile: str = PIPELINE, doc_col: str = "doc_id") -> DataFrame:
+def valid_band(band: Column) -> Column:
+    """The band when it is one of the nine emission bands, else NULL."""
+    return F.when(band.isin(BANDS), band)
+
+
+def car_entries(pages: DataFrame, profile: str = PIPELINE, doc_col: str = "doc_id",
+                numbered: bool = True) -> DataFrame:
     """Parsed car entries before cleaning: car_id, doc, band (valid-or-NULL under pipeline,
-    relabelled under notebook), car_model, category_id (NULL when unmapped)."""
+    relabelled under notebook), car_model, category_id (NULL when unmapped). Without ``numbered``
+    there is no car_id, and nothing is saved on the way."""
     check_profile(profile)
-    models = extract_models(assemble_for_profile(pages, profile, doc_col), doc_col)
+    text = assemble_for_profile(pages, profile, doc_col)
+    models = extract_models(text, doc_col) if numbered else listed_models(text, doc_col)
     if profile == PIPELINE:
-        models = models.withColumn("band", F.when(F.col("band").isin(BANDS), F.col("band")))
+        models = models.withColumn("band", valid_band(F.col("band")))
     else:
         models = relabel_band_runs(models, doc_col)
-    return models.select("car_id", doc_col, "band", "car_model",
+    return models.select(*(["car_id"] if numbered else []), doc_col, "band", "car_model",
                          category_id_of(F.col("category")).alias("category_id"))
 
 
 def car_reference(entries: DataFrame) -> DataFrame:
-    """The car dimension: entries with a category key; ids keep their gaps."""
-    return (entries.filter(F.col("category_id").isNotNull())
-            .select("car_id", "band", "car_model", "category_id"))
+    """The car dimension: entries with a category key; ids, where there are any, keep their gaps."""
+    ids = ["car_id"] if "car_id" in entries.columns else []
+    return entries.filter(F.col("category_id").isNotNull()).select(*ids, "band", "car_model", "category_id")
+
+
+def listed_cars(docs: DataFrame, *columns: str) -> DataFrame:
+    """Cars that the documents list, for comparing names: ``columns`` of the document, band (NULL
+    when not valid), car_model, category_id and the entry's position.
+
+    A section's band is no part of its first name, and white space in names is single spaces, since
+    names wrap over lines. Entries without a category are left out.
+    """
+    return listed_models(docs, *columns, strip_band=True).select(
+        *columns, valid_band(F.col("band")).alias("band"), F.regexp_replace("car_model", SPACE_RUN, " ").alias("car_model"),
+        category_id_of(F.col("category")).alias("category_id"), "section_no", "item_no").where("category_id is not null")
+
+
+def car_history(docs: DataFrame) -> DataFrame:
+    """Versions of each listed model over all documents (path, modification_time and text).
+
+    Of a document that lists a model repeatedly the first entry counts. The documents of a model, by
+    modification_time, then path, form a version as long as band and category_id stay the same;
+    documents that do not list it do not matter. Returns car_model, version (from 1), band,
+    category_id, valid_from, valid_to (start of the next version, NULL for the last) and documents.
+    """
+    listed = (listed_cars(docs, "path", "modification_time").groupBy("path", "modification_time", "car_model")
+              .agg(F.min_by(F.struct("band", "category_id"), F.struct("section_no", "item_no")).alias("is"))
+              .select("path", "modification_time", "car_model", "is.band", "is.category_id"))
+    runs = number_runs(listed, ["car_model"], ["modification_time", "path"], ["band", "category_id"], "version")
+    versions = materialize(runs.groupBy("car_model", "version").agg(
+        F.min("band").alias("band"), F.min("category_id").alias("category_id"),
+        F.min("modification_time").alias("valid_from"), F.count(F.lit(1)).alias("documents")))
+    # A join, not a window over a model: one model may have very many versions.
+    later = versions.select("car_model", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(later, ["car_model", "version"], "left").select(
+        "car_model", "version", "band", "category_id", "valid_from", "valid_to", "documents")
 
 
 def page_sequence_check(pages: DataFrame, doc_col: str = "doc_id") -> DataFrame:
@@ -216,6 +260,6 @@ def documents_without_models(docs: DataFrame, doc_col: str = "doc_id") -> DataFr
 
 
 __all__ = ["NOTEBOOK", "PIPELINE", "assemble_documents", "assemble_for_profile", "car_entries",
-           "car_reference", "category_id_of", "document_sections", "documents_without_models",
-           "entries_of", "extract_models", "models_of", "page_sequence_check",
+           "car_history", "car_reference", "category_id_of", "document_sections", "documents_without_models",
+           "entries_of", "extract_models", "listed_cars", "listed_models", "models_of", "page_sequence_check",
            "relabel_band_runs", "section_items", "sections_of"]

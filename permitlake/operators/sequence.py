@@ -1,58 +1,78 @@
-"""Dense, ordered numbering without moving all rows into one task."""
+"""Numbering and comparing rows in order without moving all rows, or all rows of one key, into one task.
+
+Rows are dealt into ranges of the ordering columns and saved. Each range is scanned by itself; one small
+row for each range then tells the later ranges what came before them.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitlake.session import materialize
 
+RANGE = "_range"
+
+
+def in_ranges(df: DataFrame, columns: list[str], partitions: int | None = None) -> DataFrame:
+    """Saves ``df`` in ranges of ``columns``; the added column ``_range`` numbers them in order.
+
+    Saved, because a second computation could draw other borders. Rows that are equal in ``columns``
+    share a range. ``partitions`` defaults to the session's number of shuffle partitions.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(n, *columns).withColumn(RANGE, F.spark_partition_id()))
 
-# Largest row count scanned by one ordered window in a single task (about 16 MB of keys and sums).
-SINGLE_TASK_SCAN_ROWS = 1_000_000
-# Largest row count of a per-key table that is broadcast by request (keys may be long paths, so
-# this stays well below the window bound); above it the join shuffles, or adaptive execution
-# broadcasts it when its measured size allows.
-BROADCAST_ROWS = 100_000
 
+def same_keys(left: DataFrame, right: DataFrame, keys: list[str]):
+    """Join condition: equal in all ``keys``, NULL equal to NULL."""
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
-def exclusive_running_sum(df: DataFrame, order_cols: list[str], value_col: str,
-                          out_col: str, partitions: int | None = None,
-                          rows: int | None = None) -> DataFrame:
+
+def exclusive_running_sum(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
+                          partitions: int | None = None) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over all rows that sort before this row.
 
-    ``df`` should be cheap to count (saved rows). Up to ``SINGLE_TASK_SCAN_ROWS`` rows one ordered
-    window does the scan. Beyond that a two-level scan runs: rows are range-partitioned by
-    ``order_cols``, each partition's total is computed, the (few) totals are scanned in partition
-    order, and each row adds the running sum inside its own partition. The range assignment is
-    saved once so both levels see the same partitions. ``order_cols`` must identify rows uniquely.
-    ``rows`` is the row count of ``df`` when the caller already knows it.
+    ``order_cols`` must identify rows uniquely.
     """
-    if (df.count() if rows is None else rows) <= SINGLE_TASK_SCAN_ROWS:
-        before = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out_col, F.coalesce(F.sum(value_col).over(before), F.lit(0))
-                             .cast("long"))
-    return two_level_running_sum(df, order_cols, value_col, out_col, partitions)
+    ranged = in_ranges(df, order_cols, partitions)
+    before = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranged.groupBy(RANGE).agg(F.sum(value_col).alias("_total"))
+              .select(RANGE, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start")))
+    inside = Window.partitionBy(RANGE).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
+    # One row for each range: their number bounds what is broadcast.
+    return (local.join(F.broadcast(starts), RANGE)
+            .withColumn(out_col, (F.col("_start") + F.col("_local")).cast("long"))
+            .drop(RANGE, "_start", "_local"))
 
 
-def two_level_running_sum(df: DataFrame, order_cols: list[str], value_col: str,
-                          out_col: str, partitions: int | None = None) -> DataFrame:
-    """The distributed form of ``exclusive_running_sum`` (see there)."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *order_cols)
-                         .withColumn("_part", F.spark_partition_id()))
-    starts = (ranged.groupBy("_part").agg(F.sum(value_col).alias("_part_total"))
-              .withColumn("_part_start", F.coalesce(
-                  F.sum("_part_total").over(Window.orderBy("_part").rowsBetween(
-                      Window.unboundedPreceding, -1)), F.lit(0)))
-              .select("_part", "_part_start"))
-    inside = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(inside), F.lit(0)))
-    # One row per range partition: the partition count bounds what is broadcast.
-    return (local.join(F.broadcast(starts), "_part")
-            .withColumn(out_col, (F.col("_part_start") + F.col("_local")).cast("long"))
-            .drop("_part", "_part_start", "_local"))
+def number_runs(df: DataFrame, keys: list[str], order_cols: list[str], value_cols: list[str],
+                out_col: str, partitions: int | None = None) -> DataFrame:
+    """Adds ``out_col``: the number (from 1, for each key) of the run a row belongs to.
+
+    A run is a longest series of neighbours, in the order of ``order_cols``, that agree in
+    ``value_cols``; NULL equals NULL, in keys as well. ``order_cols`` must tell the rows of a key
+    apart. One key may hold most rows: its rows lie in many ranges, and of each range only the first
+    and last value and the number of changes are compared across.
+    """
+    ranged = in_ranges(df, [*keys, *order_cols], partitions)
+    inside = Window.partitionBy(RANGE, *keys).orderBy(*order_cols)
+    value, place = F.struct(*value_cols), F.struct(*order_cols)
+    changes = ((F.row_number().over(inside) > 1) & ~value.eqNullSafe(F.lag(value).over(inside))).cast("long")
+    marked = ranged.withColumn("_changes", changes)
+    across = Window.partitionBy(*keys).orderBy(RANGE)
+    pieces = (marked.groupBy(RANGE, *keys)
+              .agg(F.min_by(value, place).alias("_first"), F.max_by(value, place).alias("_last"),
+                   F.sum("_changes").alias("_inside"))
+              .withColumn("_turns", (~F.col("_first").eqNullSafe(F.lag("_last").over(across))).cast("long"))
+              .withColumn("_before", F.sum("_turns").over(across) + F.sum("_inside").over(across) - F.col("_inside"))
+              .select(RANGE, *keys, "_before"))
+    counted = marked.withColumn("_changes", F.sum("_changes").over(inside))
+    return counted.join(pieces, same_keys(counted, pieces, [RANGE, *keys])).select(
+        *[counted[c] for c in df.columns], (F.col("_before") + F.col("_changes")).cast("int").alias(out_col))
 
 
 def surrogate_key(df: DataFrame, order_cols: list[str], key_col: str) -> DataFrame:

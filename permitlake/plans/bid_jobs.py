@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from permitlake.functions import measure_outcome, parse_measure
 from permitlake.operators import bids as bid_ops
 from permitlake.operators import quality
+from permitlake.operators.bids import ROUND_KEY
 from permitlake.operators.star import (FACT_COLUMNS, build_bid_star as build_star_tables,
                                        fact_for_load, fact_output)
 from permitlake.plans.common import bids, job_warehouse
 from permitlake.schemas import BID_RECORDS, CATEGORY_TABLE, DATE_TABLE, FACT_TABLE, MEASURES
 from permitlake.session import concurrently
 
-ROUND_KEY = ["month", "bidding_no", "vehicle_class"]
-
 
 def wanted_class_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rounds of Categories A, B and E by exact match, unchanged."""
@@ -112,6 +111,16 @@ def bid_reject_rows(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("quarantine")
 
 
+def current_bid_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest report of each round and class; written as a table, and the reports that it
+    replaces as another. Together they hold every record_id once."""
+    wh = job_warehouse(spark, "current_bid_rounds", folder)
+    wh.replace("current_rounds", bid_ops.latest_reports(bids(spark, folder)))
+    current = wh.read("current_rounds")
+    wh.replace("replaced_reports", bid_ops.replaced_reports(bids(spark, folder), current))
+    return current.select(*ROUND_KEY, "record_id", *MEASURES, "reports")
+
+
 def bid_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, wanted, kept with a valid premium, and fact rows produced - in one pass."""
     wanted = bid_ops.is_wanted_class(F.col("vehicle_class"))

@@ -165,3 +165,13 @@ PREMIUM_SPREAD_BY_MONTH_SQL = (
     "AS category_code, date_id, count(*) AS rounds, CAST(min(premium) AS DOUBLE) AS low_premium, "
     "CAST(max(premium) AS DOUBLE) AS high_premium, CAST(max(premium) - min(premium) AS DOUBLE) AS spread "
     "FROM clean GROUP BY category_id, date_id")
+
+# Copies of a report are equal, so one row of each result's greatest record_id stands for it.
+CURRENT_BID_ROUNDS_SQL = """
+WITH results AS (
+  SELECT month, bidding_no, vehicle_class, max(record_id) AS record_id, count(DISTINCT record_id) AS reports
+  FROM bid_records GROUP BY month, bidding_no, vehicle_class)
+SELECT DISTINCT r.month, r.bidding_no, r.vehicle_class, r.record_id, b.quota, b.bids_success, b.bids_received,
+       b.premium, r.reports
+FROM results AS r JOIN bid_records AS b ON b.record_id = r.record_id
+"""

@@ -68,8 +68,8 @@ def relabel_band_runs(spark: SparkSession, folder: str) -> DataFrame:
     return docs.relabel_band_runs(docs.extract_models(text)).select("car_id", "original_band", "band")
 
 
-def _cars(spark, folder, profile="pipeline"):
-    return docs.car_reference(docs.car_entries(pages(spark, folder), profile))
+def _cars(spark, folder, profile="pipeline", numbered=True):
+    return docs.car_reference(docs.car_entries(pages(spark, folder), profile, numbered=numbered))
 
 
 def build_car_reference(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,16 +88,16 @@ def build_car_reference_notebook(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_models(spark: SparkSession, folder: str) -> DataFrame:
     """Category A cars in bands A1 and A2."""
-    return reports.recommend_models(_cars(spark, folder), category_dim(spark))
+    return reports.recommend_models(_cars(spark, folder, numbered=False), category_dim(spark))
 
 
 def recommend_models_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """Notebook-rules cars with category id 1 in bands A1 and A2."""
-    return reports.recommend_models_by_id(_cars(spark, folder, "notebook"), category_dim(spark))
+    return reports.recommend_models_by_id(_cars(spark, folder, "notebook", numbered=False), category_dim(spark))
 
 
 def _entries_notebook(spark, folder):
-    return docs.car_entries(pages(spark, folder), "notebook")
+    return docs.car_entries(pages(spark, folder), "notebook", numbered=False)
 
 
 def car_extraction_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +132,7 @@ def car_reference_tail(spark: SparkSession, folder: str) -> DataFrame:
 
 def models_per_band(spark: SparkSession, folder: str) -> DataFrame:
     """Cars and distinct model names per band and category."""
-    return (_cars(spark, folder).groupBy("band", "category_id")
+    return (_cars(spark, folder, numbered=False).groupBy("band", "category_id")
             .agg(F.count(F.lit(1)).cast("long").alias("cars"),
                  F.count_distinct("car_model").cast("long").alias("distinct_models")))
 
@@ -140,7 +140,7 @@ def models_per_band(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_models_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Cars and a HyperLogLog sketch estimate (about 0.4% relative error, exact for small
     counts) of distinct model names per band."""
-    return (_cars(spark, folder).groupBy("band")
+    return (_cars(spark, folder, numbered=False).groupBy("band")
             .agg(F.count(F.lit(1)).cast("long").alias("cars"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("car_model", 16)).cast("long")
                  .alias("distinct_models")))
@@ -157,6 +157,16 @@ def documents_without_models(spark: SparkSession, folder: str) -> DataFrame:
     return docs.documents_without_models(docs.assemble_documents(pages(spark, folder)))
 
 
+def car_reference_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each listed model's band or category changed, over all landed files; replaces the history
+    table and the table of files that could not be read."""
+    landed = read_table(spark, folder, "doc_files", spread_scan=True)
+    wh = job_warehouse(spark, "car_reference_history", folder)
+    wh.replace("car_reference_history", docs.car_history(file_src.document_texts(landed)))
+    wh.replace("unreadable_files", file_src.unreadable_files(landed))
+    return wh.read("car_reference_history")
+
+
 def document_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Size, time, decode status and page count of each landed file."""
     return file_src.document_inventory(files(spark, folder))

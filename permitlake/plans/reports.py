@@ -133,6 +133,17 @@ def recommend_models_by_id(cars: DataFrame, category_dim: DataFrame, category_id
             .select("band", "car_model", "category_code"))
 
 
+def permit_cost_by_model(cars: DataFrame, fact: DataFrame, category_dim: DataFrame) -> DataFrame:
+    """(car_model, band, category_code, date_id, permit_premium): each distinct car with the mean
+    premium of its category's latest month; NULL for a category without a fact row."""
+    latest = fact.groupBy("category_id").agg(F.max(F.struct("date_id", "average_premium_monthly")).alias("last"))
+    costs = (category_dim.join(latest, "category_id", "left")
+             .select("category_id", "category_code", "last.date_id", F.col("last.average_premium_monthly").alias("permit_premium")))
+    # One row for each category is broadcast.
+    return (cars.select("car_model", "band", "category_id").distinct().join(F.broadcast(costs), "category_id")
+            .select("car_model", "band", "category_code", "date_id", "permit_premium"))
+
+
 def subscription_by_month(fact: DataFrame, category_dim: DataFrame) -> DataFrame:
     """(category_code, date_id, monthly_quota, bids_received_monthly, bids_success_monthly,
     subscription_ratio, success_share): bids received per permit offered and the share of offered

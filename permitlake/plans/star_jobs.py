@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitlake.operators import bids as bid_ops
+from permitlake.operators.documents import assemble_documents, listed_cars
 from permitlake.operators.quality import star_constraint_report as constraint_report
-from permitlake.operators.star import build_bid_star, category_dim, fact_for_load
-from permitlake.plans import etl, forecast, reports
+from permitlake.operators.star import build_bid_star, category_dim, fact_for_load, fact_output
+from permitlake.plans import etl, forecast, reports, sql_reports
 from permitlake.plans.common import bids, files, job_warehouse, pages, responses
-from permitlake.plans.warehouse import Warehouse, load_star as gated_load
+from permitlake.plans.warehouse import Warehouse, backfill_star, load_star as gated_load
 from permitlake.schemas import CAR_TABLE, CATEGORY_TABLE, FACT_TABLE
 
 
@@ -37,6 +38,20 @@ def load_star_notebook(spark: SparkSession, folder: str) -> DataFrame:
                       job_warehouse(spark, "load_star_notebook", folder), "notebook", stage=False)
 
 
+def backfill_warehouse(spark: SparkSession, folder: str, database: str = "permit_warehouse") -> DataFrame:
+    """Builds the catalog database ``database`` year by year and asks it both sample reports in SQL.
+
+    Returns the rows that each year added. The reports are stored as tables of the job's warehouse,
+    premium_by_category and recommended_models.
+    """
+    grown = backfill_star(_star(spark, folder), database)
+    wh = job_warehouse(spark, "backfill_warehouse", folder)
+    premiums, models = sql_reports.run_sample_reports(spark, database)
+    wh.replace("premium_by_category", premiums)
+    wh.replace("recommended_models", models)
+    return grown
+
+
 def sample_reports(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The two sample reports read from a loaded warehouse: premium by category and the
     recommended models. Raises when a table cannot be read."""
@@ -125,6 +140,12 @@ def missing_fact_months(spark: SparkSession, folder: str) -> DataFrame:
     return reports.missing_fact_months(*_report_inputs(spark, folder))
 
 
+def permit_cost_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """What a permit for each listed car cost on average in its category's latest month."""
+    return reports.permit_cost_by_model(listed_cars(assemble_documents(pages(spark, folder))),
+                                        fact_output(build_bid_star(bids(spark, folder))["fact"]), category_dim(spark))
+
+
 def premium_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of round premiums per category (rank error at most
     0.01% of the rows)."""

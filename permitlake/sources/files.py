@@ -47,6 +47,18 @@ def document_inventory(files: DataFrame) -> DataFrame:
                          pages.cast("int").alias("pages"))
 
 
+def document_texts(files: DataFrame) -> DataFrame:
+    """path, modification_time and text of each readable file: its pages joined by line breaks, in
+    file order."""
+    text = F.translate(F.col("content").cast("string"), PAGE_BREAK, "\n")
+    return files.where(file_status() == "ok").select("path", "modification_time", text.alias("text"))
+
+
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """path and error ('empty' or 'not_utf8') of each file without readable text."""
+    return files.select("path", file_status().alias("error")).where("error <> 'ok'")
+
+
 def extract_pages(files: DataFrame,
                   decoder: Callable[[bytes], list[str]] | None = None) -> DataFrame:
     """Every page of every file: (path, page_no, text, error).

@@ -66,7 +66,8 @@ def classify(parsed: DataFrame) -> DataFrame:
 
 def response_status(responses: DataFrame) -> DataFrame:
     """One row per response: response_id, status, record_count."""
-    return classify(parse_bodies(responses)).select("response_id", "status", "record_count")
+    return classify(parse_bodies(responses, literal_numbers=False)).select(
+        "response_id", "status", "record_count")
 
 
 def explode_records(classified: DataFrame, require_ok: bool = True) -> DataFrame:
@@ -137,7 +138,7 @@ def key_inventory(responses: DataFrame) -> DataFrame:
     keys = F.concat(tagged("envelope", F.map_keys(get_path(doc, "$", _OBJECT))),
                     tagged("result", F.map_keys(get_path(doc, "$.result", _OBJECT))),
                     record_keys)
-    return (parse_bodies(responses).select(F.inline(keys))
+    return (parse_bodies(responses, literal_numbers=False).select(F.inline(keys))
             .groupBy("level", "key").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
@@ -181,3 +182,31 @@ def read_response_files(spark, path: str, glob: str | None = None) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.lit(None).cast("int").alias("http_status"),
         F.col("value").alias("body"))
+
+
+# The largest whole number of 18 digits, the longest that a paging number may have.
+_LARGEST_PAGING_NUMBER = 10**18 - 1
+
+
+def paging(responses: DataFrame) -> DataFrame:
+    """What each usable page says of its place in the feed: resource_id, start, stop (not included)
+    and total, for responses that are 'ok' or 'empty'.
+
+    Responses whose offset or total is not a JSON number of 1 to 18 bare digits are left out. A
+    resource_id that is not a JSON string is NULL.
+    """
+    def number(name):
+        value = get_path("doc", f"$.result.{name}")
+        plain = F.when(F.schema_of_variant(value) == "BIGINT", get_path(value, "$", "long"))
+        return F.when(plain.between(0, _LARGEST_PAGING_NUMBER), plain).alias(name)
+
+    resource = get_path("doc", "$.result.resource_id")
+    pages = classify(parse_bodies(responses, literal_numbers=False)).where(F.col("status").isin(OK, "empty")).select(
+        F.when(F.schema_of_variant(resource) == "STRING", get_path(resource, "$", "string")).alias("resource_id"),
+        number("offset"), number("total"), "record_count",
+        # '-0' has a sign, which the parsed number 0 no longer shows: such a body is read again as text.
+        F.when(F.col("body").rlike(r"-0\s*[,}]"), F.col("body")).alias("body"))
+    unsigned = [F.coalesce(get_path("doc", f"$.result.{name}", "string") != "-0", F.lit(True)) for name in ("offset", "total")]
+    return (parse_bodies(pages).where("offset is not null and total is not null").where(unsigned[0] & unsigned[1])
+            .select("resource_id", F.col("offset").alias("start"),
+                    (F.col("offset") + F.col("record_count")).alias("stop"), "total"))

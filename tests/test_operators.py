@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from permitlake.functions import parse_measure, split_entries
-from permitlake.operators.sequence import exclusive_running_sum, two_level_running_sum
+from permitlake.operators.sequence import exclusive_running_sum
 from permitlake.schemas import API_RESPONSES, DOC_FILES
 from permitlake.session import materialize
 from permitlake.sources import files as file_src
@@ -15,7 +15,7 @@ from permitlake.sources import responses as feed
 from tests import brute
 
 
-def test_two_level_running_sum_matches_prefix_sums(spark):
+def test_running_sum_matches_prefix_sums(spark):
     rng = random.Random(7)
     rows = [(k, rng.randint(0, 9)) for k in rng.sample(range(10_000), 2_000)]
     df = materialize(spark.createDataFrame(rows, "k long, n long"))
@@ -23,8 +23,8 @@ def test_two_level_running_sum_matches_prefix_sums(spark):
     for k, n in sorted(rows):
         expected[k] = total
         total += n
-    for fn in (two_level_running_sum, exclusive_running_sum):
-        got = {r.k: r.off for r in fn(df, ["k"], "n", "off").collect()}
+    for partitions in (None, 1, 13):
+        got = {r.k: r.off for r in exclusive_running_sum(df, ["k"], "n", "off", partitions).collect()}
         assert got == expected
 
 
