@@ -31,6 +31,39 @@ def same_keys(left: DataFrame, right: DataFrame, keys: list[str]):
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def carry(ranged: DataFrame, keys: list[str], order_cols: list[str], last: tuple[str, ...] = (),
+          following: tuple[str, ...] = (), sums: tuple[str, ...] = ()) -> DataFrame:
+    """Tells each row of a frame from ``in_ranges`` what stands before and after it within its key.
+
+    Adds ``<c>_before`` for the columns ``last`` (latest value that is not NULL on an earlier row),
+    ``<c>_after`` for ``following`` (next such value on a later row) and ``<c>_before`` for ``sums``
+    (sum over earlier rows). One key may hold most rows; only one row for each of its ranges is compared
+    across. ``order_cols`` must tell the rows of a key apart and the ranges must be in their order.
+    """
+    place = F.struct(*order_cols)
+
+    def window(partition, order, start, end):
+        return Window.partitionBy(*partition).orderBy(*order).rowsBetween(start, end)
+
+    def looked_up(partition, order):
+        back = window(partition, order, Window.unboundedPreceding, -1)
+        ahead = window(partition, order, 1, Window.unboundedFollowing)
+        return ([F.last(c, ignorenulls=True).over(back) for c in last]
+                + [F.first(c, ignorenulls=True).over(ahead) for c in following]
+                + [F.sum(c).over(back) for c in sums])
+
+    names = [f"{c}_before" for c in last] + [f"{c}_after" for c in following] + [f"{c}_before" for c in sums]
+    held = [(F.max_by, c) for c in last] + [(F.min_by, c) for c in following]
+    whole = ranged.groupBy(RANGE, *keys).agg(
+        *[pick(c, F.when(F.col(c).isNotNull(), place)).alias(c) for pick, c in held], *[F.sum(c).alias(c) for c in sums])
+    across = whole.select(RANGE, *keys, *[c.alias(f"_{n}") for n, c in zip(names, looked_up(keys, [RANGE]))])
+    local = ranged.select("*", *[c.alias(n) for n, c in zip(names, looked_up([RANGE, *keys], order_cols))])
+    found = [F.coalesce(F.col(n), F.col(f"_{n}")) for n in names[:len(held)]]
+    found += [(F.coalesce(F.col(n), F.lit(0)) + F.coalesce(F.col(f"_{n}"), F.lit(0))) for n in names[len(held):]]
+    return local.join(across, same_keys(local, across, [RANGE, *keys])).select(
+        *[local[c] for c in ranged.columns], *[c.alias(n) for n, c in zip(names, found)])
+
+
 def exclusive_running_sum(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
                           partitions: int | None = None) -> DataFrame:
     """Adds ``out_col``: the sum of ``value_col`` over all rows that sort before this row.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from permitlake.operators import documents as docs
 from permitlake.operators import quality
+from permitlake.operators.paged_documents import located_models
 from permitlake.operators.star import category_dim
 from permitlake.plans import reports
 from permitlake.plans.common import files, job_warehouse, pages
@@ -130,6 +131,12 @@ def car_reference_tail(spark: SparkSession, folder: str) -> DataFrame:
     return _cars(spark, folder, "notebook").orderBy(F.desc("car_id")).limit(10)
 
 
+def locate_car_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that each car of the reference stands on; pages of one document are parsed in many tasks."""
+    models = located_models(read_table(spark, folder, "doc_pages")).where(docs.category_id_of(F.col("category")).isNotNull())
+    return models.select("car_id", "car_model", "doc_id", "first_page", "last_page")
+
+
 def models_per_band(spark: SparkSession, folder: str) -> DataFrame:
     """Cars and distinct model names per band and category."""
     return (_cars(spark, folder, numbered=False).groupBy("band", "category_id")

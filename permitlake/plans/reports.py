@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitlake.functions import month_of, quarter_of, year_of
+from permitlake.functions.calendar import key_month, key_year
 from permitlake.schemas import WANTED_CLASSES
 
 _MEAN = "_mean"
@@ -144,6 +145,33 @@ def permit_cost_by_model(cars: DataFrame, fact: DataFrame, category_dim: DataFra
             .select("car_model", "band", "category_code", "date_id", "permit_premium"))
 
 
+#: Size of the quantile sketches: ranks are off by less than half a percent, however many are merged.
+SKETCH_SIZE = 1000
+
+
+def premium_summaries(clean: DataFrame, category_dim: DataFrame) -> DataFrame:
+    """(category_code, date_id, rounds, premiums): the number of cleaned rounds of each category and
+    month and a mergeable sketch of their premiums."""
+    return (clean.groupBy("category_id", "date_id")
+            .agg(F.count(F.lit(1)).alias("rounds"),
+                 F.kll_sketch_agg_double(F.col("premium").cast("double"), F.lit(SKETCH_SIZE)).alias("premiums"))
+            .join(F.broadcast(category_dim.select("category_id", "category_code")), "category_id")
+            .select("category_code", "date_id", "rounds", "premiums"))
+
+
+def rolling_quantiles(summaries: DataFrame, months: int = 12) -> DataFrame:
+    """(category_code, date_id, rounds, p50, p90) over ``months`` calendar months up to each month that
+    has a summary; months without one add nothing."""
+    number = key_year("date_id") * 12 + key_month("date_id")
+    spans = summaries.select("category_code", "date_id", number.alias("last"))
+    parts = summaries.select("category_code", "rounds", "premiums",
+                             F.explode(F.sequence(number, number + (months - 1))).alias("last"))
+    merged = (spans.join(parts, ["category_code", "last"]).groupBy("category_code", "date_id")
+              .agg(F.sum("rounds").alias("rounds"), F.kll_merge_agg_double("premiums", F.lit(SKETCH_SIZE)).alias("premiums")))
+    return merged.select("category_code", "date_id", "rounds", *[
+        F.kll_sketch_get_quantile_double("premiums", F.lit(q)).alias(name) for name, q in (("p50", 0.5), ("p90", 0.9))])
+
+
 def subscription_by_month(fact: DataFrame, category_dim: DataFrame) -> DataFrame:
     """(category_code, date_id, monthly_quota, bids_received_monthly, bids_success_monthly,
     subscription_ratio, success_share): bids received per permit offered and the share of offered

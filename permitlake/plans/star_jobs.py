@@ -159,6 +159,17 @@ def premium_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("_q")[1].alias("p90")))
 
 
+def rolling_premium_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of round premiums over every twelve months, from stored monthly summaries.
+
+    The summary table has a quantile sketch for each category and month. Spans of any length can be
+    answered from it without the rounds.
+    """
+    wh = job_warehouse(spark, "rolling_premium_quantiles", folder)
+    wh.replace("premium_summaries", reports.premium_summaries(bid_ops.clean_rounds(bids(spark, folder)), category_dim(spark)))
+    return reports.rolling_quantiles(wh.read("premium_summaries"))
+
+
 def premium_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve-month premium forecast per category from the monthly series (trend + season)."""
     fact, _, cats = _report_inputs(spark, folder, with_dates=False)

@@ -6,11 +6,14 @@ key profiles are all read from that value inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitlake.functions import get_path, json_type, parse_json_text, starts_as_object
 from permitlake.schemas import BID_FIELDS, FEED_RECORD
+from permitlake.session import materialize
 
 OK = "ok"
 STATUSES = ("ok", "empty", "no_records", "failed", "corrupt")
@@ -210,3 +213,38 @@ def paging(responses: DataFrame) -> DataFrame:
     return (parse_bodies(pages).where("offset is not null and total is not null").where(unsigned[0] & unsigned[1])
             .select("resource_id", F.col("offset").alias("start"),
                     (F.col("offset") + F.col("record_count")).alias("stop"), "total"))
+
+
+def schema_history(responses: DataFrame) -> DataFrame:
+    """How the records' fields change between the months in which responses landed.
+
+    Returns landing_month (YYYYMM), field (parent.child for nested ones), types (the JSON types of its
+    values, joined by ','), occurrences and change against the month before: 'new', 'types', 'same' or
+    'gone'. NULL values do not count; arrays are not entered; months without record objects are skipped.
+
+    Objects are opened level by level, and only nested objects are carried to the next one.
+    """
+    month = F.date_format("landed_at", "yyyyMM").cast("int").alias("landing_month")
+    records = classify(parse_bodies(responses, literal_numbers=False)).select(
+        month, F.explode(F.when(F.col("status") == OK, F.col("records"))).alias("value"))
+    objects = materialize(records.where(json_type("value") == "object").select("landing_month", F.lit("").alias("parent"), "value"))
+    # One row for each month: the window over them is bounded by the calendar.
+    months = objects.select("landing_month").distinct().withColumn(
+        "place", F.row_number().over(Window.orderBy("landing_month")))
+    levels = []
+    while not objects.isEmpty():
+        fields = objects.select("landing_month", "parent", F.explode(get_path("value", "$", _OBJECT)).alias("key", "value")).select(
+            "landing_month", F.concat("parent", "key").alias("field"), "value", json_type("value").alias("type"))
+        levels.append(fields.where("type <> 'null'").groupBy("landing_month", "field", "type").agg(F.count(F.lit(1)).alias("n")))
+        objects = materialize(fields.where("type = 'object'").select(
+            "landing_month", F.concat("field", F.lit(".")).alias("parent"), "value"))
+    if not levels:
+        return objects.selectExpr("landing_month", "parent field", "parent types", "0L occurrences", "parent change")
+    counted = materialize(reduce(DataFrame.unionByName, levels).groupBy("landing_month", "field").agg(
+        F.array_join(F.array_sort(F.collect_set("type")), ",").alias("types"), F.sum("n").alias("occurrences"))
+        .join(F.broadcast(months), "landing_month"))
+    before = counted.select("field", (F.col("place") + 1).alias("place"), F.col("types").alias("types_before"))
+    change = (F.when(F.col("types_before").isNull(), "new").when(F.col("types").isNull(), "gone")
+              .when(F.col("types") != F.col("types_before"), "types").otherwise("same"))
+    return (counted.drop("landing_month").join(before, ["field", "place"], "full").join(F.broadcast(months), "place")
+            .select("landing_month", "field", "types", F.coalesce("occurrences", F.lit(0)).alias("occurrences"), change.alias("change")))
