@@ -31,6 +31,18 @@ def _number_text(raw: Column, thousands: bool) -> Column:
     return F.replace(number, F.lit(","), F.lit("")) if thousands else number
 
 
+def _bare_digits(raw: Column) -> Column:
+    """True for the common case, up to 18 digits and nothing else: a translate instead of a regular
+    expression. These always fit the decimal type."""
+    return F.length(raw).between(1, 18) & (F.translate(raw, "0123456789", "") == "")
+
+
+def is_measure(c: str | Column, thousands: bool = False) -> Column:
+    """Whether the text is a number of any size; False for NULL."""
+    raw = _col(c)
+    return F.coalesce(_bare_digits(raw) | (_number_text(raw, thousands) != ""), F.lit(False))
+
+
 def measure_value(c: str | Column, thousands: bool = False) -> Column:
     """Text measure -> the nearest DOUBLE, whatever its size; NULL when the text is not a number.
     Accepts what :func:`parse_measure` accepts."""
@@ -38,19 +50,22 @@ def measure_value(c: str | Column, thousands: bool = False) -> Column:
     return F.when(number != "", number.try_cast("double"))
 
 
+def large_measure(c: str | Column, thousands: bool = False) -> Column:
+    """The measure as DOUBLE when it is a number beyond the exact decimal type, else NULL."""
+    return F.when(parse_measure(c, thousands).isNull() & is_measure(c, thousands), measure_value(c, thousands))
+
+
 def parse_measure(c: str | Column, thousands: bool = False) -> Column:
     """Text measure -> exact decimal, NULL when the text is not a number.
 
     Only ASCII white space around the number is ignored, so a no-break space, '', '-', 'n/a' or a
     thousands comma all give NULL. With ``thousands=True`` commas that group the integer part in
-    threes are accepted and dropped. Values beyond the decimal range also give NULL.
+    threes are accepted and dropped. Values beyond the decimal range also give NULL; see
+    :func:`large_measure`.
     """
     raw = _col(c)
     number = _number_text(raw, thousands)
-    # Fast path for the common case, bare digits: a translate instead of a regular expression.
-    # Up to 18 digits always fit the decimal type, so the cast cannot fail.
-    digits_only = F.length(raw).between(1, 18) & (F.translate(raw, "0123456789", "") == "")
-    return (F.when(digits_only, raw.cast(MEASURE_TYPE))
+    return (F.when(_bare_digits(raw), raw.cast(MEASURE_TYPE))
             .when(number != "", number.try_cast(MEASURE_TYPE)))
 
 
@@ -58,5 +73,5 @@ def measure_outcome(c: str | Column, thousands: bool = False) -> Column:
     """'null', 'failed' or 'parsed' for one text measure."""
     raw = _col(c)
     return (F.when(raw.isNull(), F.lit("null"))
-            .when(parse_measure(raw, thousands).isNull(), F.lit("failed"))
+            .when(~is_measure(raw, thousands), F.lit("failed"))
             .otherwise(F.lit("parsed")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from permitlake.functions import measure_value, month_key, parse_measure
+from permitlake.functions import is_measure, large_measure, measure_value, month_key, parse_measure
 from permitlake.schemas import CATEGORY_ROWS, MEASURES, WANTED_CLASSES
 
 PIPELINE = "pipeline"
@@ -47,28 +47,35 @@ def clean_rounds(bids: DataFrame, profile: str = PIPELINE, thousands: bool = Fal
     """Wanted rounds with parsed measures and resolved keys, before the monthly rollup.
 
     ``pipeline`` drops rounds whose premium does not parse; ``notebook`` keeps them.
-    Columns: record_id, month, date_id, category_id, bidding_no and the four exact measures.
+    Columns: record_id, month, date_id, category_id, bidding_no, the four exact measures and, for
+    numbers that do not fit their decimal type, large_<measure> as DOUBLE.
     """
     check_profile(profile)
     rows = wanted_class_rows(bids).select(
         "record_id", "month", month_key("month").alias("date_id"),
         category_key(F.col("vehicle_class")).alias("category_id"), "bidding_no",
-        *[parse_measure(m, thousands).alias(m) for m in MEASURES])
+        *[parse_measure(m, thousands).alias(m) for m in MEASURES],
+        *[large_measure(m, thousands).alias(f"large_{m}") for m in MEASURES])
     if profile == PIPELINE:
-        rows = rows.filter(F.col("premium").isNotNull())
+        rows = rows.filter(F.col("premium").isNotNull() | F.col("large_premium").isNotNull())
     return rows
 
 
+def measure_of(name: str) -> Column:
+    """A measure of cleaned rounds as DOUBLE, whatever its size."""
+    return F.coalesce(F.col(name).cast("double"), F.col(f"large_{name}"))
+
+
 def clean_round_output(clean: DataFrame) -> DataFrame:
     """Cleaned rounds with the measures as DOUBLE, as reported to users."""
     return clean.select("record_id", "date_id", "category_id", "bidding_no",
-                        *[F.col(m).cast("double").alias(m) for m in MEASURES])
+                        *[measure_of(m).alias(m) for m in MEASURES])
 
 
 def reject_rows(bids: DataFrame, thousands: bool = False) -> DataFrame:
     """Every raw round the pipeline fact build drops, with the reason: 'class' or 'premium'."""
     reason = (F.when(~is_wanted_class(F.col("vehicle_class")), F.lit("class"))
-              .when(parse_measure("premium", thousands).isNull(), F.lit("premium")))
+              .when(~is_measure("premium", thousands), F.lit("premium")))
     return (bids.select("record_id", "month", "bidding_no", "vehicle_class", "premium",
                         reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))

@@ -23,35 +23,58 @@ def category_dim(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(CATEGORY_ROWS, CATEGORY_DIM)
 
 
-def monthly_fact_exact(clean: DataFrame) -> DataFrame:
-    """Rolls cleaned rounds up to one row per (date_id, category_id), keeping exact decimals.
+def monthly_totals(clean: DataFrame) -> DataFrame:
+    """Rolls cleaned rounds up to one row per (date_id, category_id) of exact sums, which can be added
+    up further: month_text, the three sums, premium_sum, premium_large and premium_count.
+
+    Sums skip missing values and are 0 for a group without any. A quota or a number of bids beyond the
+    decimal type fails the job, since no BIGINT column could hold its sum; such premiums are summed as
+    DOUBLE in premium_large. Partial aggregation runs before the shuffle, so a month holding a large
+    share of all rounds costs one small row per task.
+    """
+    zero = F.lit(0).cast(SUM_TYPE)
+
+    def total(src):
+        too_large = F.raise_error(F.lit(f"a monthly sum of {src} does not fit a BIGINT column")).cast(SUM_TYPE)
+        return F.when(F.count(f"large_{src}") > 0, too_large).otherwise(F.coalesce(F.sum(src), zero))
+
+    return clean.groupBy("date_id", "category_id").agg(
+        F.min("month").alias("month_text"), *[total(src).alias(dst) for src, dst in _SUMS],
+        F.coalesce(F.sum("premium"), zero).alias("premium_sum"),
+        F.coalesce(F.sum("large_premium"), F.lit(0.0)).alias("premium_large"),
+        (F.count("premium") + F.count("large_premium")).alias("premium_count"))
+
 
-    Sums skip missing values and are 0 for a group without any; the premium mean is the plain
-    mean over the group's parsed premiums (NULL when none). Partial aggregation runs before the
-    shuffle, so a month holding a large share of all rounds costs one small row per task.
+def fact_from_totals(totals: DataFrame) -> DataFrame:
+    """The monthly fact with exact sums, numbered 1..N by date_id, then category_id.
+
+    The premium mean is the plain mean over the group's premiums (NULL when none).
     ``month_text`` carries the month string for the date dimension.
     """
-    zero = F.lit(0).cast(SUM_TYPE)
-    fact = clean.groupBy("date_id", "category_id").agg(
-        *[F.coalesce(F.sum(src), zero).alias(dst) for src, dst in _SUMS],
-        F.avg("premium").alias("average_premium_monthly"),
-        F.min("month").alias("month_text"))
+    mean = (F.col("premium_sum").cast("double") + F.col("premium_large")) / F.col("premium_count")
+    fact = totals.select("date_id", "category_id", *[dst for _, dst in _SUMS],
+                         F.when(F.col("premium_count") > 0, mean).alias("average_premium_monthly"), "month_text")
     # The fact has at most one row per month and category, so one ordered window is bounded.
     return surrogate_key(fact, ["date_id", "category_id"], "fact_id")
 
 
+def monthly_fact_exact(clean: DataFrame) -> DataFrame:
+    """The monthly fact of cleaned rounds (see ``monthly_totals`` and ``fact_from_totals``)."""
+    return fact_from_totals(monthly_totals(clean))
+
+
 def fact_output(fact: DataFrame, profile: str = PIPELINE) -> DataFrame:
     """User-facing fact: sums truncated to BIGINT (pipeline) or exact DOUBLE (notebook)."""
     check_profile(profile)
     sum_type = "bigint" if profile == PIPELINE else "double"
     return fact.select("fact_id", "date_id", "category_id",
                        *[F.col(dst).cast(sum_type).alias(dst) for _, dst in _SUMS],
-                       F.col("average_premium_monthly").cast("double"))
+                       "average_premium_monthly")
 
 
 def fact_for_load(fact: DataFrame, profile: str = PIPELINE) -> DataFrame:
     """Warehouse fact: integer sums (truncated under pipeline, rounded half away from zero under
-    notebook) and the premium mean as an exact decimal."""
+    notebook) and the premium mean."""
     check_profile(profile)
 
     def whole(c):
@@ -59,7 +82,7 @@ def fact_for_load(fact: DataFrame, profile: str = PIPELINE) -> DataFrame:
 
     return fact.select("fact_id", "date_id", "category_id",
                        *[whole(dst).alias(dst) for _, dst in _SUMS],
-                       F.col("average_premium_monthly").cast("decimal(32,12)"))
+                       "average_premium_monthly")
 
 
 def date_dim_from_months(months: DataFrame, month_col: str = "month") -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitlake.functions import measure_outcome, parse_measure
+from permitlake.functions import is_measure, measure_outcome
 from permitlake.operators import bids as bid_ops
 from permitlake.operators import quality
 from permitlake.operators.bids import ROUND_KEY
@@ -124,7 +124,7 @@ def current_bid_rounds(spark: SparkSession, folder: str) -> DataFrame:
 def bid_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, wanted, kept with a valid premium, and fact rows produced - in one pass."""
     wanted = bid_ops.is_wanted_class(F.col("vehicle_class"))
-    kept = wanted & parse_measure("premium").isNotNull()
+    kept = wanted & is_measure("premium")
     return bids(spark, folder).agg(
         F.count(F.lit(1)).cast("long").alias("rows_read"),
         F.count_if(wanted).cast("long").alias("rows_wanted"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from permitlake.functions import month_of, quarter_of, year_of
 from permitlake.functions.calendar import key_month, key_year
+from permitlake.operators.bids import measure_of
 from permitlake.schemas import WANTED_CLASSES
 
 _MEAN = "_mean"
@@ -23,6 +24,14 @@ def _rounded(c: str = _MEAN):
     return F.round(F.col(c), 2).cast("double")
 
 
+def _mean_premium():
+    """Mean of the monthly means as DOUBLE; added up in decimals, so that row order does not matter, as
+    long as all of them fit."""
+    exact = F.col("average_premium_monthly").try_cast("decimal(32,12)")
+    return F.when(F.count(exact) == F.count("average_premium_monthly"), F.avg(exact).cast("double")).otherwise(
+        F.avg("average_premium_monthly"))
+
+
 def _with_dims(fact: DataFrame, date_dim: DataFrame | None, category_dim: DataFrame) -> DataFrame:
     joined = fact.join(F.broadcast(category_dim.select("category_id", "category_code")),
                        "category_id")
@@ -42,7 +51,7 @@ def with_calendar(fact: DataFrame, month_col: str = "month_text") -> DataFrame:
 def premium_by_category(fact: DataFrame, category_dim: DataFrame) -> DataFrame:
     """(category_code, average_monthly_premium, sort_position), cheapest first."""
     means = (_with_dims(fact, None, category_dim).groupBy("category_code")
-             .agg(F.avg("average_premium_monthly").alias(_MEAN)))
+             .agg(_mean_premium().alias(_MEAN)))
     # At most one row per category: the ordering window is bounded.
     order = Window.orderBy(F.asc_nulls_last(_MEAN), "category_code")
     return means.select("category_code", _rounded().alias("average_monthly_premium"),
@@ -53,7 +62,7 @@ def premium_by_quarter(fact: DataFrame, date_dim: DataFrame | None,
                        category_dim: DataFrame) -> DataFrame:
     """(category_code, quarter, average_premium), years pooled."""
     return (_with_dims(fact, date_dim, category_dim).groupBy("category_code", "quarter")
-            .agg(F.avg("average_premium_monthly").alias(_MEAN))
+            .agg(_mean_premium().alias(_MEAN))
             .select("category_code", F.col("quarter").cast("int"),
                     _rounded().alias("average_premium")))
 
@@ -63,7 +72,7 @@ def premium_by_year(fact: DataFrame, date_dim: DataFrame | None,
     """(category_code, year, months, average_premium)."""
     return (_with_dims(fact, date_dim, category_dim).groupBy("category_code", "year")
             .agg(F.count(F.lit(1)).alias("months"),
-                 F.avg("average_premium_monthly").alias(_MEAN))
+                 _mean_premium().alias(_MEAN))
             .select("category_code", F.col("year").cast("int"), F.col("months").cast("long"),
                     _rounded().alias("average_premium")))
 
@@ -72,7 +81,7 @@ def top_category_by_year(fact: DataFrame, date_dim: DataFrame | None,
                          category_dim: DataFrame) -> DataFrame:
     """(year, category_code, average_premium) of the highest mean per year; ties kept."""
     means = (_with_dims(fact, date_dim, category_dim).groupBy("year", "category_code")
-             .agg(F.avg("average_premium_monthly").alias(_MEAN)))
+             .agg(_mean_premium().alias(_MEAN)))
     best = Window.partitionBy("year").orderBy(F.desc_nulls_last(_MEAN))
     return (means.filter(F.col(_MEAN).isNotNull())
             .withColumn("_rank", F.rank().over(best)).filter(F.col("_rank") == 1)
@@ -83,7 +92,7 @@ def cheapest_month(fact: DataFrame, date_dim: DataFrame | None,
                    category_dim: DataFrame) -> DataFrame:
     """(category_code, month, average_premium) of the lowest calendar-month mean; ties kept."""
     means = (_with_dims(fact, date_dim, category_dim).groupBy("category_code", "month")
-             .agg(F.avg("average_premium_monthly").alias(_MEAN)))
+             .agg(_mean_premium().alias(_MEAN)))
     low = Window.partitionBy("category_code").orderBy(F.asc_nulls_last(_MEAN))
     return (means.filter(F.col(_MEAN).isNotNull())
             .withColumn("_rank", F.rank().over(low)).filter(F.col("_rank") == 1)
@@ -154,7 +163,7 @@ def premium_summaries(clean: DataFrame, category_dim: DataFrame) -> DataFrame:
     month and a mergeable sketch of their premiums."""
     return (clean.groupBy("category_id", "date_id")
             .agg(F.count(F.lit(1)).alias("rounds"),
-                 F.kll_sketch_agg_double(F.col("premium").cast("double"), F.lit(SKETCH_SIZE)).alias("premiums"))
+                 F.kll_sketch_agg_double(measure_of("premium"), F.lit(SKETCH_SIZE)).alias("premiums"))
             .join(F.broadcast(category_dim.select("category_id", "category_code")), "category_id")
             .select("category_code", "date_id", "rounds", "premiums"))
 
@@ -239,9 +248,8 @@ def premium_spread_by_month(clean: DataFrame, category_dim: DataFrame) -> DataFr
     aggregation keeps a busy month to one row per task before the shuffle."""
     return (clean.groupBy("category_id", "date_id")
             .agg(F.count(F.lit(1)).cast("long").alias("rounds"),
-                 F.min("premium").alias("low"), F.max("premium").alias("high"))
+                 F.min(measure_of("premium")).alias("low"), F.max(measure_of("premium")).alias("high"))
             .join(F.broadcast(category_dim.select("category_id", "category_code")), "category_id")
             .select("category_code", "date_id", "rounds",
-                    F.col("low").cast("double").alias("low_premium"),
-                    F.col("high").cast("double").alias("high_premium"),
-                    (F.col("high") - F.col("low")).cast("double").alias("spread")))
+                    F.col("low").alias("low_premium"), F.col("high").alias("high_premium"),
+                    (F.col("high") - F.col("low")).alias("spread")))

@@ -151,7 +151,7 @@ def premium_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     0.01% of the rows)."""
     clean = bid_ops.clean_rounds(bids(spark, folder))
     cats = category_dim(spark)
-    q = F.percentile_approx(F.col("premium").cast("double"), [0.5, 0.9], 10000)
+    q = F.percentile_approx(bid_ops.measure_of("premium"), [0.5, 0.9], 10000)
     return (clean.join(F.broadcast(cats.select("category_id", "category_code")), "category_id")
             .groupBy("category_code")
             .agg(F.count(F.lit(1)).cast("long").alias("rounds"), q.alias("_q"))

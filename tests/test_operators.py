@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from permitlake.functions import parse_measure, split_entries
@@ -96,3 +97,26 @@ def test_assembly_keeps_one_text_per_page(spark):
     got = {r.doc_id: (r.text, r.pages) for r in assemble_documents(
         spark.createDataFrame(rows, DOC_PAGES)).collect()}
     assert got == {1: ("one\ntwo\n", 3), 2: ("a", 1)}
+
+
+def test_very_large_numbers_stay_in_the_star(spark):
+    """Made-up rounds: a premium far beyond any decimal type counts, a quota like that fails the build."""
+    from permitlake.operators.star import build_bid_star, fact_output
+    from permitlake.plans import bid_jobs, reports, state
+    from permitlake.schemas import BID_RECORDS
+    rows = [(1, "2023-01", "1", "Category A", "5", "5", "9", "1e25"), (2, "2023-01", "2", "Category A", "5", "5", "9", "100"),
+            (3, "2023-02", "1", "Category A", "5", "5", "9", "1e40"), (4, "2023-02", "1", "Category B", "5", "5", "9", "100"),
+            (5, "2023-02", "2", "Category B", "5", "5", "9", "100"), (6, "2023-02", "3", "Category B", "5", "5", "9", "101")]
+    frame = spark.createDataFrame(rows, BID_RECORDS)
+    star = build_bid_star(frame)
+    wanted = [(1, 202301, 1, 10, 10, 18, (1e25 + 100) / 2), (2, 202302, 1, 5, 5, 9, 1e40), (3, 202302, 2, 15, 15, 27, 301 / 3)]
+    assert sorted(map(tuple, fact_output(star["fact"]).collect())) == wanted
+    parts = [state.partial_state(frame.where(f"record_id % 2 = {n}")) for n in (0, 1)]
+    assert sorted(map(tuple, fact_output(state.fact_from_state(state.merge_state(*parts))).collect())) == wanted
+    means = {r.category_code: r.average_monthly_premium for r in reports.premium_by_category(star["fact"], star["category_dim"]).collect()}
+    assert means == {"Category A": (5e24 + 1e40) / 2, "Category B": 100.33}
+    assert bid_jobs.bid_ops.reject_rows(frame).count() == 0
+    huge = spark.createDataFrame([(1, "2023-01", "1", "Category A", "1e25", "5", "9", "100")], BID_RECORDS)
+    assert bid_jobs.bid_ops.clean_round_output(bid_jobs.bid_ops.clean_rounds(huge)).first().quota == 1e25
+    with pytest.raises(Exception, match="does not fit a BIGINT"):
+        build_bid_star(huge)["fact"].collect()

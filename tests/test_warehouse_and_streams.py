@@ -124,6 +124,6 @@ def test_streams_restart_from_checkpoint_without_loss_or_repeats(spark, scratch_
     batch = sorted(tuple(r)[1:] for r in feed_jobs.fact_from_responses(spark, src).collect())
     assert len(fact) == len(batch)
     for a, b in zip(fact, batch):
-        assert a[:5] == b[:5] and abs(a[5] - b[5]) < 1e-6
+        assert a == b
     pages = sorted(tuple(r) for r in spark.read.parquet(f"{out}/pages").collect())
     assert pages == sorted(tuple(r) for r in document_jobs.extract_document_pages(spark, src).collect())
