@@ -18,8 +18,15 @@ from permitlake.llm.toxicity import train_toxicity, with_toxicity
 from permitlake.session import materialize
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Whole documents go to the Python workers a thousand at a time: the default of ten thousand takes
+    hundreds of MB for each task, twice, on either side."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that a model fitted on the labelled ones finds toxic."""
+    small_batches(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     scored = with_toxicity(docs, train_toxicity(docs, labels), "toxicity of the text")
     return scored.where(F.col("toxicity of the text") < TOXIC).drop("toxicity of the text")
@@ -32,6 +39,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
+    small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -42,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document of the mix (little-endian 32-bit integers), with their number."""
+    small_batches(spark)
     return encode_texts(docs, read_ranks()).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
