@@ -204,11 +204,12 @@ def paging(responses: DataFrame) -> DataFrame:
         return F.when(plain.between(0, _LARGEST_PAGING_NUMBER), plain).alias(name)
 
     resource = get_path("doc", "$.result.resource_id")
-    pages = classify(parse_bodies(responses, literal_numbers=False)).where(F.col("status").isin(OK, "empty")).select(
-        F.when(F.schema_of_variant(resource) == "STRING", get_path(resource, "$", "string")).alias("resource_id"),
+    # Saved before anything is filtered: a filter would be pushed below the parse and repeat it.
+    pages = materialize(classify(parse_bodies(responses, literal_numbers=False)).select(
+        "status", F.when(F.schema_of_variant(resource) == "STRING", get_path(resource, "$", "string")).alias("resource_id"),
         number("offset"), number("total"), "record_count",
         # '-0' has a sign, which the parsed number 0 no longer shows: such a body is read again as text.
-        F.when(F.col("body").rlike(r"-0\s*[,}]"), F.col("body")).alias("body"))
+        F.when(F.col("body").rlike(r"-0\s*[,}]"), F.col("body")).alias("body"))).where(F.col("status").isin(OK, "empty"))
     unsigned = [F.coalesce(get_path("doc", f"$.result.{name}", "string") != "-0", F.lit(True)) for name in ("offset", "total")]
     return (parse_bodies(pages).where("offset is not null and total is not null").where(unsigned[0] & unsigned[1])
             .select("resource_id", F.col("offset").alias("start"),
