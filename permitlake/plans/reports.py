@@ -253,3 +253,29 @@ def premium_spread_by_month(clean: DataFrame, category_dim: DataFrame) -> DataFr
             .select("category_code", "date_id", "rounds",
                     F.col("low").alias("low_premium"), F.col("high").alias("high_premium"),
                     (F.col("high") - F.col("low")).alias("spread")))
+
+
+def premium_vs_demand(clean: DataFrame, category_dim: DataFrame) -> DataFrame:
+    """How premiums of cleaned rounds go with demand and supply, for each category and year.
+
+    Returns category_code, year, rounds and the Pearson correlations of the premium with bids per permit
+    (demand_correlation) and with the permits offered (supply_correlation). Rounds without a quota above
+    0 or without a number of bids are left out. A correlation is NULL when one of its values never changes.
+    """
+    rounds = clean.select("category_id", key_year("date_id").alias("year"), measure_of("premium").alias("premium"),
+                          measure_of("quota").alias("quota"), measure_of("bids_received").alias("bids")).where(
+        "quota > 0 and bids is not null").withColumn("demand", F.col("bids") / F.col("quota"))
+
+    def correlation(name):
+        varies = [F.min(c) < F.max(c) for c in ("premium", name)]
+        # The scale keeps the squares of very large premiums in range and, as a power of two, is exact.
+        premium = F.col("premium") * F.lit(2.0**-300)
+        # Not corr, which fails on values that never change.
+        found = F.try_divide(F.covar_pop(premium, F.col(name)), F.stddev_pop(premium) * F.stddev_pop(name))
+        return F.when(varies[0] & varies[1], F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found)))
+
+    return (rounds.groupBy("category_id", "year").agg(
+        F.count(F.lit(1)).alias("rounds"), correlation("demand").alias("demand_correlation"),
+        correlation("quota").alias("supply_correlation"))
+        .join(F.broadcast(category_dim.select("category_id", "category_code")), "category_id")
+        .select("category_code", "year", "rounds", "demand_correlation", "supply_correlation"))

@@ -14,6 +14,7 @@ from permitlake.operators.quality import star_constraint_report as constraint_re
 from permitlake.operators.star import build_bid_star, category_dim, fact_for_load, fact_output
 from permitlake.plans import etl, forecast, reports, sql_reports
 from permitlake.plans.common import bids, files, job_warehouse, pages, responses
+from permitlake.plans.releases import Releases, publish_quarters
 from permitlake.plans.warehouse import Warehouse, backfill_star, load_star as gated_load
 from permitlake.schemas import CAR_TABLE, CATEGORY_TABLE, FACT_TABLE
 
@@ -85,6 +86,12 @@ def etl_full_refresh_notebook(spark: SparkSession, folder: str) -> DataFrame:
     return etl.full_refresh(responses(spark, folder), files(spark, folder), wh, None, "notebook")
 
 
+def publish_star_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the star quarter by quarter as whole releases (see ``releases.Releases`` for reading them)."""
+    return publish_quarters(responses(spark, folder), files(spark, folder),
+                            Releases(spark, job_warehouse(spark, "publish_star_releases", folder).root))
+
+
 def _report_inputs(spark, folder, with_dates=True):
     """Fact and category dimension for the reports. With ``with_dates`` the fact carries its own
     year, month and quarter (the values the date dimension holds), so the raw rounds are scanned
@@ -179,6 +186,10 @@ def premium_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_premiums(series, 12)
 
 
+def premium_vs_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """How premiums go with bids per permit and with permits offered, per category and year."""
+    return reports.premium_vs_demand(bid_ops.clean_rounds(bids(spark, folder)), category_dim(spark))
+
 
 def subscription_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Bids received per permit offered and the share of permits taken, per category and month."""
