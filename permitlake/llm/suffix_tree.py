@@ -19,7 +19,7 @@ DEPTH = 5
 #: Least count of a context, and of a context together with a word that follows it.
 CONTEXT_COUNT, ENTRY_COUNT = 8, 4
 #: Runs of words whose values every task holds; the values of all others are joined to their occurrences.
-COMMON = 1 << 19
+COMMON = 1 << 20
 DISCOUNT = 0.75
 #: Most bits of a filter, as a power of two; few keys get fewer. A fuller filter lets more through to the joins, which decide.
 FILTER_BITS = 27
@@ -74,12 +74,13 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
-    """Bits by which ``may_have`` rules out most values that are not in the column key."""
+    """Bits by which ``may_have`` rules out most values that are not in the column key; two for each key."""
     size = min(FILTER_BITS, max(15, (8 * keys.count()).bit_length()))
-    slot = F.shiftrightunsigned("key", 64 - size) + 1
+    slots = keys.select(F.explode(F.array(F.shiftrightunsigned("key", 64 - size) + 1,
+                                          F.col("key").bitwiseAND(F.lit((1 << size) - 1)) + 1)).alias("slot"))
     bits = np.zeros(1 << size - 3, dtype=np.uint8)
-    parts = keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
+    parts = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toArrow()
     for part, some in zip(parts["part"].to_pylist(), parts["bits"]):
         some = np.frombuffer(some.as_py(), dtype=np.uint8)
         bits[(part - 1) * 4096:(part - 1) * 4096 + len(some)] = some
@@ -88,8 +89,14 @@ def key_filter(keys: DataFrame) -> np.ndarray:
 
 def may_have(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each value may be among the keys of a filter; never False for one that is."""
-    slot = keys >> np.uint64(64 - (8 * len(bits) - 1).bit_length())
-    return bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
+    size = (8 * len(bits) - 1).bit_length()
+
+    def is_set(slot):
+        return bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+    passed = is_set(keys >> np.uint64(64 - size))
+    passed[passed] = is_set(keys[passed] & np.uint64((1 << size) - 1))
+    return passed
 
 
 def _summed(parts: Iterable[np.ndarray], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +216,7 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     order = np.argsort(top["key"].to_numpy().view(np.uint64))
     keys, counts, values = top["key"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order], top["value"].to_numpy()[order]
     valued = key_filter(tree.values)
-    names = ["row_no", "doc_id", "key", "word", "n_tokens", "n_known", "base_score", "score"]
+    names = ["row_no", "doc_id", "key", "run", "word", "n_tokens", "n_known", "base_score", "score"]
 
     def score(batches):
         for batch in batches:
@@ -231,22 +238,21 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
                     rare.append((at[~common], hashes[at[~common]], np.full(len(at) - common.sum(), size == 1)))
                 rows, doc_ids = (batch.column(c).slice(first, last - first) for c in (0, 1))
                 sums = [np.diff(grams.rows), *(np.add.reduceat(x, grams.rows[:-1]) for x in (known.astype(np.int64), base, scores))]
-                yield pa.RecordBatch.from_arrays([rows, doc_ids, *(pa.nulls(last - first, t) for t in (pa.int64(), pa.bool_())),
-                                                  *map(pa.array, sums)], names)
+                # The sums of a row have its number as key, so that they spread over all tasks of the join.
+                no, yes = np.zeros(last - first, dtype=bool), np.ones(sum(len(x[0]) for x in rare), dtype=bool)
+                yield pa.RecordBatch.from_arrays([rows, doc_ids, rows, pa.array(no), pa.array(no), *map(pa.array, sums)], names)
                 at, rare_keys, word = (np.concatenate(x) for x in zip(*rare))
                 of = np.searchsorted(grams.rows, at, "right") - 1
-                none = [pa.nulls(len(at), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                yield pa.RecordBatch.from_arrays([rows.take(pa.array(of)), none[0], pa.array(rare_keys.view(np.int64)),
-                                                  pa.array(word), *none[1:]], names)
-
-    parts = materialize(docs.select(row_no(), F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "row_no long, doc_id long, key long, word boolean, n_tokens long, n_known long, base_score double, score double"))
-    word = F.col("word")
-    rare = (parts.where("key is not null").select("row_no", "key", "word").join(tree.values, "key", "left").select(
-        "row_no", F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("n_tokens"),
-        (word & F.col("n").isNotNull()).cast("long").alias("n_known"),
-        F.when(word, F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(spread)))).otherwise(0.0).alias("base_score"),
-        F.coalesce("value", F.when(word, F.log10(F.lit(tree.unseen))).otherwise(0.0)).alias("score")))
-    return (parts.where("key is null").drop("key", "word").unionByName(rare).groupBy("row_no").agg(
-        F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in names[4:]))
+                yield pa.RecordBatch.from_arrays([
+                    rows.take(pa.array(of)), pa.nulls(len(at), pa.int64()), pa.array(rare_keys.view(np.int64)), pa.array(yes), pa.array(word),
+                    *(pa.nulls(len(at), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))], names)
+
+    parts = docs.select(row_no(docs), F.col("doc_id").cast("long"), "text").mapInArrow(
+        score, "row_no long, doc_id long, key long, run boolean, word boolean, n_tokens long, n_known long, base_score double, score double")
+    n, word = F.col("n"), F.col("word")
+    return (parts.join(tree.values.withColumn("run", F.lit(True)), ["key", "run"], "left").select(
+        "row_no", "doc_id", "n_tokens", F.when(word, n.isNotNull().cast("long")).otherwise(F.col("n_known")).alias("n_known"),
+        F.when(word, F.log10((F.coalesce(n, F.lit(0)) + 1) / F.lit(float(spread)))).otherwise(F.col("base_score")).alias("base_score"),
+        F.coalesce("value", F.when(word, F.log10(F.lit(tree.unseen))), "score").alias("score"))
+        .groupBy("row_no").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in names[5:]))
         .select("doc_id", "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
