@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -53,9 +55,11 @@ def _is_card(digits: str) -> bool:
 
 def other_spans(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Kind, start and end of what might be an identifier and overlaps none in a known form."""
-    found, taken = [], sorted((s, e) for _, s, e in base)
+    found, starts = [], sorted(s for _, s, _ in base)
+    reach = list(accumulate((e for _, e in sorted((s, e) for _, s, e in base)), max))
     for match in _OTHER.finditer(text):
-        if not any(s < match.end() and match.start() < e for s, e in taken):
+        before = bisect_left(starts, match.end())
+        if not before or reach[before - 1] <= match.start():
             digits = sum(map(str.isdigit, match[0]))
             found.append((0 if "(" in match[0][1:] and not match[0][0].isdigit() and re.search("[A-Za-z]", match[0]) or "[" in match[0]
                           else 3 if digits < 16 else 2, *match.span()))
@@ -146,7 +150,7 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
                 possible, pa.list_(pa.struct([*span, ("patterns", pa.list_(pa.int64()))])))], ["row_no", "doc_id", "base", "possible"])
 
     span = "kind:int,start:int,end:int"
-    rows = materialize(docs.select(row_no(), F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    rows = materialize(docs.select(row_no(docs), F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         search, f"row_no long, doc_id long, base array<struct<{span}>>, possible array<struct<{span},patterns:array<long>>>"))
     more = (rows.select("row_no", F.explode("possible").alias("span")).select("row_no", "span.*")
             .withColumn("pattern", F.explode("patterns")).join(learn_patterns(docs), ["kind", "pattern"], "left_semi")
