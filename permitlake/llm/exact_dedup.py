@@ -36,7 +36,7 @@ def mark_exact_duplicates(docs: DataFrame, identify=F.xxhash64) -> DataFrame:
         "doc_id", F.char_length("text").alias("length"),
         F.regexp_replace("text", WHITE_SPACE, "").alias("squeezed"))
     recipes = materialize(texts.select(
-        row_no(), "doc_id", "length",
+        row_no(docs), "doc_id", "length",
         F.sha2("squeezed", 256).alias("text_sha256"),
         F.transform(chunks_of(F.col("squeezed")), lambda c: F.struct(
             identify(c).alias("id"), F.unhex(F.sha2(c, 256)).alias("check"))).alias("recipe")))

@@ -67,7 +67,7 @@ def nearest(vectors: DataFrame, queries, k: int = 20, id_column: str = "vec_id",
         "vector", lambda x: x != 0)
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(
         "array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"),
-        row_no()).where(good).withColumn("dims", F.size("vector"))
+        row_no(vectors)).where(good).withColumn("dims", F.size("vector"))
     sizes = {row["dims"]: row for row in rows.groupBy("dims").agg(
         F.count("*").alias("rows"), F.count_if("asks").alias("asks"), F.max(F.aggregate(
             "vector", F.lit(0.0), lambda s, x: s + x * x)).alias("norm")).collect()}

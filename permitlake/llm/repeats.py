@@ -82,7 +82,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     by 64-bit hashes of the unchanged words. Ranges of one row may overlap.
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (docs.select(row_no(), "text").mapInArrow(_packed(buckets), "bucket int, first long, hashes binary, runs binary")
+    return (docs.select(row_no(docs), "text").mapInArrow(_packed(buckets), "bucket int, first long, hashes binary, runs binary")
             .groupBy("bucket").applyInArrow(_repeated, "row_no long, start long, end long"))
 
 
@@ -91,7 +91,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     that stay joined by single spaces. All copies of a passage go, the first as well. A NULL text has
     no words; a row that is given twice repeats itself."""
     ranges = repeated_ranges(docs).groupBy("row_no").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
-    whole = docs.select(row_no(), F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ranges, "row_no", "left")
+    whole = docs.select(row_no(docs), F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ranges, "row_no", "left")
 
     def cut(batches):
         for batch in batches:

@@ -208,7 +208,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     the group, the row's own included) and row_no. A text without words links with nothing.
     """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = docs.select(row_no(), "text")
+    numbered = docs.select(row_no(docs), "text")
     about = materialize(numbered.mapInArrow(
         _describe, "row_no long, n long, f long, g long, levels array<int>, needs array<int>"))
     shared = (numbered.mapInArrow(_packed(buckets), "bucket int, first long, signatures binary, places binary")
@@ -237,7 +237,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
     member = about.join(copies, "row_no", "left").join(groups.toDF("same", "component"), "same", "left").select(
         "row_no", "n", F.coalesce("component", "same", "row_no").alias("component"))
-    named = member.join(docs.select(row_no(), F.col("doc_id").cast("long")), "row_no")
+    named = member.join(docs.select(row_no(docs), F.col("doc_id").cast("long")), "row_no")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("row_no").alias("first_row"))
     return named.join(smallest, "component").select(
         "doc_id", F.col("n").alias("n_shingles"), "component_id", "row_no", (F.col("row_no") == F.col("first_row")).alias("kept"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from permitlake.llm import (byte_bpe, exact_dedup, mixing, neighbours, personal_data, repeats, shingle_join,
                             suffix_tree, toxicity, url_filter)
+from permitlake.llm.rows import MIN_PARTITIONS, row_no
 
 SCHEMA = "doc_id long, text string, source string, row_no string, kept int"
 rng = random.Random(4)
@@ -254,3 +256,54 @@ def test_aliases_inherit_decisions(spark):
     assert {r.page_id: (r.host, r.rule, r.verdict) for r in found} == {
         1: ("a.org", None, "block"), 2: ("q.net", "net/", "block"), 3: ("b.com", None, "allow"),
         4: ("b.com", None, "allow"), 5: ("", None, "allow"), 6: ("", None, "allow")}
+
+
+def test_word_scores_equal_plain_python(spark, monkeypatch):
+    """Counts and the score of words by themselves, with hardly any values held by the tasks, so that the rest are joined."""
+    dice = random.Random(12)
+    words = [f"w{int(dice.paretovariate(0.7))}" for _ in range(6000)]
+    texts = [None, "", " \t", "One  ONE one"] + [" ".join(words[at:at + dice.randint(1, 90)]) for at in range(0, 5900, 40)]
+    docs = spark.createDataFrame([(n, text, n % 4 != 1) for n, text in enumerate(texts)], "doc_id long, text string, learns boolean")
+    tokens = {n: [*(w for w in re.split("[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w), None]
+              for n, text in enumerate(texts)}
+    counts = Counter(w for n, of in tokens.items() if n % 4 != 1 for w in of)
+    total = sum(counts.values())
+    results = []
+    for common in (1 << 20, 7):
+        monkeypatch.setattr(suffix_tree, "COMMON", common)
+        results.append({row["doc_id"]: row for row in suffix_tree.score_texts(docs, F.col("learns")).collect()})
+    assert results[0].keys() == tokens.keys()
+    for n, of in tokens.items():
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in of)
+        for row in (results[0][n], results[1][n]):
+            assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(of), sum(counts[w] > 0 for w in of), total)
+            assert row["base_score"] == pytest.approx(base)
+        assert results[0][n]["score"] == pytest.approx(results[1][n]["score"])
+
+
+def test_rows_keep_their_numbers_when_cores_change(spark, scratch_dir):
+    spark.range(5000).repartition(23).write.parquet(f"{scratch_dir}/rows")
+    settings = {"spark.sql.files.openCostInBytes": "1", "spark.sql.leafNodeDefaultParallelism": "3"}
+    before = spark.conf.get(MIN_PARTITIONS, None)
+    try:
+        spark.conf.unset(MIN_PARTITIONS)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        scans = []
+        for cores in (3, 11):
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", str(cores))
+            docs = spark.read.parquet(f"{scratch_dir}/rows")
+            scans.append(sorted(map(tuple, docs.select(row_no(docs), "id").collect())))
+        assert scans[0] == scans[1]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+        if before is not None:
+            spark.conf.set(MIN_PARTITIONS, before)
+
+
+def test_long_lists_of_contacts_take_linear_time():
+    """Made-up contacts: two million characters of known and possible identifiers."""
+    text = "call +49 30 1234567 or ann (at) example (dot) com or a@b.example " * 30_000
+    base = personal_data.base_spans(text)
+    assert len(personal_data.other_spans(text, base)) == 30_000 and len(base) == 60_000
