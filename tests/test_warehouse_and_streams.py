@@ -127,3 +127,13 @@ def test_streams_restart_from_checkpoint_without_loss_or_repeats(spark, scratch_
         assert a == b
     pages = sorted(tuple(r) for r in spark.read.parquet(f"{out}/pages").collect())
     assert pages == sorted(tuple(r) for r in document_jobs.extract_document_pages(spark, src).collect())
+
+
+def test_stream_reads_a_table_stored_as_a_folder_of_parts(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "doc_files.parquet")
+    for first, last in ((0, 30), (30, 50)):
+        rows = spark.range(first, last).selectExpr("concat('file-', id) path", "cast(concat('a', id, char(12), 'b') as binary) content")
+        rows.repartition(3).write.mode("append").parquet(table)
+        streams.extract_pages(stream_table(spark, scratch_dir, "doc_files"), f"{scratch_dir}/pages", f"{scratch_dir}/cp")
+        pages = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/pages").collect())
+        assert pages == sorted((f"file-{i}", no, text, None) for i in range(last) for no, text in ((1, f"a{i}"), (2, "b")))
