@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from permitlake.operators.quality import star_constraint_report
-from permitlake.plans import etl
+from permitlake.plans import etl, feed_jobs
 from permitlake.plans.warehouse import StarCheckError, Warehouse, load_star
 from permitlake.schemas import (BID_RECORDS, CAR_TABLE, CATEGORY_TABLE, DATE_TABLE, DOC_PAGES,
                                 FACT_TABLE)
@@ -117,7 +119,7 @@ def test_streams_restart_from_checkpoint_without_loss_or_repeats(spark, scratch_
                              f"{out}/cp_fact")
         streams.extract_pages(stream_table(spark, landing, "doc_files"), f"{out}/pages",
                               f"{out}/cp_pages")
-    from permitlake.plans import document_jobs, feed_jobs
+    from permitlake.plans import document_jobs
     raw = sorted(tuple(r) for r in streams.read_batches(spark, f"{out}/raw").collect())
     assert raw == sorted(tuple(r) for r in feed_jobs.ingest_api_responses(spark, src).collect())
     fact = sorted(tuple(r) for r in spark.read.parquet(f"{out}/fact").collect())
@@ -137,3 +139,21 @@ def test_stream_reads_a_table_stored_as_a_folder_of_parts(spark, scratch_dir):
         streams.extract_pages(stream_table(spark, scratch_dir, "doc_files"), f"{scratch_dir}/pages", f"{scratch_dir}/cp")
         pages = sorted(tuple(r) for r in spark.read.parquet(f"{scratch_dir}/pages").collect())
         assert pages == sorted((f"file-{i}", no, text, None) for i in range(last) for no, text in ((1, f"a{i}"), (2, "b")))
+
+
+def _land_in_parts(spark, folder):
+    """Responses made up for the test, stored as a folder of part files; one of them failed."""
+    def body(i):
+        record = {"_id": i, "month": f"2023-0{i % 4 + 1}", "bidding_no": "1", "vehicle_class": "Category A", "quota": "10",
+                  "bids_success": "9", "bids_received": "20", "premium": str(1000 + i)}
+        return json.dumps({"success": i != 7, "result": {"records": [record, record]}})
+    at = datetime(2024, 1, 1)
+    rows = [(i, f"page-{i}", at, at, 200, body(i)) for i in range(20)]
+    spark.createDataFrame(rows, "response_id long, source_path string, fetched_at timestamp, landed_at timestamp, "
+                          "http_status int, body string").repartition(4).write.parquet(f"{folder}/api_responses.parquet")
+
+
+def test_ingest_stream_reads_a_folder_of_parts(spark, scratch_dir):
+    _land_in_parts(spark, scratch_dir)
+    rows = feed_jobs.stream_ingest_responses(spark, scratch_dir).select("response_id", "record_pos", "premium").collect()
+    assert sorted(map(tuple, rows)) == [(i, pos, str(1000 + i)) for i in range(20) if i != 7 for pos in (1, 2)]
