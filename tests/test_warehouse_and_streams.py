@@ -157,3 +157,10 @@ def test_ingest_stream_reads_a_folder_of_parts(spark, scratch_dir):
     _land_in_parts(spark, scratch_dir)
     rows = feed_jobs.stream_ingest_responses(spark, scratch_dir).select("response_id", "record_pos", "premium").collect()
     assert sorted(map(tuple, rows)) == [(i, pos, str(1000 + i)) for i in range(20) if i != 7 for pos in (1, 2)]
+
+
+def test_monthly_fact_stream_reads_a_folder_of_parts(spark, scratch_dir):
+    _land_in_parts(spark, scratch_dir)
+    rows = feed_jobs.stream_monthly_fact(spark, scratch_dir).collect()
+    assert sorted(map(tuple, rows)) == [(202301, 1, 100, 90, 200, 1008.0), (202302, 1, 100, 90, 200, 1009.0),
+                                        (202303, 1, 100, 90, 200, 1010.0), (202304, 1, 80, 72, 160, 1012.0)]
