@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from permitlake.functions import parse_measure, split_entries
 from permitlake.operators.sequence import exclusive_running_sum
-from permitlake.schemas import API_RESPONSES, DOC_FILES
+from permitlake.schemas import API_RESPONSES, BID_FIELDS, DOC_FILES
 from permitlake.session import materialize
 from permitlake.sources import files as file_src
 from permitlake.sources import responses as feed
@@ -120,3 +120,17 @@ def test_very_large_numbers_stay_in_the_star(spark):
     assert bid_jobs.bid_ops.clean_round_output(bid_jobs.bid_ops.clean_rounds(huge)).first().quota == 1e25
     with pytest.raises(Exception, match="does not fit a BIGINT"):
         build_bid_star(huge)["fact"].collect()
+
+
+def test_record_repeats_hold_no_texts(spark):
+    def fields(*values):
+        return (*values, *[None] * (7 - len(values)))
+    rows = [(1, 1, *fields("a", None)), (2, 1, *fields(None, "a")), (1, 2, *fields("a", "b")), (1, 2, *fields("a", "b")),
+            (3, 2, *fields("a", "b")), (1, 3, *fields("ab", "c")), (2, 3, *fields("a", "bc")), (1, None, *fields("")),
+            (2, None, *fields(None)), (1, 4, *fields("x"))]
+    records = spark.createDataFrame(rows, "response_id long, record_id long, " + ", ".join(f"{c} string" for c in BID_FIELDS))
+    repeats = feed.record_repeats(records)
+    assert {tuple(r) for r in repeats.collect()} == {(1, 2, 2, False), (2, 3, 2, True), (3, 2, 2, False), (None, 2, 2, False)}
+    assert [f.dataType.simpleString() for f in repeats.schema] == ["bigint", "bigint", "bigint", "boolean"]
+    # Distinct counts would hold every record three times, once with all its texts.
+    assert "Expand" not in repeats._jdf.queryExecution().executedPlan().toString()
