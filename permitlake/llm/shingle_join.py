@@ -120,16 +120,23 @@ def _packed(buckets: int):
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """How many segments of each row and level another row has too, within one bucket."""
+    """The places, packed as they came, whose segments another row has too within one bucket."""
     parts = [np.frombuffer(x.as_py(), "<u8") for x in table["signatures"]]
     signatures = np.concatenate(parts)
-    places = np.concatenate([np.frombuffer(x.as_py(), "<u2") for x in table["places"]]).astype(np.int64)
-    firsts = np.repeat(table["first"].to_numpy(), [*map(len, parts)])
     order = np.argsort(signatures)
     same = signatures[order][1:] == signatures[order][:-1]
-    repeated = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]
-    keys, counts = np.unique((firsts[repeated] + places[repeated] // 3) * 3 + places[repeated] % 3, return_counts=True)
-    return pa.table({"row_no": keys // 3, "at": (keys % 3).astype(np.int32), "shared": counts})
+    repeated = np.zeros(len(signatures), dtype=bool)
+    repeated[order] = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+    cuts = np.cumsum([*map(len, parts)])[:-1]
+    places = [np.frombuffer(x.as_py(), "<u2")[kept].tobytes() for x, kept in zip(table["places"], np.split(repeated, cuts))]
+    found = pa.table({"first": table["first"], "places": pa.array(places, pa.binary())})
+    return found.filter(pa.array([len(x) > 0 for x in places]))
+
+
+def _counted(table: pa.Table) -> pa.Table:
+    """How many segments of each row and level another row has too, from the places of all buckets."""
+    keys, counts = np.unique(np.frombuffer(b"".join(table["places"].to_pylist()), "<u2").astype(np.int64), return_counts=True)
+    return pa.table({"row_no": table["first"][0].as_py() + keys // 3, "at": (keys % 3).astype(np.int32), "shared": counts})
 
 
 def _signatures(batches):
@@ -212,8 +219,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     about = materialize(numbered.mapInArrow(
         _describe, "row_no long, n long, f long, g long, levels array<int>, needs array<int>"))
     shared = (numbered.mapInArrow(_packed(buckets), "bucket int, first long, signatures binary, places binary")
-              .groupBy("bucket").applyInArrow(_shared, "row_no long, at int, shared long")
-              .groupBy("row_no", "at").agg(F.sum("shared").alias("shared")))
+              .groupBy("bucket").applyInArrow(_shared, "first long, places binary")
+              .groupBy("first").applyInArrow(_counted, "row_no long, at int, shared long"))
     place = F.when(F.col("at") < 2, F.col("at")).otherwise(F.size("levels") - 1)
     likely = materialize(shared.join(about.where("n > 0"), "row_no").where(
         F.col("shared") >= F.get("needs", place)).select("row_no", "n", "f", "g").distinct())
@@ -233,7 +240,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-    links = links.union(linked_pairs(_across(cut, _grouped(common, groups), central, sets), sets))
+    met, compared = _across(cut, _grouped(common, groups), central, sets)
+    links = links.union(compared.where(_enough("both", F.col("n_a") + F.col("n_b"))).select("a", F.col("p").alias("b")))
+    groups = connected_components(links)
+    met = materialize(met.drop("c").join(groups.toDF("a", "component"), "a", "left").withColumn("c", F.coalesce("component", "a")))
+    links = links.union(linked_pairs(_by_difference(met, compared), sets))
     groups = connected_components(links)
     member = about.join(copies, "row_no", "left").join(groups.toDF("same", "component"), "same", "left").select(
         "row_no", "n", F.coalesce("component", "same", "row_no").alias("component"))
@@ -266,8 +277,9 @@ def _to_pivots(mixed: DataFrame, central: DataFrame, turn: int) -> DataFrame:
             .groupBy("row_no").agg(F.max_by("b", F.struct("count", "b")).alias("b")).withColumnRenamed("row_no", "a"))
 
 
-def _across(cut: DataFrame, mixed: DataFrame, central: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs of documents of different groups that may link, or that join two that do.
+def _across(cut: DataFrame, mixed: DataFrame, central: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The segments at which documents of different groups meet if they link, each with its most
+    central document (p) as pivot, and every document there compared with the pivots it meets.
 
     A document may differ from a partner in so many segments; one more than that are allotted to it,
     and any two that link have one of them in common. Those that cost least come first: segments that
@@ -280,16 +292,17 @@ def _across(cut: DataFrame, mixed: DataFrame, central: DataFrame, sets: DataFram
         "row_no", "level", (F.col("costly") - F.col("need") + 1).alias("left")).where("left > 0")
     rank = F.row_number().over(Window.partitionBy("row_no", "level").orderBy("k", "signature"))
     sides = materialize(mixed.join(left, ["row_no", "level"]).withColumn("rank", rank).where("rank <= left")
-                        .select("signature", F.col("row_no").alias("a"), F.col("component").alias("c")))
+                        .select("signature", F.col("row_no").alias("a")))
     pivots = sides.join(central.toDF("a", "weight"), "a").groupBy("signature").agg(
         F.max_by("a", F.struct("weight", "a")).alias("p"), F.count("*").alias("k")).where("k > 1").drop("k")
     met = materialize(sides.join(pivots, "signature"))
-    return _by_difference(met, compare_pairs(met.select("a", F.col("p").alias("b")).distinct(), sets, _differences,
-                                             ", own array<long>").withColumnRenamed("b", "p"))
+    return met, compare_pairs(met.select("a", F.col("p").alias("b")).distinct(), sets, _differences,
+                              ", own array<long>").withColumnRenamed("b", "p")
 
 
 def _by_difference(met: DataFrame, compared: DataFrame) -> DataFrame:
-    """The pairs among documents that meet at a segment (``met``), by what sets them apart from its pivot.
+    """The pairs of different groups (c) that may link among documents that meet at a segment (``met``),
+    by what sets them apart from its pivot. Links with the pivots themselves are known.
 
     Variants of one text share most segments with each other, link or not, so their segments alone
     would pair all with all. Two sets have in common at most what the one further from the pivot has
@@ -297,7 +310,6 @@ def _by_difference(met: DataFrame, compared: DataFrame) -> DataFrame:
     link, they must share shingles that the pivot lacks: these are few, and mostly rare. Where it is
     enough, either both link with the pivot, or one of them is smaller than the pivot.
     """
-    to_pivot = compared.where(_enough("both", F.col("n_a") + F.col("n_b"))).where("a <> p").select("a", "p")
     placed = met.select("a", "p", "c").distinct().join(compared, ["a", "p"])
     far = met.join(placed.where("own is null").select("a", "p"), ["a", "p"], "left_semi").select("signature", "a", "c")
     by_segment = far.join(met.selectExpr("signature", "a b", "c d"), "signature").where("c <> d").select("a", "b")
@@ -316,8 +328,8 @@ def _by_difference(met: DataFrame, compared: DataFrame) -> DataFrame:
     partner = ranked.selectExpr("p", "shingle", "a b", "c d", "n_a n", "both with_p", "rest rest_b")
     by_shingle = ranked.join(partner, ["p", "shingle"]).where("c < d").where(_enough(
         F.least("both", "with_p") + F.least("rest", "rest_b"), F.col("n_a") + F.col("n"))).select("a", "b")
-    pairs = to_pivot.union(by_segment).union(smaller).union(by_shingle)
-    return pairs.select(F.least("a", pairs.columns[1]).alias("a"), F.greatest("a", pairs.columns[1]).alias("b")).distinct()
+    pairs = by_segment.union(smaller).union(by_shingle)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:

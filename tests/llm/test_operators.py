@@ -11,6 +11,7 @@ import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -307,3 +308,15 @@ def test_long_lists_of_contacts_take_linear_time():
     text = "call +49 30 1234567 or ann (at) example (dot) com or a@b.example " * 30_000
     base = personal_data.base_spans(text)
     assert len(personal_data.other_spans(text, base)) == 30_000 and len(base) == 60_000
+
+
+def test_shared_segments_leave_a_bucket_in_one_row_for_each_packed_row():
+    def packed(kind, *rows):
+        return pa.array([np.array(row, kind).tobytes() for row in rows], pa.binary())
+    # A place is three times the row's position after the first row, plus which of its levels it is.
+    table = pa.table({"first": [100, 200, 300], "signatures": packed("<u8", [5, 6, 7, 8], [6, 7, 9], [10]),
+                      "places": packed("<u2", [0, 0, 0, 4], [6, 7, 6], [0])})
+    found = shingle_join._shared(table)
+    assert found["first"].to_pylist() == [100, 200]
+    counted = [row for i in range(2) for row in shingle_join._counted(found.slice(i, 1)).to_pylist()]
+    assert [tuple(row.values()) for row in counted] == [(100, 0, 2), (202, 0, 1), (202, 1, 1)]
