@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2_000_000
+#: Bytes hashed at once: each takes some 50 bytes of memory meanwhile.
+PIECE_BYTES = 1 << 17
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -86,7 +88,15 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word and each row's range in them; ``lower`` folds A-Z first."""
     starts, ends, rows = word_bounds(data, offsets)
-    return run_hashes(_BYTE_VALUES[LOWER[data] if lower else data], starts, ends), rows
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        at = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, at + PIECE_BYTES, "right")))
+        piece = data[at:ends[last - 1]]
+        hashes[first:last] = run_hashes(_BYTE_VALUES[LOWER[piece] if lower else piece], starts[first:last] - at, ends[first:last] - at)
+        first = last
+    return hashes, rows
 
 
 def row_of(offsets: np.ndarray) -> np.ndarray:

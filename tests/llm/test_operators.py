@@ -8,6 +8,7 @@ import random
 import re
 import string
 import struct
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from permitlake.llm import (byte_bpe, exact_dedup, mixing, neighbours, personal_data, repeats, shingle_join,
                             suffix_tree, toxicity, url_filter)
 from permitlake.llm.rows import MIN_PARTITIONS, row_no
+from permitlake.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, source string, row_no string, kept int"
 rng = random.Random(4)
@@ -320,3 +322,20 @@ def test_shared_segments_leave_a_bucket_in_one_row_for_each_packed_row():
     assert found["first"].to_pylist() == [100, 200]
     counted = [row for i in range(2) for row in shingle_join._counted(found.slice(i, 1)).to_pylist()]
     assert [tuple(row.values()) for row in counted] == [(100, 0, 2), (202, 0, 1), (202, 1, 1)]
+
+
+def test_words_are_hashed_in_little_memory():
+    text = b" ".join([b"%d" % i for i in range(300_000)] + [b"x" * 300_000, b"7"])
+    data = np.frombuffer(text, dtype=np.uint8)
+    offsets = np.array([0, 1_000_000, len(data)])
+    word_hashes(data, offsets)  # Powers that a process keeps are made here.
+    tracemalloc.start()
+    hashes, rows = word_hashes(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 * len(data)
+    parts = [data[a:b].tobytes().split() for a, b in zip(offsets, offsets[1:])]
+    assert rows.tolist() == [0, len(parts[0]), len(parts[0]) + len(parts[1])]
+    known = {}
+    assert all(known.setdefault(word, value) == value for word, value in zip(parts[0] + parts[1], hashes.tolist()))
+    assert len(set(known.values())) == len(known)
