@@ -15,13 +15,7 @@ from permitlake.llm.jobs import TOXIC
 from permitlake.llm.mixing import mix
 from permitlake.llm.shingle_join import drop_near_duplicates
 from permitlake.llm.toxicity import train_toxicity, with_toxicity
-from permitlake.session import materialize
-
-
-def small_batches(spark: SparkSession) -> None:
-    """Whole documents go to the Python workers a thousand at a time: the default of ten thousand takes
-    hundreds of MB for each task, twice, on either side."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+from permitlake.session import materialize, small_batches
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -339,3 +339,30 @@ def test_words_are_hashed_in_little_memory():
     known = {}
     assert all(known.setdefault(word, value) == value for word, value in zip(parts[0] + parts[1], hashes.tolist()))
     assert len(set(known.values())) == len(known)
+
+
+def test_pairs_of_frequent_runs_travel_in_few_bytes(spark):
+    """Both hashes of a pair and its count take 24 bytes; packed they take a third of that, and all come back."""
+    draw = np.random.default_rng(4)
+    hashes = draw.integers(1 << 32, 2**63, 20_000).astype(np.uint64)
+    encode = suffix_tree.encoder(hashes[:15_000])
+    pairs = hashes[np.minimum(draw.zipf(1.3, (2, 100_000)), 20_000) - 1]
+    keys, counts = suffix_tree.longer(*pairs), np.ones(100_000, dtype=np.int64)
+    batch = suffix_tree.dealt(keys, (*map(encode, pairs), counts), 7, ["context", "parent", "n"])
+    assert batch["bucket"].to_pylist() == [*range(7)] and batch.nbytes < 8 * 100_000
+    table = pa.Table.from_batches([batch])
+    found = [suffix_tree.unpacked(table[c], table["size"]) for c in ("context", "parent", "n")]
+    back = np.stack([suffix_tree.decoded(codes, hashes[:15_000]) for codes in found[:2]])
+    assert sorted(map(tuple, back.T.tolist())) == sorted(map(tuple, pairs.T.tolist())) and found[2].sum() == 100_000
+    signed = spark.createDataFrame([(i, int(k)) for i, k in enumerate(keys[:500].view(np.int64))], "i long, key long")
+    bucket = {r.i: r.bucket for r in signed.select("i", suffix_tree.bucket_of("key", 7).alias("bucket")).collect()}
+    assert [bucket[i] for i in range(500)] == [(k >> 40) * 7 >> 24 for k in keys[:500].tolist()]
+
+
+def test_places_of_hashes():
+    draw = np.random.default_rng(9)
+    for size in (0, 1, 5000):
+        keys = np.unique(np.append(draw.integers(0, 2**64, size, dtype=np.uint64), np.arange(size // 100, dtype=np.uint64)))
+        wanted = np.concatenate([keys, draw.integers(0, 2**64, 300, dtype=np.uint64), np.array([0, 2**64 - 1], dtype=np.uint64)])
+        place, found = suffix_tree.Places(keys).find(wanted)
+        assert found.tolist() == np.isin(wanted, keys).tolist() and (keys[place[found]] == wanted[found]).all()
