@@ -284,6 +284,31 @@ def test_word_scores_equal_plain_python(spark, monkeypatch):
         assert results[0][n]["score"] == pytest.approx(results[1][n]["score"])
 
 
+def test_joined_values_take_one_row_for_each_part_of_the_texts(spark, monkeypatch):
+    """However many texts have a run in a bucket; and texts keep their scores when there are many buckets and parts."""
+    runs, rows = np.array([5, 6, 5, 9], np.uint64), np.array([1, 2, 5, 7], np.uint64)
+    parts = pa.table({"size": pa.array([4, 4], pa.int32()), "runs": [suffix_tree.packed(runs)] * 2, "rows": [suffix_tree.packed(rows)] * 2,
+                      "part": [100, 200], **{c: pa.nulls(2, pa.binary()) for c in suffix_tree.SUMS[2:6]},
+                      **{c: pa.nulls(2, pa.list_(pa.int64())) for c in suffix_tree.SUMS[6:]}})
+    known = pa.table({"key": [5, 6], "n": [9, 1], "value": [-1.0, 0.5]})
+    found = suffix_tree.join_values(parts, known, 0.01, 1000)
+    assert found["part"].to_pylist() == [100, 200]
+    places, n_known, base, score = (suffix_tree.unpacked(found[c].slice(1), found["size"].slice(1)) for c in suffix_tree.SUMS[2:6])
+    assert places.tolist() == [0, 1, 2, 3] and n_known.view(float).tolist() == [1, 0, 1, 0]
+    assert base.view(float).tolist() == pytest.approx([-2, 0, -2, -3]) and score.view(float).tolist() == pytest.approx([-1, 0.5, -1, -2])
+
+    texts = [" ".join(prose(60)) for _ in range(40)]
+    docs = spark.createDataFrame([(n if n % 9 else None, text) for n, text in enumerate(texts)], "doc_id long, text string")
+    results = []
+    for common, tokens, merge in ((1 << 20, 2_000_000, 1_500_000), (7, 100, 50)):
+        monkeypatch.setattr(suffix_tree, "COMMON", common)
+        monkeypatch.setattr(suffix_tree, "BUCKET_TOKENS", tokens)
+        monkeypatch.setattr(suffix_tree, "MERGE_AT", merge)
+        results.append(sorted(([r.doc_id or -1, r.n_tokens, r.n_known, r.base_score, r.score] for r in suffix_tree.score_texts(
+            docs, F.lit(True)).collect()), key=lambda r: [round(x, 6) for x in r]))
+    assert len(results[0]) == 40 and all(a == pytest.approx(b) for a, b in zip(*results, strict=True))
+
+
 def test_rows_keep_their_numbers_when_cores_change(spark, scratch_dir):
     spark.range(5000).repartition(23).write.parquet(f"{scratch_dir}/rows")
     settings = {"spark.sql.files.openCostInBytes": "1", "spark.sql.leafNodeDefaultParallelism": "3"}
