@@ -24,6 +24,8 @@ TURNS = 2
 #: A document is near a pivot that shares this part of their summed sizes (two fifths of their union).
 NEAR = 2 / 7
 SINGLES = 63
+#: Classes that a set's differences from a pivot are counted in, as a power of two.
+CLASS_BITS = 6
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,13 +161,21 @@ def _compared(table: pa.Table) -> pa.Table:
 
 
 def _differences(table: pa.Table) -> pa.Table:
-    """As :func:`_compared`, with the shingles of a that b lacks, where the two are near."""
+    """As :func:`_compared`, with the shingles of a that b lacks, where the two are near, and always how many
+    there are in each class of hashes (apart), followed by how many of b's a lacks."""
     pairs, hashes = _block(table)
     own = [np.setdiff1d(hashes[a], hashes[b], assume_unique=True) for a, b in pairs]
+    apart = [np.concatenate([_per_class(x), _per_class(np.setdiff1d(hashes[b], hashes[a], assume_unique=True))])
+             for (a, b), x in zip(pairs, own)]
     sizes = [(len(hashes[a]), len(hashes[b]), len(hashes[a]) - len(x)) for (a, b), x in zip(pairs, own)]
     own = [x.view(np.int64) if both >= NEAR * (n_a + n_b) else None for x, (n_a, n_b, both) in zip(own, sizes)]
-    return pa.table([*_columns(pairs, 2, pa.int64()), *_columns(sizes, 3, pa.int64()), pa.array(own, pa.list_(pa.int64()))],
-                    ["a", "b", "n_a", "n_b", "both", "own"])
+    return pa.table([*_columns(pairs, 2, pa.int64()), *_columns(sizes, 3, pa.int64()), pa.array(own, pa.list_(pa.int64())),
+                     pa.array(apart, pa.list_(pa.int32()))], ["a", "b", "n_a", "n_b", "both", "own", "apart"])
+
+
+def _per_class(hashes: np.ndarray) -> np.ndarray:
+    """How many hashes start with each combination of CLASS_BITS bits."""
+    return np.bincount((hashes >> np.uint64(64 - CLASS_BITS)).astype(np.int64), minlength=1 << CLASS_BITS).astype(np.int32)
 
 
 def _columns(rows: list[tuple], width: int, kind: pa.DataType) -> list[pa.Array]:
@@ -297,7 +307,7 @@ def _across(cut: DataFrame, mixed: DataFrame, central: DataFrame, sets: DataFram
         F.max_by("a", F.struct("weight", "a")).alias("p"), F.count("*").alias("k")).where("k > 1").drop("k")
     met = materialize(sides.join(pivots, "signature"))
     return met, compare_pairs(met.select("a", F.col("p").alias("b")).distinct(), sets, _differences,
-                              ", own array<long>").withColumnRenamed("b", "p")
+                              ", own array<long>, apart array<int>").withColumnRenamed("b", "p")
 
 
 def _by_difference(met: DataFrame, compared: DataFrame) -> DataFrame:
@@ -308,16 +318,17 @@ def _by_difference(met: DataFrame, compared: DataFrame) -> DataFrame:
     would pair all with all. Two sets have in common at most what the one further from the pivot has
     in common with it, and what both have beside the pivot. Where that first part is not enough for a
     link, they must share shingles that the pivot lacks: these are few, and mostly rare. Where it is
-    enough, either both link with the pivot, or one of them is smaller than the pivot.
+    enough, either both link with the pivot, or one of them is smaller than the pivot. Of the pairs so found
+    only those stay that may link by what each has and lacks beside the pivot (:func:`_may_link`).
     """
     placed = met.select("a", "p", "c").distinct().join(compared, ["a", "p"])
-    far = met.join(placed.where("own is null").select("a", "p"), ["a", "p"], "left_semi").select("signature", "a", "c")
-    by_segment = far.join(met.selectExpr("signature", "a b", "c d"), "signature").where("c <> d").select("a", "b")
+    far = met.join(placed.where("own is null").select("a", "p"), ["a", "p"], "left_semi").select("signature", "p", "a", "c")
+    by_segment = far.join(met.selectExpr("signature", "a b", "c d"), "signature").where("c <> d").select("p", "a", "b")
 
     near = placed.where("own is not null")
     other = near.selectExpr("p", "a b", "c d", "n_a n", "both with_p")
     smaller = near.where("n_a < n_b").drop("n_b").join(other, "p").where("c <> d").where(
-        _enough(F.least("both", "with_p"), F.col("n_a") + F.col("n"))).select("a", "b")
+        _enough(F.least("both", "with_p"), F.col("n_a") + F.col("n"))).select("p", "a", "b")
 
     own = materialize(near.select("p", "a", "c", "n_a", "both", F.explode("own").alias("shingle")))
     mixed = own.groupBy("p", "shingle").agg(F.count("*").alias("k"), F.min("c").alias("low"), F.max("c").alias("high")).where(
@@ -327,11 +338,21 @@ def _by_difference(met: DataFrame, compared: DataFrame) -> DataFrame:
     ranked = materialize(own.join(mixed, ["p", "shingle"]).withColumn("rest", rest).drop("k"))
     partner = ranked.selectExpr("p", "shingle", "a b", "c d", "n_a n", "both with_p", "rest rest_b")
     by_shingle = ranked.join(partner, ["p", "shingle"]).where("c < d").where(_enough(
-        F.least("both", "with_p") + F.least("rest", "rest_b"), F.col("n_a") + F.col("n"))).select("a", "b")
-    pairs = by_segment.union(smaller).union(by_shingle)
+        F.least("both", "with_p") + F.least("rest", "rest_b"), F.col("n_a") + F.col("n"))).select("p", "a", "b")
+    pairs = _may_link(by_segment.union(smaller).union(by_shingle).distinct(), compared)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _may_link(pairs: DataFrame, compared: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may link, by how each compares with a pivot p. They share those of its shingles that
+    neither lacks, and some beside it. What both lack, or both have beside it, is in each class at most the lesser count."""
+    one = compared.select("p", "a", "n_a", "n_b", "both", "apart")
+    other = one.selectExpr("p", "a b", "n_a n", "both with_p", "apart apart_b")
+    common = F.aggregate(F.zip_with("apart", "apart_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    return pairs.join(one, ["p", "a"]).join(other, ["p", "b"]).where(_enough(
+        F.col("both") + F.col("with_p") - F.col("n_b") + common, F.col("n_a") + F.col("n"))).select("a", "b")
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of :func:`near_duplicates`: the first in storage order."""
     return without_rows(docs, near_duplicates(docs).where("not kept"))

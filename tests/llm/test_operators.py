@@ -284,6 +284,37 @@ def test_word_scores_equal_plain_python(spark, monkeypatch):
         assert results[0][n]["score"] == pytest.approx(results[1][n]["score"])
 
 
+def test_variants_that_cannot_link_are_not_compared(spark, monkeypatch, tmp_path):
+    """Made-up variants of one text that share many of its segments, but too few shingles; two of them link."""
+    dice = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"x{n}-{i}" if i in changed else w for i, w in enumerate(base))
+             for n, changed in enumerate(set(dice.sample(range(150), 15)) for _ in range(60))]
+    texts.append(texts[7] + " more")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/d")
+    compared, linked = [], shingle_join.linked_pairs
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return linked(pairs, sets)
+
+    monkeypatch.setattr(shingle_join, "linked_pairs", counted)
+    found = shingle_join.near_duplicates(spark.read.parquet(f"{tmp_path}/d")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {n: 7 if n == 60 else n for n in range(61)}
+    assert compared[-1] <= len(texts)
+
+
+def test_documents_far_from_a_pivot_are_not_all_paired(spark):
+    """Made-up sets that have 30 of 100 shingles in common with a pivot and with each other; only two are equal."""
+    dice = np.random.default_rng(3)
+    pivot = dice.integers(0, 2**64 - 1, 100, dtype=np.uint64)
+    rows = [np.sort(pivot), *(np.sort(np.append(pivot[:30], dice.integers(0, 2**64 - 1, 70, dtype=np.uint64))) for _ in range(20))]
+    sets = spark.createDataFrame([(n, row.tobytes()) for n, row in enumerate([*rows, rows[5]])], "row_no long, hashes binary")
+    met = spark.createDataFrame([(1, n, 0, n) for n in range(22)], "signature long, a long, p long, c long")
+    compared = shingle_join.compare_pairs(met.selectExpr("a", "p b"), sets, shingle_join._differences, ", own array<long>, apart array<int>")
+    assert [tuple(r) for r in shingle_join._by_difference(met, compared.withColumnRenamed("b", "p")).collect()] == [(5, 21)]
+
+
 def test_joined_values_take_one_row_for_each_part_of_the_texts(spark, monkeypatch):
     """However many texts have a run in a bucket; and texts keep their scores when there are many buckets and parts."""
     runs, rows = np.array([5, 6, 5, 9], np.uint64), np.array([1, 2, 5, 7], np.uint64)
